@@ -165,8 +165,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
     distinct = (
         long.where(F.col("v").isNotNull())
-        .groupBy("ordinal", "v")
-        .agg()
+        .distinct()
         .groupBy("ordinal")
         .agg(F.count(F.lit(1)).alias("n_distinct"))
     )
