@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratekit.jobs import analyses, analyses_sql, landing, landing_sql
+from ratekit.jobs import analyses, analyses_sql, landing, landing_sql, records, records_sql
 from tests.support import assert_same_rows
 
 CASES = [
@@ -42,6 +42,15 @@ CASES = [
     (landing.code_lookups, landing_sql.CODE_LOOKUPS_SQL),
     (landing.code_pair_check, landing_sql.CODE_PAIR_CHECK_SQL),
     (landing.label_code_crosstab, landing_sql.LABEL_CODE_CROSSTAB_SQL),
+    (records.current_death_records, records_sql.CURRENT_DEATH_RECORDS_SQL),
+    (records.record_cause_chapters, records_sql.RECORD_CAUSE_CHAPTERS_SQL),
+    (records.records_to_export_counts, records_sql.RECORDS_TO_EXPORT_COUNTS_SQL),
+    (records.records_vs_export_reconciliation, records_sql.RECORDS_VS_EXPORT_RECONCILIATION_SQL),
+    (records.amendment_changes, records_sql.AMENDMENT_CHANGES_SQL),
+    (records.duplicate_message_audit, records_sql.DUPLICATE_MESSAGE_AUDIT_SQL),
+    (records.late_filing_audit, records_sql.LATE_FILING_AUDIT_SQL),
+    (records.provisional_completeness, records_sql.PROVISIONAL_COMPLETENESS_SQL),
+    (records.approx_frequent_codes, records_sql.APPROX_FREQUENT_CODES_SQL),
 ]
 
 
