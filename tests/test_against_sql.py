@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratekit.jobs import analyses, analyses_sql, landing, landing_sql, records, records_sql
+from ratekit.jobs import analyses, analyses_sql, areas, areas_sql, landing, landing_sql, records, records_sql
 from tests.support import assert_same_rows
 
 CASES = [
@@ -51,11 +51,26 @@ CASES = [
     (records.late_filing_audit, records_sql.LATE_FILING_AUDIT_SQL),
     (records.provisional_completeness, records_sql.PROVISIONAL_COMPLETENESS_SQL),
     (records.approx_frequent_codes, records_sql.APPROX_FREQUENT_CODES_SQL),
+    (areas.area_tidy_counts, areas_sql.AREA_TIDY_COUNTS_SQL),
+    (areas.area_crude_rates, areas_sql.AREA_CRUDE_RATES_SQL),
+    (areas.area_age_matched_ratios, areas_sql.AREA_AGE_MATCHED_RATIOS_SQL),
+    (areas.state_disparity_summary, areas_sql.STATE_DISPARITY_SUMMARY_SQL),
+    (areas.urban_class_crude_rates, areas_sql.URBAN_CLASS_CRUDE_RATES_SQL),
+    (areas.top_disparity_areas, areas_sql.TOP_DISPARITY_AREAS_SQL),
+    (areas.annual_crude_rates, areas_sql.ANNUAL_CRUDE_RATES_SQL),
+    (areas.annual_rate_ratio_changes, areas_sql.ANNUAL_RATE_RATIO_CHANGES_SQL),
+    (areas.rate_trend_slopes, areas_sql.RATE_TREND_SLOPES_SQL),
+    (areas.cause_trend_by_year, areas_sql.CAUSE_TREND_BY_YEAR_SQL),
+    (areas.age_standardized_rates, areas_sql.AGE_STANDARDIZED_RATES_SQL),
+    (areas.age_standardized_rate_ratios, areas_sql.AGE_STANDARDIZED_RATE_RATIOS_SQL),
+    (areas.standardized_mortality_ratios, areas_sql.STANDARDIZED_MORTALITY_RATIOS_SQL),
+    (areas.excess_deaths_vs_baseline, areas_sql.EXCESS_DEATHS_VS_BASELINE_SQL),
+    (areas.empirical_bayes_area_rates, areas_sql.EMPIRICAL_BAYES_AREA_RATES_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_job_matches_sql(spark, job, sql, folder):
     import os
 
