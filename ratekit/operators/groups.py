@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratekit.session import ship_library_code
+
+ship_library_code()
+
 GROUP_FOLDER_COLUMN = "group_key"
 
 

@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ratekit.session import ship_library_code
+
+ship_library_code()
+
 LETTER_RUN = r"\p{L}+"
 
 

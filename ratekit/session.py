@@ -64,3 +64,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_library_code() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Grouped pandas functions and UDFs defined here then run on executors
+    even where the package is not installed; on a cluster, installing the
+    package (or passing it with ``--py-files``) works as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["ratekit"])

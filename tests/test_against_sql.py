@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from ratekit.jobs import analyses, analyses_sql, areas, areas_sql, landing, landing_sql, records, records_sql
+from ratekit.jobs import (
+    analyses,
+    analyses_sql,
+    areas,
+    areas_sql,
+    landing,
+    landing_sql,
+    records,
+    records_sql,
+    streams,
+    streams_sql,
+)
 from tests.support import assert_same_rows
 
 CASES = [
@@ -66,6 +77,10 @@ CASES = [
     (areas.standardized_mortality_ratios, areas_sql.STANDARDIZED_MORTALITY_RATIOS_SQL),
     (areas.excess_deaths_vs_baseline, areas_sql.EXCESS_DEATHS_VS_BASELINE_SQL),
     (areas.empirical_bayes_area_rates, areas_sql.EMPIRICAL_BAYES_AREA_RATES_SQL),
+    (streams.daily_filing_counts_stream, streams_sql.DAILY_FILING_COUNTS_STREAM_SQL),
+    (streams.weekly_death_counts_stream, streams_sql.WEEKLY_DEATH_COUNTS_STREAM_SQL),
+    (streams.uncoded_backlog_by_week, streams_sql.UNCODED_BACKLOG_BY_WEEK_SQL),
+    (streams.chapter_counts_by_month_stream, streams_sql.CHAPTER_COUNTS_BY_MONTH_STREAM_SQL),
 ]
 
 
