@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.jobs.common import report
 from ratekit.plans import exports, quality
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
@@ -80,18 +79,19 @@ def passing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.where(F.size("problems") == 0).drop("problems")
 
 
-__all__ = [
-    "export_footer_notes",
-    "strip_export_footer",
-    "export_column_profile",
-    "export_file_tail",
-    "repeated_line_audit",
-    "current_export_slices",
-    "export_slice_audit",
-    "code_lookups",
-    "code_pair_check",
-    "label_code_crosstab",
-    "export_row_validation",
-    "passing_lines",
-    "report",
-]
+def stored_current_export_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every landed file into a stored, slice-partitioned current table."""
+    from ratekit.plans import incremental
+
+    state = new_work_dir(spark, "export_state")
+    incremental.merge_landed_files(tables.mortality_export(spark, tables_dir), state)
+    return incremental.read_current_lines(spark, state)
+
+
+def tidy_counts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tidy table kept by merging landed files into stored per-slice sums."""
+    from ratekit.plans import incremental
+
+    state = new_work_dir(spark, "tidy_state")
+    incremental.merge_landed_files(tables.mortality_export(spark, tables_dir), state)
+    return incremental.stored_tidy(spark, state)
