@@ -1,11 +1,12 @@
 """Comparing rows with a baseline group.
 
-Two shapes occur. A single baseline row (one group's crude rate) becomes a
-scalar subquery: Spark evaluates it once and broadcasts the value, a missing
-baseline gives null and a duplicated one raises. A baseline per match key
-(the baseline's rate at each age, or at each age and cause) becomes a
-conditional window over the match key, which reads the input once instead
-of self-joining it; a duplicated baseline for a key raises.
+Both shapes of comparison use a conditional window: the baseline's value at the same
+match key (the baseline's rate at each age, or at each age and cause), or
+over the whole table when there is no key (one group's crude rate in a
+per-group summary). The input is read once instead of being self-joined or
+re-evaluated in a subquery; a missing baseline gives null and a duplicated
+one raises an error. The windows run on aggregated summaries whose size is
+bounded by the number of groups, ages and causes.
 """
 
 from __future__ import annotations
@@ -27,19 +28,18 @@ def baseline_condition(baseline: dict[str, object]) -> Column:
     return cond if cond is not None else F.lit(True)
 
 
-def baseline_value(df: DataFrame, baseline: dict[str, object], value: str) -> Column:
-    """The baseline row's ``value`` as a scalar-subquery column.
-
-    Null when no row matches; more than one matching row is an error.
-    """
-    return df.where(baseline_condition(baseline)).select(F.col(value).cast("double")).scalar()
-
-
 def ratio_to_baseline_row(
     df: DataFrame, baseline: dict[str, object], value: str, out: str
 ) -> DataFrame:
-    """Divide ``value`` on every row by the baseline row's ``value``."""
-    return df.withColumn(out, safe_ratio(F.col(value), baseline_value(df, baseline, value)))
+    """Divide ``value`` on every row by the baseline row's ``value``.
+
+    ``df`` is a per-group summary (one row per group), so the baseline is
+    found with a window over the whole summary: one pass, no second
+    evaluation of the plan that built it. No baseline row gives null ratios;
+    two baseline rows raise an error.
+    """
+    with_base = attach_baseline(df, [], baseline, value, "_baseline_value")
+    return with_base.withColumn(out, safe_ratio(F.col(value), F.col("_baseline_value"))).drop("_baseline_value")
 
 
 def attach_baseline(

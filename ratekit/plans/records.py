@@ -216,8 +216,13 @@ def frequent_codes(current: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts are exact: the per-code aggregate is combined on the map side, so
     even a code with a third of all records ships one partial count per task.
+    The total comes from a window over the per-code counts, whose size is the
+    number of distinct codes.
     """
+    from pyspark.sql import Window
+
     coded = current.where(F.col("underlying_code").isNotNull())
     counts = coded.groupBy("underlying_code").agg(F.count(F.lit(1)).alias("est_count"))
-    total = coded.select(F.count(F.lit(1)).cast("double")).scalar()
-    return counts.where(F.col("est_count").cast("double") >= F.lit(min_share) * total)
+    total = F.sum("est_count").over(Window.partitionBy(F.lit(0)))
+    flagged = counts.withColumn("_frequent", F.col("est_count").cast("double") >= F.lit(min_share) * total)
+    return flagged.where(F.col("_frequent")).drop("_frequent")
