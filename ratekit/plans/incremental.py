@@ -14,7 +14,9 @@ touch, the current file is chosen again among the slice's known and new
 files; where it changed, the slice's partitions are overwritten (dynamic
 partition overwrite) with the new file's lines and sums, which retracts the
 older file's contribution as a whole. A marker row keeps a slice's partition
-present even when the new file adds no tidy rows. Because the catalogue is
+present even when the new file adds no tidy rows. Rows are hash-partitioned
+by slice before each write, so one task writes each slice's files. Because
+the catalogue is
 written last, a run stopped half way repeats the same work when restarted
 and produces the same partitions; files already merged are skipped.
 
@@ -126,13 +128,15 @@ def merge_landed_files(landing: DataFrame, state_dir: str) -> int:
     )
     current = distinct_lines(keep).select(*LINE_COLUMNS).cache()
     (
-        current.write.mode("overwrite")
+        current.repartition(*SLICE_KEY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SLICE_KEY)
         .parquet(paths["current_lines"])
     )
     (
         _contributions(current, changed)
+        .repartition(*SLICE_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SLICE_KEY)
