@@ -41,18 +41,28 @@ def _monday_after(spark: SparkSession, ts):
     return F.next_day(utc_date(spark, ts), "Mon")
 
 
-def uncoded_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Known and still-uncoded records at each Monday 00:00 UTC week end."""
-    out = new_work_dir(spark, "uncoded_backlog")
-    stream = _stream(spark, tables_dir)
-    state = F.when(F.col("underlying_code").isNull(), F.lit("uncoded")).otherwise(F.lit("coded"))
-    filings.run_available(filings.record_transitions(stream, state, out, with_month=False))
-    events = filings.read_events(spark, out)
-    per_week = events.groupBy(_monday_after(spark, F.col("event_at")).alias("week_end")).agg(
-        F.sum("known_delta").alias("d_known"),
-        F.sum(F.when(F.col("grp") == "uncoded", F.col("delta")).otherwise(F.lit(0))).alias("d_backlog"),
+def start_uncoded_backlog(spark: SparkSession, stream: DataFrame, out: str):
+    """Start (or resume, on the same ``out``) the backlog query over a filings stream.
+
+    The stream keeps each record's versions; every micro-batch adds, per week
+    end, the change in known and uncoded records it causes (a late row filed
+    in an earlier week corrects that week).
+    """
+    touched = filings.record_version_sets(stream, [F.col("underlying_code").isNull().alias("flag")])
+
+    def to_deltas(batch: DataFrame) -> DataFrame:
+        return filings.period_state_deltas(batch, lambda ts: _monday_after(spark, ts))
+
+    return filings.run_version_sets(touched, to_deltas, out)
+
+
+def uncoded_backlog_table(spark: SparkSession, out: str, records: DataFrame) -> DataFrame:
+    """Running known and backlog counts over every week end the filings span."""
+    deltas = filings.read_delta_log(spark, out, "period date, d_known bigint, d_flagged bigint")
+    per_week = deltas.groupBy(F.col("period").alias("week_end")).agg(
+        F.sum("d_known").alias("d_known"), F.sum("d_flagged").alias("d_backlog")
     )
-    span = tables.death_records(spark, tables_dir).agg(
+    span = records.agg(
         _monday_after(spark, F.min("filed_at")).alias("lo"), _monday_after(spark, F.max("filed_at")).alias("hi")
     )
     weeks = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
@@ -65,13 +75,42 @@ def uncoded_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def uncoded_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known and still-uncoded records at each Monday 00:00 UTC week end."""
+    out = new_work_dir(spark, "uncoded_backlog")
+    filings.run_available(start_uncoded_backlog(spark, _stream(spark, tables_dir), out))
+    return uncoded_backlog_table(spark, out, tables.death_records(spark, tables_dir))
+
+
+CHAPTER_KEYS = ["month", "chapter_code"]
+
+
+def start_chapter_counts(stream: DataFrame, chapters: DataFrame, out: str):
+    """Start (or resume, on the same ``out``) the chapter counts query over a filings stream.
+
+    The stream keeps each record's versions; every micro-batch adds +1 at
+    the current (month, chapter) of each record it touched and -1 at the
+    one the record had before.
+    """
+    with_chapter = assign_chapters(stream, "underlying_code", chapters)
+    touched = filings.record_version_sets(
+        with_chapter, [F.trunc("died_on", "month").alias("month"), F.col("chapter_code")]
+    )
+    return filings.run_version_sets(
+        touched, lambda batch: filings.current_group_deltas(batch, CHAPTER_KEYS), out
+    )
+
+
+def chapter_counts_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current records per (month, chapter_code): the sum of all deltas so far."""
+    deltas = filings.read_delta_log(spark, out, "month date, chapter_code string, delta bigint")
+    counts = deltas.groupBy(*CHAPTER_KEYS).agg(F.sum("delta").cast("bigint").alias("deaths"))
+    return counts.where(F.col("deaths") > 0)
+
+
 def chapter_counts_by_month_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records per month of death and cause chapter, moved by amendments."""
     out = new_work_dir(spark, "chapter_counts")
-    stream = assign_chapters(_stream(spark, tables_dir), "underlying_code", tables.cause_chapters(spark, tables_dir))
-    filings.run_available(filings.record_transitions(stream, F.col("chapter_code"), out, with_month=True))
-    events = filings.read_events(spark, out)
-    counts = events.groupBy("month", F.col("grp").alias("chapter_code")).agg(
-        F.sum("delta").cast("bigint").alias("deaths")
-    )
-    return counts.where(F.col("deaths") > 0)
+    chapters = tables.cause_chapters(spark, tables_dir)
+    filings.run_available(start_chapter_counts(_stream(spark, tables_dir), chapters, out))
+    return chapter_counts_table(spark, out)

@@ -9,10 +9,11 @@ from the last committed micro-batch without loss or double counting:
 * ``weekly_death_counts``: counts each record's first filing in the week of
   death and closes each week 28 days after it ends (event-time timeout on
   the filing-time watermark), appending each closed week once.
-* ``record_transitions``: keeps one small state per record (its highest
-  version so far) and emits +1/-1 events whenever the record enters a
-  group, moves between groups (amendments) or leaves one. Backlog and
-  chapter counts are running sums of these events.
+* ``record_version_sets``: keeps each record's distinct versions in a
+  built-in streaming aggregation; every micro-batch turns the records it
+  touched into +/- deltas per output key (current chapter and month, or
+  known/uncoded state per week end). Backlog and chapter counts are sums of
+  these deltas.
 
 Update-mode outputs are written per micro-batch into ``batch_id=N`` folders
 by ``foreachBatch``; a replayed batch overwrites only its own folder, so
@@ -23,10 +24,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -160,64 +161,143 @@ def weekly_death_counts(stream: DataFrame, out_dir: str, dedupe_delay: str = "1
     )
 
 
-# Per-record transitions: backlog of uncoded records and chapter counts.
-
-TRANSITION_SCHEMA = "event_at timestamp, grp string, month date, delta int, known_delta int"
-
-
-def _transitions(grouping: str):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["filed_at", "version"])
-        if state.exists:
-            version, grp, month, known = state.get
-        else:
-            version, grp, month, known = None, None, None, False
-        out = []
-        for r in rows.itertuples(index=False):
-            if version is not None and r.version <= version:
-                continue
-            new_grp = r.grp
-            new_month = r.month
-            if not known:
-                out.append((r.filed_at, new_grp, new_month, 1, 1))
-            elif (new_grp, new_month) != (grp, month):
-                out.append((r.filed_at, grp, month, -1, 0))
-                out.append((r.filed_at, new_grp, new_month, 1, 0))
-            version, grp, month, known = r.version, new_grp, new_month, True
-        state.update((int(version), grp, month, bool(known)))
-        if out:
-            yield pd.DataFrame(out, columns=["event_at", "grp", "month", "delta", "known_delta"])
-
-    fn.__name__ = f"transitions_by_{grouping}"
-    return fn
-
-
-def record_transitions(stream: DataFrame, group: "F.Column", out_dir: str, with_month: bool):
-    """Start a query emitting +1/-1 group events per record as versions arrive.
-
-    ``group`` is the record's group label as a column (for example its cause
-    chapter, or whether it is still uncoded); with ``with_month`` the month
-    of death is part of the group.
+# Per-record version sets: backlog of uncoded records and chapter counts.
+#
+# Each record's state is the set of its distinct versions seen so far, kept
+# by a built-in streaming aggregation (``collect_list`` after a streaming
+# de-duplication on ``(record_id, version)``), so the state lives in the
+# JVM state store and no Python runs per record. Every element is tagged
+# with the timestamp of the micro-batch that brought it
+# (``current_timestamp()`` is fixed per micro-batch and recorded in the
+# offset log, so a replayed batch sees the same value). In update mode a
+# micro-batch emits only the records it touched; comparing the record's
+# answer computed from all its versions with the answer from the versions
+# seen before this batch gives exact +/- deltas, whatever order the rows
+# arrive in. Each batch writes only the summed deltas per output key.
+
+
+def record_version_sets(stream: DataFrame, payload: list[Column]) -> DataFrame:
+    """Stream of ``(record_id, versions, batch_at)`` for records touched in a micro-batch.
+
+    ``versions`` holds one struct per distinct version: ``version``,
+    ``filed_at``, the ``payload`` columns and ``seen_at`` (the micro-batch
+    that first brought it). Elements with ``seen_at < batch_at`` were known
+    before the current micro-batch.
     """
-    month = F.trunc("died_on", "month") if with_month else F.lit(None).cast("date")
-    rows = stream.select(
-        "record_id", "version", "filed_at", group.cast("string").alias("grp"), month.alias("month")
+    element = F.struct(
+        F.col("version"), F.col("filed_at"), *payload, F.current_timestamp().alias("seen_at")
     )
-    events = rows.groupBy("record_id").applyInPandasWithState(
-        _transitions("record"),
-        TRANSITION_SCHEMA,
-        "version int, grp string, month date, known boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    rows = stream.dropDuplicates(["record_id", "version"]).select("record_id", element.alias("v"))
+    return rows.groupBy("record_id").agg(
+        F.collect_list("v").alias("versions"), F.max("v.seen_at").alias("batch_at")
     )
+
+
+def _before_batch(versions: Column, batch_at: Column) -> Column:
+    return F.filter(versions, lambda v: v["seen_at"] < batch_at)
+
+
+def current_group_deltas(touched: DataFrame, keys: list[str]) -> DataFrame:
+    """Per output key, +1 for each record's current version, -1 for its previous one.
+
+    The current version is the highest among all versions of the record; the
+    previous one is the highest among those seen before this micro-batch
+    (none for a new record). Records whose key did not change cancel out.
+    """
+    now = F.array_max(F.col("versions"))
+    before = F.array_max(_before_batch(F.col("versions"), F.col("batch_at")))
+    moves = touched.select(
+        F.explode(
+            F.array(
+                F.struct(*[now[k].alias(k) for k in keys], F.lit(1).alias("delta")),
+                F.struct(*[before[k].alias(k) for k in keys], F.when(before.isNotNull(), F.lit(-1)).otherwise(0).alias("delta")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    sums = moves.groupBy(*keys).agg(F.sum("delta").cast("bigint").alias("delta"))
+    return sums.where(F.col("delta") != 0)
+
+
+def _state_by_period(elements: Column, sign: int) -> Column:
+    """Deltas of one record's state at each period end, from a set of versions.
+
+    ``elements`` are structs ``(period, version, flag)`` where ``period`` is
+    the first period end after the filing. At a period end the record is
+    known if some version was filed before it, and its flag is that of the
+    highest such version. The result has one struct per distinct period:
+    ``known`` (1 at the first period) and ``flagged`` (change of the flag
+    since the previous period), both multiplied by ``sign``.
+    """
+    periods = F.array_sort(F.array_distinct(F.transform(elements, lambda e: e["period"])))
+
+    def flag_at(period: Column) -> Column:
+        latest = F.array_max(
+            F.transform(
+                F.filter(elements, lambda e: e["period"] <= period),
+                lambda e: F.struct(e["version"].alias("version"), e["flag"].cast("int").alias("flag")),
+            )
+        )
+        return latest["flag"]
+
+    return F.transform(
+        periods,
+        lambda p, i: F.struct(
+            p.alias("period"),
+            F.when(i == 0, F.lit(sign)).otherwise(F.lit(0)).alias("known"),
+            (
+                (flag_at(p) - F.when(i == 0, F.lit(0)).otherwise(flag_at(F.get(periods, i - 1)))) * F.lit(sign)
+            ).alias("flagged"),
+        ),
+    )
+
+
+def period_state_deltas(touched: DataFrame, period_of: Callable[[Column], Column]) -> DataFrame:
+    """Per period end, the change in known and flagged records this micro-batch brought.
+
+    ``period_of`` maps a filing timestamp column to the first period end
+    after it. The versions carry a boolean ``flag`` payload. The record's
+    contribution computed from all its versions is added and the one from
+    the versions seen before this batch is subtracted.
+    """
+    def elements(arr: Column) -> Column:
+        return F.transform(
+            arr,
+            lambda v: F.struct(
+                period_of(v["filed_at"]).alias("period"), v["version"].alias("version"), v["flag"].alias("flag")
+            ),
+        )
+
+    versions, batch_at = F.col("versions"), F.col("batch_at")
+    events = F.concat(
+        _state_by_period(elements(versions), 1),
+        _state_by_period(elements(_before_batch(versions, batch_at)), -1),
+    )
+    rows = touched.select(F.explode(events).alias("e")).select("e.*")
+    sums = rows.groupBy("period").agg(
+        F.sum("known").cast("bigint").alias("d_known"), F.sum("flagged").cast("bigint").alias("d_flagged")
+    )
+    return sums.where((F.col("d_known") != 0) | (F.col("d_flagged") != 0))
+
+
+def delta_log_writer(path: str, to_deltas):
+    """``foreachBatch`` function writing each batch's summed deltas to ``batch_id=N``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        to_deltas(batch).write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+    return write
+
+
+def run_version_sets(touched: DataFrame, to_deltas, out_dir: str):
+    """Start the version-set query, writing summed deltas per micro-batch; returns the query."""
     return (
-        events.writeStream.outputMode("append")
-        .format("parquet")
+        touched.writeStream.outputMode("update")
+        .foreachBatch(delta_log_writer(os.path.join(out_dir, "deltas"), to_deltas))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
-        .start(os.path.join(out_dir, "events"))
+        .start()
     )
 
 
-def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(TRANSITION_SCHEMA).parquet(os.path.join(out_dir, "events"))
+def read_delta_log(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(os.path.join(out_dir, "deltas"))
