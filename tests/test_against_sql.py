@@ -15,6 +15,8 @@ from ratekit.jobs import (
     records_sql,
     streams,
     streams_sql,
+    verbs,
+    verbs_sql,
 )
 from tests.support import assert_same_rows
 
@@ -81,6 +83,28 @@ CASES = [
     (streams.weekly_death_counts_stream, streams_sql.WEEKLY_DEATH_COUNTS_STREAM_SQL),
     (streams.uncoded_backlog_by_week, streams_sql.UNCODED_BACKLOG_BY_WEEK_SQL),
     (streams.chapter_counts_by_month_stream, streams_sql.CHAPTER_COUNTS_BY_MONTH_STREAM_SQL),
+    (verbs.export_analysis_columns, verbs_sql.EXPORT_ANALYSIS_COLUMNS_SQL),
+    (verbs.typed_export_lines, verbs_sql.TYPED_EXPORT_LINES_SQL),
+    (verbs.unparsed_population_lines, verbs_sql.UNPARSED_POPULATION_LINES_SQL),
+    (verbs.baseline_age_rates, verbs_sql.BASELINE_AGE_RATES_SQL),
+    (verbs.pairwise_group_age_rates, verbs_sql.PAIRWISE_GROUP_AGE_RATES_SQL),
+    (verbs.age_rate_ratios, verbs_sql.AGE_RATE_RATIOS_SQL),
+    (verbs.disparity_summary_joined, verbs_sql.DISPARITY_SUMMARY_JOINED_SQL),
+    (verbs.group_death_sums, verbs_sql.GROUP_DEATH_SUMS_SQL),
+    (verbs.tidy_rows_by_group, verbs_sql.TIDY_ROWS_BY_GROUP_SQL),
+    (verbs.export_distinct_codes, verbs_sql.EXPORT_DISTINCT_CODES_SQL),
+    (verbs.key_combinations, verbs_sql.KEY_COMBINATIONS_SQL),
+    (verbs.mean_age_rates, verbs_sql.MEAN_AGE_RATES_SQL),
+    (verbs.stratum_death_totals, verbs_sql.STRATUM_DEATH_TOTALS_SQL),
+    (verbs.group_rate_ranks, verbs_sql.GROUP_RATE_RANKS_SQL),
+    (verbs.sorted_tidy_counts, verbs_sql.SORTED_TIDY_COUNTS_SQL),
+    (verbs.age_rates_wide, verbs_sql.AGE_RATES_WIDE_SQL),
+    (verbs.ethnicity_recode_table, verbs_sql.ETHNICITY_RECODE_TABLE_SQL),
+    (verbs.cause_group_labels, verbs_sql.CAUSE_GROUP_LABELS_SQL),
+    (verbs.export_number_parse_audit, verbs_sql.EXPORT_NUMBER_PARSE_AUDIT_SQL),
+    (verbs.cause_code_one_to_one, verbs_sql.CAUSE_CODE_ONE_TO_ONE_SQL),
+    (verbs.pair_check_messages, verbs_sql.PAIR_CHECK_MESSAGES_SQL),
+    (verbs.age_rate_slopes, verbs_sql.AGE_RATE_SLOPES_SQL),
 ]
 
 
