@@ -29,6 +29,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import null_safe_condition
@@ -48,27 +49,31 @@ def _paths(state_dir: str) -> dict[str, str]:
     return {k: os.path.join(state_dir, k) for k in ("catalogue", "current_lines", "contributions")}
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path) and any(not n.startswith(".") for n in os.listdir(path))
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing was written there yet.
+
+    The check goes through Spark's own file system layer, so it works for
+    any shared folder (HDFS, object stores, local disks).
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_catalogue(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = _paths(state_dir)["catalogue"]
-    if not _exists(path):
-        return spark.createDataFrame([], CATALOGUE_SCHEMA)
-    return spark.read.schema(CATALOGUE_SCHEMA).parquet(path)
+    return _read_or_empty(spark, _paths(state_dir)["catalogue"], CATALOGUE_SCHEMA)
 
 
 def read_current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = _paths(state_dir)["current_lines"]
     schema = ", ".join(
         ["source_file string", "line_no bigint", "exported_at timestamp"]
         + [f"{c} string" for c in EXPORT_DATA_COLUMNS if c not in SLICE_KEY]
         + [f"{c} string" for c in SLICE_KEY]
     )
-    if not _exists(path):
-        return spark.createDataFrame([], schema).select(*LINE_COLUMNS)
-    return spark.read.schema(schema).parquet(path).select(*LINE_COLUMNS)
+    return _read_or_empty(spark, _paths(state_dir)["current_lines"], schema).select(*LINE_COLUMNS)
 
 
 def _contributions(lines: DataFrame, changed: DataFrame) -> DataFrame:
@@ -152,8 +157,7 @@ def merge_landed_files(landing: DataFrame, state_dir: str) -> int:
 
 def stored_tidy(spark: SparkSession, state_dir: str) -> DataFrame:
     """The tidy table from stored contributions, strict sums as in a full build."""
-    path = _paths(state_dir)["contributions"]
-    contrib = spark.read.schema(CONTRIB_SCHEMA).parquet(path)
+    contrib = _read_or_empty(spark, _paths(state_dir)["contributions"], CONTRIB_SCHEMA)
     agg = contrib.groupBy(*TIDY_KEYS).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_deaths").alias("n_deaths"),
