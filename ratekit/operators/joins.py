@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from ratekit.functions.expressions import null_safe_condition
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` after checking that it has at most ``max_rows`` rows.
+def fits_in(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    For reference tables of a known small size (code lists, age standards)
-    used in non-equi joins, where broadcasting is the only scalable plan.
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    For the small side of an equi-join. A larger table comes back without
+    the hint, so Spark shuffles both sides on the key (and adaptive execution
+    may still broadcast it if its measured size turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; it is too large to broadcast")
-    return F.broadcast(df)
+    return F.broadcast(df) if fits_in(df, max_rows) else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,4 +42,4 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-__all__ = ["checked_broadcast", "null_safe_join", "null_safe_condition"]
+__all__ = ["broadcast_if_small", "fits_in", "null_safe_join", "null_safe_condition"]

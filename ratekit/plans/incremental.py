@@ -33,10 +33,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import null_safe_condition
+from ratekit.operators.joins import broadcast_if_small
 from ratekit.plans.exports import SLICE_KEY, distinct_lines, is_data_line
 from ratekit.plans.tidy import TIDY_KEYS, typed_lines
 from ratekit.sources.tables import EXPORT_DATA_COLUMNS
 
+# Up to this many catalogued files are broadcast to skip merged files; a longer
+# catalogue is anti-joined with a shuffle on the file name.
+MAX_BROADCAST_FILES = 1_000_000
 CATALOGUE_SCHEMA = "area_code string, year_code string, source_file string, exported_at timestamp"
 LINE_COLUMNS = ["source_file", "line_no", "exported_at", *EXPORT_DATA_COLUMNS]
 CONTRIB_SCHEMA = (
@@ -107,7 +111,7 @@ def merge_landed_files(landing: DataFrame, state_dir: str) -> int:
     paths = _paths(state_dir)
     catalogue = read_catalogue(spark, state_dir)
     lines = landing.where(is_data_line()).drop("notes")
-    fresh = lines.join(F.broadcast(catalogue.select("source_file").distinct()), "source_file", "left_anti")
+    fresh = lines.join(broadcast_if_small(catalogue.select("source_file").distinct(), MAX_BROADCAST_FILES), "source_file", "left_anti")
     new_files = fresh.groupBy(*SLICE_KEY, "source_file").agg(F.max("exported_at").alias("exported_at")).cache()
     n_new = new_files.select("source_file").distinct().count()
     if n_new == 0:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import clean_text
 from ratekit.operators.grids import MAX_LEVELS
+from ratekit.operators.joins import broadcast_if_small
 from ratekit.plans.exports import data_lines
 from ratekit.sources.tables import LABEL_CODE_PAIRS
 
@@ -199,7 +200,7 @@ def validate_lines(landing: DataFrame, chapters: DataFrame, areas: DataFrame) ->
     known_chapters = chapters.select(F.col("chapter_code").alias("_chapter"), F.lit(True).alias("_chapter_ok"))
     known_areas = areas.select(F.col("area_code").alias("_area"), F.lit(True).alias("_area_ok")).distinct()
     t = lines.withColumn("_t_chapter", F.trim("icd_chapter_code")).withColumn("_t_area", F.trim("area_code"))
-    t = t.join(F.broadcast(known_chapters), t["_t_chapter"] == known_chapters["_chapter"], "left")
+    t = t.join(broadcast_if_small(known_chapters, MAX_LEVELS), t["_t_chapter"] == known_chapters["_chapter"], "left")
     t = t.join(known_areas, t["_t_area"] == known_areas["_area"], "left")
 
     def fails(cond):

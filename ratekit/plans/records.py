@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import safe_ratio
-from ratekit.operators.joins import checked_broadcast
+from ratekit.operators.joins import fits_in
 from ratekit.sources.tables import DEATH_RECORD_COLUMNS
 
-# Largest reference table that may be broadcast for the chapter range join.
+# Largest chapter list that is broadcast for the chapter range join; a longer
+# one is joined on the code's first character.
 MAX_CHAPTER_ROWS = 10_000
 
 
@@ -61,22 +62,30 @@ def assign_chapters(df: DataFrame, code: str, chapters: DataFrame, prefix: str =
     """Attach ``chapter_code`` and ``chapter_no`` of the chapter containing ``code``.
 
     A code belongs to the chapter whose ``first_code <= its first three
-    characters <= last_code`` in text order. The chapter list is a small
-    reference table; its size is checked before it is broadcast, and each
-    data row meets it in a nested loop over that short list.
+    characters <= last_code`` in text order. A chapter list of at most
+    ``MAX_CHAPTER_ROWS`` rows is broadcast and each data row meets it in a
+    nested loop over that short list. A longer list is joined on the first
+    character instead: text order puts a code's first character between those
+    of its chapter's bounds, so each chapter is repeated once per first
+    character it spans, the join shuffles both sides on that character (split
+    by adaptive execution where one character holds many rows) and the range
+    test runs on the matches.
     """
-    ch = checked_broadcast(
-        chapters.select(
-            F.col("chapter_code").alias(f"{prefix}chapter_code"),
-            F.col("chapter_no").alias(f"{prefix}chapter_no"),
-            F.col("first_code").alias("_first"),
-            F.col("last_code").alias("_last"),
-        ),
-        MAX_CHAPTER_ROWS,
+    ch = chapters.select(
+        F.col("chapter_code").alias(f"{prefix}chapter_code"),
+        F.col("chapter_no").alias(f"{prefix}chapter_no"),
+        F.col("first_code").alias("_first"),
+        F.col("last_code").alias("_last"),
     )
     head = F.substring(F.col(code), 1, 3)
-    joined = df.join(ch, (head >= F.col("_first")) & (head <= F.col("_last")), "left")
-    return joined.drop("_first", "_last")
+    in_range = (head >= F.col("_first")) & (head <= F.col("_last"))
+    if fits_in(ch, MAX_CHAPTER_ROWS):
+        joined = df.join(F.broadcast(ch), in_range, "left")
+        return joined.drop("_first", "_last")
+    spans = ch.withColumn("_lead", F.explode(F.sequence(F.ascii("_first"), F.ascii("_last"))))
+    keyed = df.withColumn("_head_lead", F.ascii(F.substring(F.col(code), 1, 1)))
+    joined = keyed.join(spans, (F.col("_head_lead") == F.col("_lead")) & in_range, "left")
+    return joined.drop("_first", "_last", "_lead", "_head_lead")
 
 
 def record_chapters(current: DataFrame, chapters: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import label, safe_ratio, strict_sum
 from ratekit.operators.baseline import attach_baseline, ranked, ratio_to_baseline_row
-from ratekit.operators.joins import checked_broadcast, null_safe_join
+from ratekit.operators.joins import broadcast_if_small, null_safe_join
 from ratekit.plans.rates import BASELINE, GROUP, PER_100K, STRATUM, strata
 
-# The standard population is a fixed reference table (one row per age).
+# The standard population is a reference table with one row per age; up to
+# this many rows it is broadcast, beyond it the join shuffles on age.
 MAX_STANDARD_ROWS = 10_000
 
 
@@ -26,7 +27,7 @@ def age_standardized_rates(
     makes the result null. Strata outside the standard ages are ignored.
     """
     s = strata(tidy, [*by, "age"]).withColumn("rate", safe_ratio("deaths", "population"))
-    std = checked_broadcast(standard.select(F.col("age").alias("std_age"), "weight"), MAX_STANDARD_ROWS)
+    std = broadcast_if_small(standard.select(F.col("age").alias("std_age"), "weight"), MAX_STANDARD_ROWS)
     total_weight = standard.select(F.sum("weight").cast("double")).scalar()
     matched = s.join(std, s["age"] == std["std_age"], "inner")
     weighted = F.col("weight").cast("double") * F.col("rate")

@@ -180,3 +180,26 @@ def test_rank_categories_by_median(spark):
     df = spark.createDataFrame([("x", 5.0), ("x", 1.0), ("x", 2.0), ("y", 3.0), ("y", 4.0)], "l string, v double")
     pos = {r.l: r.position for r in verbs.rank_categories(df, "l", "v").collect()}
     assert pos == {"x": 1, "y": 2}
+
+
+def test_chapter_join_without_broadcast_matches(spark, monkeypatch):
+    from ratekit.plans import records
+
+    chapters = spark.createDataFrame(
+        [("I", 1, "A00", "B99"), ("II", 2, "C00", "D48"), ("IX", 9, "I00", "I99"), ("XX", 20, "V01", "Y98")],
+        "chapter_code string, chapter_no int, first_code string, last_code string",
+    )
+    codes = ["A00", "B99", "B999", "C00", "D48", "D49", "I10", "I99X", "V01", "Y98", "Z00", "a00", "", None, "I", "H99"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "id int, code string")
+
+    def run():
+        out = records.assign_chapters(df, "code", chapters)
+        return sorted((r.id, r.chapter_code, r.chapter_no) for r in out.collect())
+
+    small = run()
+    monkeypatch.setattr(records, "MAX_CHAPTER_ROWS", 0)
+    shuffled = run()
+    assert shuffled == small
+    got = {i: ch for i, ch, _n in small}
+    assert got[0] == "I" and got[1] == "I" and got[2] == "I" and got[5] is None
+    assert got[6] == "IX" and got[7] == "IX" and got[10] is None and got[13] is None and got[15] is None
