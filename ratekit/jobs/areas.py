@@ -83,6 +83,21 @@ def age_standardized_rate_ratios(spark: SparkSession, tables_dir: str) -> DataFr
     return report(standardize.asr_ratios(asr))
 
 
+def cause_specific_asr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directly age-standardized death rate per ethnicity, gender and cause.
+
+    The cause-level counterpart of ``age_standardized_rates``: each cause's
+    age-specific rates (cause deaths over the stratum population) weighted by
+    the standard population, so causes compare across groups with different
+    age structures.
+    """
+    by = ["ethnicity", "gender", "icd_code"]
+    out = standardize.age_standardized_rates(
+        load_tidy(spark, tables_dir), tables.standard_population(spark, tables_dir), by=by
+    )
+    return report(out)
+
+
 def standardized_mortality_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report(geography.standardized_mortality_ratios(load_area_tidy(spark, tables_dir)))
 

@@ -175,6 +175,24 @@ SELECT ethnicity, gender, round(asr, 9) AS asr, round(relative_asr, 9) AS relati
 FROM rel
 """
 
+CAUSE_SPECIFIC_ASR_SQL = "WITH " + TIDY_CTE + f""",
+st AS (SELECT ethnicity, gender, icd_code, age, {STRICT_D} AS deaths, {STRICT_P} AS population FROM tidy GROUP BY ALL),
+r AS (SELECT *, deaths / nullif(population, 0) AS rate FROM st),
+m AS (
+    SELECT r.ethnicity, r.gender, r.icd_code,
+           CASE WHEN count(s.weight * r.rate) = count(*) THEN sum(s.weight * r.rate) END AS weighted,
+           count(*) AS n_ages
+    FROM r JOIN standard_population s ON r.age = s.age GROUP BY ALL
+),
+grp AS (SELECT DISTINCT ethnicity, gender, icd_code FROM st)
+SELECT g.ethnicity, g.gender, g.icd_code,
+       round(1e5 * (CASE WHEN m.n_ages IS NULL THEN 0.0 ELSE m.weighted END)
+             / (SELECT sum(weight)::DOUBLE FROM standard_population), 9) AS asr,
+       coalesce(m.n_ages, 0)::BIGINT AS n_ages
+FROM grp g LEFT JOIN m ON g.ethnicity IS NOT DISTINCT FROM m.ethnicity AND g.gender IS NOT DISTINCT FROM m.gender
+                      AND g.icd_code IS NOT DISTINCT FROM m.icd_code
+"""
+
 STANDARDIZED_MORTALITY_RATIOS_SQL = "WITH " + AREA_TIDY_CTE + f""",
 cells AS (SELECT area_code, ethnicity, gender, age, {STRICT_D} AS deaths, {STRICT_P} AS population
           FROM area_tidy GROUP BY ALL),

@@ -76,6 +76,7 @@ CASES = [
     (areas.cause_trend_by_year, areas_sql.CAUSE_TREND_BY_YEAR_SQL),
     (areas.age_standardized_rates, areas_sql.AGE_STANDARDIZED_RATES_SQL),
     (areas.age_standardized_rate_ratios, areas_sql.AGE_STANDARDIZED_RATE_RATIOS_SQL),
+    (areas.cause_specific_asr, areas_sql.CAUSE_SPECIFIC_ASR_SQL),
     (areas.standardized_mortality_ratios, areas_sql.STANDARDIZED_MORTALITY_RATIOS_SQL),
     (areas.excess_deaths_vs_baseline, areas_sql.EXCESS_DEATHS_VS_BASELINE_SQL),
     (areas.empirical_bayes_area_rates, areas_sql.EMPIRICAL_BAYES_AREA_RATES_SQL),
