@@ -8,8 +8,6 @@ checkpoint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ def daily_filing_counts_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def weekly_death_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "weekly_deaths")
     filings.run_available(filings.weekly_death_counts(_stream(spark, tables_dir), out))
-    return spark.read.schema(filings.WEEK_OUT_SCHEMA).parquet(os.path.join(out, "weeks"))
+    return filings.weekly_counts_table(spark, out)
 
 
 def _monday_after(spark: SparkSession, ts):

@@ -6,14 +6,14 @@ from the last committed micro-batch without loss or double counting:
 
 * ``daily_filing_counts``: de-duplicates messages within the watermark and
   keeps running per-day counts in update mode.
-* ``weekly_death_counts``: counts each record's first filing in the week of
-  death and closes each week 28 days after it ends (event-time timeout on
-  the filing-time watermark), appending each closed week once.
 * ``record_version_sets``: keeps each record's distinct versions in a
   built-in streaming aggregation; every micro-batch turns the records it
-  touched into +/- deltas per output key (current chapter and month, or
-  known/uncoded state per week end). Backlog and chapter counts are sums of
-  these deltas.
+  touched into +/- deltas per output key (current chapter and month,
+  known/uncoded state per week end, or the week of the first filing).
+  Backlog, chapter and weekly counts are sums of these deltas.
+* ``weekly_death_counts``: counts each record's first filing (lowest
+  version) in its week of death and closes each week 28 days after it ends,
+  by the latest filing time seen, appending each closed week once.
 
 Update-mode outputs are written per micro-batch into ``batch_id=N`` folders
 by ``foreachBatch``; a replayed batch overwrites only its own folder, so
@@ -22,21 +22,13 @@ writes are idempotent, and readers resolve the latest value per key.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ratekit.session import ship_library_code
-
-ship_library_code()
 
 WEEK_CLOSE_DAYS = 28
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def filings_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -118,49 +110,106 @@ def daily_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # Weekly death counts, closed 28 days after each week ends.
+#
+# A record's first filing is its lowest version, which may arrive in any
+# micro-batch, so each record keeps its version set (``record_version_sets``)
+# and every micro-batch writes the change it makes to the per-week counts:
+# +1 where the record's first filing now counts, -1 where its first filing
+# before this batch counted. The stream's progress is the latest filed_at it
+# has seen; a week closes once that passes the week's end plus 28 days, and
+# the micro-batch that closes it appends the week's summed deltas once.
 
 WEEK_OUT_SCHEMA = "week_start date, area_code string, deaths bigint"
+WEEK_DELTA_SCHEMA = "week_start date, area_code string, delta bigint"
 
 
-def _close_weeks(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    week_start, area_code = key
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame({"week_start": [week_start], "area_code": [area_code], "deaths": [count]})
-        return
-    count = state.get[0] if state.exists else 0
-    for pdf in batches:
-        count += len(pdf)
-    state.update((count,))
-    close = dt.datetime.combine(week_start, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=7 + WEEK_CLOSE_DAYS)
-    state.setTimeoutTimestamp(int((close - EPOCH).total_seconds() * 1000))
-
-
-def weekly_death_counts(stream: DataFrame, out_dir: str, dedupe_delay: str = "1 day"):
-    """Start the weekly counts query (append mode: each closed week once)."""
-    week_start = F.date_sub(F.next_day(F.col("died_on"), "Mon"), 7)
-    deadline = F.timestamp_seconds((F.unix_date(week_start) + 7 + WEEK_CLOSE_DAYS) * 86400)
-    first = (
-        stream.withWatermark("filed_at", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["record_id", "version"])
-        .where(F.col("version") == 1)
-        .withColumn("week_start", week_start)
-        .where(F.col("filed_at") < deadline)
-        .select("week_start", "area_code", "record_id", "filed_at")
-    )
-    closed = first.groupBy("week_start", "area_code").applyInPandasWithState(
-        _close_weeks, WEEK_OUT_SCHEMA, "deaths bigint", "append", GroupStateTimeout.EventTimeTimeout
-    )
+def week_start_of(day: Column) -> Column:
+    """The Monday on or before ``day``."""
+    return F.date_sub(F.next_day(day, "Mon"), 7)
+
+
+def week_deadline(week_start: Column) -> Column:
+    """Close time of a week: its end (the next Monday 00:00 UTC) plus 28 days."""
+    return F.timestamp_seconds((F.unix_date(week_start) + 7 + WEEK_CLOSE_DAYS).cast("bigint") * 86400)
+
+
+FIRST_COUNT_TYPE = "array<struct<week_start:date,area_code:string,delta:int>>"
+
+
+def _first_filing_count(versions: Column, sign: int) -> Column:
+    """``[(week_start, area_code, sign)]`` for the lowest version when it counts, else ``[]``."""
+    first = F.array_min(versions)
+    week = week_start_of(first["died_on"])
+    counts = first.isNotNull() & (first["filed_at"] < week_deadline(week))
+    item = F.struct(week.alias("week_start"), first["area_code"].alias("area_code"), F.lit(sign).alias("delta"))
+    return F.when(counts, F.array(item)).otherwise(F.array().cast(FIRST_COUNT_TYPE))
+
+
+def first_filing_deltas(touched: DataFrame) -> DataFrame:
+    """Per (week, area), the change in counted records this micro-batch brought."""
+    versions, batch_at = F.col("versions"), F.col("batch_at")
+    moves = F.concat(_first_filing_count(versions, 1), _first_filing_count(_before_batch(versions, batch_at), -1))
+    rows = touched.select(F.explode(moves).alias("m")).select("m.*")
+    sums = rows.groupBy("week_start", "area_code").agg(F.sum("delta").cast("bigint").alias("delta"))
+    return sums.where(F.col("delta") != 0)
+
+
+def _weekly_batch_writer(out_dir: str):
+    """``foreachBatch`` function: write deltas and progress, then append newly closed weeks.
+
+    Every output goes to a ``batch_id=N`` folder that a replay overwrites with
+    the same content, so a restart neither loses nor repeats a week.
+    """
+    deltas_dir, marks_dir, weeks_dir = (os.path.join(out_dir, d) for d in ("deltas", "marks", "weeks"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch.persist()
+        first_filing_deltas(touched).write.mode("overwrite").parquet(os.path.join(deltas_dir, f"batch_id={batch_id}"))
+        filed = F.array_max(F.transform(F.col("versions"), lambda v: v["filed_at"]))
+        touched.agg(F.max(filed).alias("seen_to")).write.mode("overwrite").parquet(
+            os.path.join(marks_dir, f"batch_id={batch_id}")
+        )
+        touched.unpersist()
+        marks = spark.read.schema("seen_to timestamp, batch_id bigint").parquet(marks_dir)
+        before, now = marks.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("seen_to"))),
+            F.max(F.when(F.col("batch_id") <= batch_id, F.col("seen_to"))),
+        ).first()
+        if now is None:
+            return
+        deltas = spark.read.schema(f"{WEEK_DELTA_SCHEMA}, batch_id bigint").parquet(deltas_dir)
+        deadline = week_deadline(F.col("week_start"))
+        closes = deadline <= F.lit(now)
+        if before is not None:
+            closes = closes & (deadline > F.lit(before))
+        closing = deltas.where((F.col("batch_id") <= batch_id) & closes)
+        weeks = closing.groupBy("week_start", "area_code").agg(F.sum("delta").cast("bigint").alias("deaths"))
+        weeks.where(F.col("deaths") > 0).write.mode("overwrite").parquet(
+            os.path.join(weeks_dir, f"batch_id={batch_id}")
+        )
+
+    return write
+
+
+def weekly_death_counts(stream: DataFrame, out_dir: str):
+    """Start the weekly counts query; closed weeks land in ``out_dir/weeks``."""
+    touched = record_version_sets(stream, [F.col("died_on"), F.col("area_code")])
     return (
-        closed.writeStream.outputMode("append")
-        .format("parquet")
+        touched.writeStream.outputMode("update")
+        .foreachBatch(_weekly_batch_writer(out_dir))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
-        .start(os.path.join(out_dir, "weeks"))
+        .start()
     )
 
 
+def weekly_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The closed weeks appended so far."""
+    weeks = read_batch_log(spark, os.path.join(out_dir, "weeks"), WEEK_OUT_SCHEMA)
+    return weeks.select("week_start", "area_code", "deaths")
+
+
 # Per-record version sets: backlog of uncoded records and chapter counts.
 #
 # Each record's state is the set of its distinct versions seen so far, kept

@@ -151,3 +151,77 @@ def test_uncoded_backlog_restart_and_order(spark):
     # Week ending Monday 15 January: records 1 (uncoded), 2 (v1 coded) and 3 (filed at
     # 8 January 00:00, coded) are known; record 1's code arrives on 16 January.
     assert by_week[D(2024, 1, 15)] == (3, 1)
+
+
+# Made-up filings for the weekly counts. Record 10 has no version 1 and its
+# versions arrive highest first; record 11's first filing comes after its
+# week closed; record 12 is sent twice; record 13's amendment moves the death
+# to another week and area; record 14 is filed exactly at its week's close;
+# record 20, filed in April, closes every January week.
+def _weekly_row(record_id, version, died_on, filed_at, area="01001"):
+    row = _row(record_id, version, died_on, filed_at, None)
+    row["area_code"] = area
+    return row
+
+
+WEEKLY_FILES = [
+    [
+        _weekly_row(10, 3, D(2024, 1, 3), T(2024, 1, 20, 9)),
+        _weekly_row(12, 1, D(2024, 1, 2), T(2024, 1, 4, 9), "01003"),
+        _weekly_row(13, 1, D(2024, 1, 7), T(2024, 1, 9, 9)),
+    ],
+    [
+        _weekly_row(10, 2, D(2024, 1, 3), T(2024, 1, 6, 9)),
+        _weekly_row(12, 1, D(2024, 1, 2), T(2024, 1, 4, 9), "01003"),
+        _weekly_row(13, 2, D(2024, 1, 8), T(2024, 1, 12, 9), "01005"),
+        _weekly_row(14, 1, D(2024, 1, 10), T(2024, 2, 12, 0)),
+        _weekly_row(15, 1, D(2024, 1, 10), T(2024, 2, 11, 23, 59, 59)),
+    ],
+    [
+        _weekly_row(11, 1, D(2024, 1, 2), T(2024, 2, 6, 1)),
+        _weekly_row(20, 1, D(2024, 3, 30), T(2024, 4, 1, 9)),
+    ],
+]
+
+
+def _expected_weeks(rows):
+    """Brute force: each record's lowest version, counted if filed before its week's close."""
+    first = {}
+    for r in rows:
+        if r["record_id"] not in first or r["version"] < first[r["record_id"]]["version"]:
+            first[r["record_id"]] = r
+    seen_to = max(r["filed_at"] for r in rows)
+    counts = {}
+    for r in first.values():
+        start = r["died_on"] - dt.timedelta(days=r["died_on"].weekday())
+        close = dt.datetime.combine(start + dt.timedelta(days=35), dt.time(), tzinfo=UTC)
+        if r["filed_at"] < close <= seen_to:
+            key = (start, r["area_code"])
+            counts[key] = counts.get(key, 0) + 1
+    return sorted((s, a, n) for (s, a), n in counts.items())
+
+
+def test_weekly_counts_lowest_version_and_restart(spark):
+    root = tempfile.mkdtemp(prefix="ratekit-stream-test-")
+    records = os.path.join(root, "death_records.parquet")
+    os.makedirs(records)
+    out = os.path.join(root, "work")
+
+    def land(index):
+        staging = os.path.join(root, f"staging-{index}.parquet")
+        pq.write_table(pa.Table.from_pylist(WEEKLY_FILES[index], RECORD_SCHEMA), staging)
+        os.replace(staging, os.path.join(records, f"part-{index}.parquet"))
+
+    def run():
+        stream = filings.filings_stream(spark, records, spark.read.parquet(records).schema, files_per_batch=1)
+        filings.run_available(filings.weekly_death_counts(stream, out))
+        table = filings.weekly_counts_table(spark, out)
+        return sorted((r.week_start, r.area_code, r.deaths) for r in table.collect())
+
+    land(0)
+    land(1)
+    assert run() == _expected_weeks(WEEKLY_FILES[0] + WEEKLY_FILES[1])
+    land(2)
+    got = run()
+    assert got == _expected_weeks(WEEKLY_FILES[0] + WEEKLY_FILES[1] + WEEKLY_FILES[2])
+    assert got == [(D(2024, 1, 1), "01001", 2), (D(2024, 1, 1), "01003", 1), (D(2024, 1, 8), "01001", 1)]
