@@ -6,8 +6,8 @@ and may be delivered twice, so identical copies of a line exist. An
 ``(area_code, year_code)`` slice can be exported again later; the newest file
 of a slice replaces all older files of that slice.
 
-Design for scale: the only full shuffle is the de-duplication on
-``(source_file, line_no)``, which Spark runs as a partial (map-side)
+Design for scale: the only full shuffle is the de-duplication of lines
+(copies are identical rows), which Spark runs as a partial (map-side) hash
 aggregate, so even a file delivered thousands of times sends one copy per
 map task. The choice of current file is an aggregate over
 ``(slice, file)`` with one row per file, which is small and is broadcast at
@@ -34,8 +34,14 @@ def is_data_line(notes: Column | None = None) -> Column:
 
 
 def distinct_lines(landing: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``; copies of a line are identical."""
-    return landing.dropDuplicates(LINE_KEY)
+    """One row per ``(source_file, line_no)``.
+
+    Copies of a line are identical in every column, so a whole-row
+    ``distinct`` keeps one per line key. Spark runs it as a hash aggregate
+    keyed on all columns (partial on the map side), which avoids the sort
+    that ``dropDuplicates`` on the key needs to pick the other text columns.
+    """
+    return landing.distinct()
 
 
 def footer_notes(landing: DataFrame) -> DataFrame:
