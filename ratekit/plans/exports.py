@@ -6,8 +6,8 @@ and may be delivered twice, so identical copies of a line exist. An
 ``(area_code, year_code)`` slice can be exported again later; the newest file
 of a slice replaces all older files of that slice.
 
-Design for scale: the only full shuffle is the de-duplication of lines
-(copies are identical rows), which Spark runs as a partial (map-side) hash
+Design for scale: the only full shuffle is the de-duplication on
+``(source_file, line_no)``, which Spark runs as a partial (map-side)
 aggregate, so even a file delivered thousands of times sends one copy per
 map task. The choice of current file is an aggregate over
 ``(slice, file)`` with one row per file, which is small and is broadcast at
@@ -16,6 +16,8 @@ runtime by adaptive execution when it fits the broadcast threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,12 @@ def is_data_line(notes: Column | None = None) -> Column:
 
 
 def distinct_lines(landing: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``.
+    """One row per ``(source_file, line_no)``; copies of a line are identical.
 
-    Copies of a line are identical in every column, so a whole-row
-    ``distinct`` keeps one per line key. Spark runs it as a hash aggregate
-    keyed on all columns (partial on the map side), which avoids the sort
-    that ``dropDuplicates`` on the key needs to pick the other text columns.
+    De-duplicating on the key (not the whole row) lets Catalyst drop every
+    column that later steps do not use, down to the scan.
     """
-    return landing.distinct()
+    return landing.dropDuplicates(LINE_KEY)
 
 
 def footer_notes(landing: DataFrame) -> DataFrame:
@@ -51,9 +51,15 @@ def footer_notes(landing: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(landing: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Data lines without the notes column, values as stored."""
+def data_lines(landing: DataFrame, dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """Data lines without the notes column, values as stored.
+
+    With ``columns``, only the line key and those columns are kept, before
+    the de-duplication, so the scan reads and the shuffle carries no others.
+    """
     lines = landing.where(is_data_line()).drop("notes")
+    if columns is not None:
+        lines = lines.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
     return distinct_lines(lines) if dedupe else lines
 
 
@@ -100,9 +106,7 @@ def file_tail(landing: DataFrame, n: int = 6) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    lines = data_lines(landing).select(
-        "source_file", "line_no", "deaths", "population", "icd_chapter_code", "single_year_ages_code"
-    )
+    lines = data_lines(landing, columns=["deaths", "population", "icd_chapter_code", "single_year_ages_code"])
     w = Window.partitionBy("source_file").orderBy(F.col("line_no").desc())
     ranked = lines.withColumn("from_end", F.row_number().over(w))
     return ranked.where(F.col("from_end") <= n).select(

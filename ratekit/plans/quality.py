@@ -78,7 +78,7 @@ def label_code_crosstab(landing: DataFrame, pairs: Sequence[tuple[str, str]] = C
     cell. The grid of levels is bounded by the number of distinct labels and
     codes, which are gathered first and checked.
     """
-    lines = data_lines(landing)
+    lines = data_lines(landing, columns=[c for pair in pairs for c in pair])
     long = long_pairs(lines, pairs).cache()
     levels = (
         long.select("pair", F.col("label").alias("v"), F.lit("label").alias("side"))
