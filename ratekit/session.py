@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +17,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratekit") -> SparkSession:
-    """A local session for tests and single-machine runs (UI off)."""
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    app: str = "ratekit",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session for tests and single-machine runs (UI off).
+
+    ``checkpoint_dir`` names the folder for stored tables; without it they go
+    under the session's warehouse folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -29,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratek
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -37,33 +46,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratek
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder shared by all executors, for tables that a job stores.
 
-    On a cluster this must be set (a folder every executor can reach). Only a
-    local-mode session without one gets a fresh temporary folder, so that
-    single-machine runs and tests work out of the box.
+    It is the one ``spark.checkpoint.dir`` names (a builder or ``--conf``
+    setting; it cannot change once the session runs), else the context's
+    checkpoint folder, else a folder in the warehouse, which every executor
+    can reach as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="ratekit-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, unique path under the shared folder; Spark's writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_library_code() -> None:

@@ -19,11 +19,12 @@ def tables_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="ratekit-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="ratekit-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    session = local_session(
+        cores=8,
+        shuffle_partitions=8,
+        app="ratekit-tests",
+        checkpoint_dir=tempfile.mkdtemp(prefix="ratekit-tests-"),
+    )
     yield session
     session.stop()
 
