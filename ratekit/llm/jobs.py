@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm import languages, mixing, packing, quality
+from ratekit.llm import languages, lines, mixing, packing, quality
+from ratekit.llm.near_duplicates import near_duplicate_groups
 from ratekit.llm.storage import stored
 from ratekit.sources.tables import read_table
 
@@ -46,15 +47,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size) with the number of words of each text."""
-    words = F.regexp_count("text", F.lit(quality.WORD))
-    return docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("bigint").alias("size"))
+def word_count(text: str) -> Column:
+    """Words of a text column, 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(quality.WORD)), F.lit(0)).cast("bigint")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mixture of all sources takes from every document."""
-    sizes = stored(document_sizes(read_table(spark, tables_dir, "documents")), "document-sizes")
+    docs = read_table(spark, tables_dir, "documents")
+    sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
     return mixing.mix(sizes).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
@@ -63,3 +64,17 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces, packed into as few sequences as possible."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_blocks(docs).select("doc_id", "text", "n_deleted")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class of every document, named by its least doc_id."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    groups = stored(near_duplicate_groups(docs), "near-duplicate-groups")
+    classes = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return groups.join(classes, "group").select("doc_id", "class_id", "class_size")

@@ -184,10 +184,11 @@ def mix(
     total_share: float = 1.5,
     max_copies: float = MAX_COPIES,
 ) -> DataFrame:
-    """Copies of every document: (doc_id, source, size, source_size, target, copies).
+    """Add ``source_size``, ``target`` and ``copies`` to every document.
 
-    ``sizes`` has the columns doc_id, source and size (words, never null); it is
-    read several times, so pass a stored table. A null source is a source of its
+    ``sizes`` has the columns doc_id, source and size (words, never null) and may
+    carry more under the name ``row``; it is read several times, so pass a stored
+    table. A null source is a source of its
     own. Repeated rows count as documents of their own. An empty table gives an
     empty result.
     """
@@ -195,5 +196,5 @@ def mix(
     copies = whole_copies(sizes, tilted_rates(sizes, targets, max_copies))
     named = targets.withColumnRenamed("source", "t_source")
     return copies.join(named, F.col("source").eqNullSafe(F.col("t_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", "copies"
+        *sizes.columns, "source_size", "target", "copies"
     )
