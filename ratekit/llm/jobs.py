@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm import languages, lines, mixing, packing, quality
+from ratekit.llm import fingerprints, languages, lines, mixing, packing, quality, secrets
 from ratekit.llm.near_duplicates import near_duplicate_groups
+from ratekit.llm.neighbours import with_neighbours
 from ratekit.llm.storage import stored
 from ratekit.sources.tables import read_table
 
@@ -78,3 +79,66 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = stored(near_duplicate_groups(docs), "near-duplicate-groups")
     classes = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return groups.join(classes, "group").select("doc_id", "class_id", "class_size")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    kinds = [*secrets.KINDS, "random"]
+    name = lambda s: F.element_at(F.array(*map(F.lit, kinds)), s["kind"] + 1)
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
+    in_order = lambda spans: F.array_sort(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    )
+    count = lambda n: F.size(F.filter("known", lambda s: s["kind"] == n)).cast("bigint")
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(text(in_order(F.col("known"))), 256).alias("base_sha256"),
+        text(in_order(F.concat("known", "random"))).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, of an edited version, and their likeness.
+
+    The edited version has the last quarter of the text replaced by the start of
+    the next document. Documents follow each other by id, then by text; rows that
+    repeat both are one document.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(
+        F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), F.xxhash64("text").alias("version"), "doc_id", "text"
+    )
+    known = fingerprints.lexicon(docs)
+    terms = texts.select("doc", "version", F.length("text").alias("n_chars"), fingerprints.term_numbers("text").alias("terms"))
+    prints = terms.select("doc", "version", "n_chars", fingerprints.fingerprint("terms", known).alias("fingerprint"))
+    chain = with_neighbours(prints.distinct(), ["doc", "version"], ["doc", "version", "fingerprint"])
+    quarter = F.floor(F.col("n_chars") / 4).cast("int")
+    wanted = chain.select(
+        F.col("next.doc").alias("doc"), F.col("next.version").alias("version"),
+        F.struct("doc", "version", quarter.alias("quarter"), "fingerprint", F.col("next.fingerprint").alias("next_print")).alias("to"),
+    )
+    starts = (
+        texts.join(wanted, ["doc", "version"])
+        .select("to.*", F.substring("text", F.lit(1), F.col("to.quarter")).alias("start"))
+        .dropDuplicates(["doc", "version"])
+    )
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("quarter")), F.col("start"))
+    return (
+        texts.join(starts, ["doc", "version"])
+        .select("doc_id", F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_print")
+        .withColumn("edited_terms", fingerprints.term_numbers("edited"))
+        .withColumn("edited_fingerprint", fingerprints.fingerprint("edited_terms", known))
+        .select(
+            "doc_id",
+            "n_chars",
+            F.sha2("edited", 256).alias("edited_sha256"),
+            "fingerprint",
+            "edited_fingerprint",
+            fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+            fingerprints.likeness("fingerprint", "next_print").alias("near_next"),
+        )
+    )

@@ -36,8 +36,6 @@ IDF_SPREAD = 0.2
 SAMPLES = 30
 BANDS = 10
 _ROWS = SAMPLES // BANDS
-# Pairs with fewer equal samples are left out; at similarity 0.8 that has a chance of about 1e-5.
-_LEAST_EQUAL = 14
 
 _random = np.random.default_rng(20)
 _VARIATES = 1 << 16
@@ -122,7 +120,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     nodes = drawn.where(F.col("samples").isNotNull()).groupBy("node").agg(F.first("samples").alias("samples"))
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
     key = F.xxhash64("band", F.slice("samples", F.col("band") * _ROWS + 1, _ROWS))
-    members = _shared_buckets(nodes.select("node", "samples", band).withColumn("key", key))
+    members = nodes.select("node", "samples", band).select("node", "band", key.alias("key"))
+    members = _shared_buckets(members)
     members = stored(members, "bucket-members")
     wanted = members.select("node").distinct()
     bodies = stored(texts.select("node", "text").join(wanted, "node").dropDuplicates(["node"]), "bucket-texts")
@@ -135,7 +134,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         links = found if links is None else links.unionByName(found)
         left = paired.join(checked.where("alike").select("a", "b"), ["a", "b"], "left_anti")
         finer = F.xxhash64("key", F.get("samples", (F.col("band") * _ROWS + extra) % SAMPLES))
-        left = left.select(F.col("b").alias("node"), "samples", "band", finer.alias("key"))
+        left = left.select(F.col("b").alias("node"), "band", "key").join(nodes, "node")
+        left = left.select("node", "band", finer.alias("key"))
         members = stored(_shared_buckets(left), "bucket-members")
         extra += 1
         if extra == SAMPLES:  # all samples agree: only one bucket of texts unlike each other is left
@@ -178,7 +178,7 @@ def _pair_with_centre(members: DataFrame) -> DataFrame:
     ranked = members.select("node", "key").join(weight, "node")
     centres = ranked.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("a"))
     return members.join(centres, "key").where(F.col("node") != F.col("a")).select(
-        "a", F.col("node").alias("b"), "key", "band", "samples"
+        "a", F.col("node").alias("b"), "key", "band"
     )
 
 
