@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.llm import fingerprints, languages, lines, mixing, packing, quality, secrets
+from ratekit.llm.main_text import extract_main_text
 from ratekit.llm.near_duplicates import near_duplicate_groups
 from ratekit.llm.neighbours import with_neighbours
 from ratekit.llm.storage import stored
@@ -14,6 +15,12 @@ from ratekit.sources.tables import read_table
 MIN_WORDS = 50
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = extract_main_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones.
 

@@ -46,7 +46,7 @@ def _run_hashes(hashes: np.ndarray, words: np.ndarray, min_words: int) -> np.nda
     return ((prefix[ends + 1] - prefix[starts]) * inverses[starts]).view(np.int64)
 
 
-def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest chain of pairs, ordered by the first number, whose second rises too."""
     tails: list[int] = []
     ends: list[int] = []
@@ -89,7 +89,7 @@ def common_blocks(
             if open_lines[i] and h in in_earlier and (not unique or times_earlier[h] == times_later[h] == 1)
         ]
         blocks, end = [], 0
-        for i, j in _increasing(anchors):
+        for i, j in longest_increasing(anchors):
             if i < end:
                 continue
             start, back = i, j
