@@ -116,9 +116,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeat both are one document.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = docs.select(
-        F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), F.xxhash64("text").alias("version"), "doc_id", "text"
-    )
+    no_id = F.lit(-(2**63))
+    # Both joins below read these three columns by the same key, so the texts are shuffled once.
+    texts = docs.select(F.coalesce("doc_id", no_id).alias("doc"), F.xxhash64("text").alias("version"), "text")
     known = fingerprints.lexicon(docs)
     terms = texts.select("doc", "version", F.length("text").alias("n_chars"), fingerprints.term_numbers("text").alias("terms"))
     prints = terms.select("doc", "version", "n_chars", fingerprints.fingerprint("terms", known).alias("fingerprint"))
@@ -127,7 +127,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     wanted = chain.select(
         F.col("next.doc").alias("doc"), F.col("next.version").alias("version"),
         F.struct("doc", "version", quarter.alias("quarter"), "fingerprint", F.col("next.fingerprint").alias("next_print")).alias("to"),
-    )
+    )
     starts = (
         texts.join(wanted, ["doc", "version"])
         .select("to.*", F.substring("text", F.lit(1), F.col("to.quarter")).alias("start"))
@@ -136,7 +136,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("quarter")), F.col("start"))
     return (
         texts.join(starts, ["doc", "version"])
-        .select("doc_id", F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_print")
+        .select(
+            F.nullif("doc", no_id).alias("doc_id"), F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"),
+            "fingerprint", "next_print",
+        )
         .withColumn("edited_terms", fingerprints.term_numbers("edited"))
         .withColumn("edited_fingerprint", fingerprints.fingerprint("edited_terms", known))
         .select(
