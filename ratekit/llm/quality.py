@@ -22,7 +22,7 @@ STOP_WORDS = (
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "en",
     "der", "die", "das", "und", "ist", "ein", "eine", "den", "dem", "von", "mit", "zu", "auf", "für",
     "el", "los", "las", "y", "es", "por", "con", "del", "se", "su", "una",
-)
+)
 
 
 @dataclass(frozen=True)

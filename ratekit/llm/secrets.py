@@ -142,7 +142,7 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     scored = lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"),
         randomness(s["value"]).alias("p"),
-    )
+    )
     table = stored(
         texts.select("doc_id", *(column.alias(name) for name, column in found.items()))
         .select("doc_id", "candidates", known.alias("known"))
