@@ -122,7 +122,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = fingerprints.lexicon(docs)
     terms = texts.select("doc", "version", F.length("text").alias("n_chars"), fingerprints.term_numbers("text").alias("terms"))
     prints = terms.select("doc", "version", "n_chars", fingerprints.fingerprint("terms", known).alias("fingerprint"))
-    chain = with_neighbours(prints.distinct(), ["doc", "version"], ["doc", "version", "fingerprint"])
+    chain = with_neighbours(prints, ["doc", "version"], ["doc", "version", "fingerprint"])
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     wanted = chain.select(
         F.col("next.doc").alias("doc"), F.col("next.version").alias("version"),

@@ -167,7 +167,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             rows = batch.to_dict("records")
             yield batch[["page"]].assign(other=[_nearest(r, r["previous"], r["next"]) for r in rows])
 
-    others = placed.mapInPandas(nearest, "page long, other array<long>").dropDuplicates(["page"])
+    others = placed.mapInPandas(nearest, "page long, other array<long>")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

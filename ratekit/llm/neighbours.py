@@ -11,14 +11,15 @@ from ratekit.llm.storage import stored
 def with_neighbours(df: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
     """Add ``previous`` and ``next``, structs of ``columns`` of the neighbours in ``order``.
 
-    Nulls sort first. The order is a circle: the last row's next is the first row.
+    Of rows that are equal in ``order`` one is kept. Nulls sort first. The order is a circle: the last row's next is the first row.
     Rows are dealt into ranges and stored with their range. A window runs within
     each range; rows at its ends look up the ends of the ranges beside it, in a
     table with one row per range.
     """
-    ranged = stored(df.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges")
+    # Equal rows fall into one range, so dropping repeats needs no shuffle of its own.
+    ranged = stored(df.repartitionByRange(*order).dropDuplicates(order).withColumn("range_no", F.spark_partition_id()), "ranges")
     own = F.struct(*columns)
-    in_range = Window.partitionBy("range_no").orderBy(*order, *[c for c in columns if c not in order])
+    in_range = Window.partitionBy("range_no").orderBy(*order)
     ends = ranged.withColumns(
         {"next": F.lead(own).over(in_range), "previous": F.lag(own).over(in_range), "own": own}
     )
