@@ -183,10 +183,10 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     deleted = F.size(F.split("text", "\n", -1)) - F.size(kept)
     others = [c for c in docs.columns if c != "text"]
     return (
-        _with_key(docs)
+        _with_key(docs.select("doc_id", "text", F.struct(*others).alias("row")))
         .join(blocks, _KEY, "left")
         .select(
-            *others,
+            "row.*",
             F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
             F.when(F.col("blocks").isNull(), 0).otherwise(deleted).cast("bigint").alias("n_deleted"),
         )
