@@ -186,8 +186,9 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         _with_key(docs.select("doc_id", "text", F.struct(*others).alias("row")))
         .join(blocks, _KEY, "left")
         .select(
-            "row.*",
+            "row",
             F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
             F.when(F.col("blocks").isNull(), 0).otherwise(deleted).cast("bigint").alias("n_deleted"),
         )
+        .select("row.*", "text", "n_deleted")
     )
