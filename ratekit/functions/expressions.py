@@ -30,8 +30,10 @@ def to_number(c: ColumnOrName) -> Column:
     """Text to double: plain or exponent notation, anything else null.
 
     ``' 12 '`` gives 12, ``'1e3'`` 1000, ``'1,000'`` and ``'Not Applicable'`` null.
+    Spellings that only a cast knows, such as ``'12d'`` and ``'NaN'``, are null too.
     """
-    return F.trim(col(c)).try_cast("double")
+    text = F.trim(col(c))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def to_int(c: ColumnOrName) -> Column:

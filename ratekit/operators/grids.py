@@ -1,10 +1,8 @@
 """Dense grids over observed levels: cross-tabs with their zero cells.
 
-The levels of a dimension (ages, causes, genders, years) are a short list
-gathered with one distinct aggregate; only that list reaches the driver, and
-its length is checked. The grid is then built on the executors by exploding
-literal level arrays, and observed counts are joined onto it, so no
-all-pairs join over data rows is ever formed.
+A grid has one row per combination of levels, as its purpose asks. It is built
+on the executors from the distinct levels of an aggregated table and joined with
+the counts. ``distinct_levels`` gathers levels that become column names.
 """
 
 from __future__ import annotations
@@ -31,34 +29,18 @@ def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) ->
     return sorted(r[0] for r in rows)
 
 
-def level_grid(base: DataFrame, levels: dict[str, list], types: dict[str, str]) -> DataFrame:
-    """Every combination of the given level lists, as rows of ``base``'s session.
-
-    ``base`` only supplies the session; the grid starts from one row and grows
-    by exploding each level list in turn.
-    """
-    spark = base.sparkSession
-    grid = spark.range(1).select()
-    for name, values in levels.items():
-        arr = F.array(*[F.lit(v) for v in values]).cast(f"array<{types[name]}>")
-        grid = grid.withColumn(name, F.explode(arr))
-    return grid
-
-
 def dense_counts(df: DataFrame, dims: Sequence[str], count_name: str = "n") -> DataFrame:
     """Rows per combination of ``dims``, every combination of observed levels.
 
     Levels are the distinct non-null values of each dimension; rows with a null
-    in any dimension count in no cell. Absent combinations get 0.
+    in any dimension count in no cell. Absent combinations get 0. Rows are
+    counted first, so the levels are taken from the counts, not from ``df``.
     """
-    types = dict(df.dtypes)
-    levels = {d: distinct_levels(df, d) for d in dims}
-    grid = level_grid(df, levels, {d: types[d] for d in dims})
-    cond = None
+    counts = df.groupBy(*dims).agg(F.count(F.lit(1)).alias(count_name))
+    grid = None
     for d in dims:
-        c = F.col(d).isNotNull()
-        cond = c if cond is None else cond & c
-    observed = df.where(cond).groupBy(*dims).agg(F.count(F.lit(1)).alias(count_name))
-    return grid.join(observed, list(dims), "left").select(
+        levels = counts.where(F.col(d).isNotNull()).select(d).distinct()
+        grid = levels if grid is None else grid.crossJoin(levels)
+    return grid.join(counts, list(dims), "left").select(
         *dims, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)
     )

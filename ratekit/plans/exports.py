@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import null_safe_condition
-from ratekit.operators.grids import distinct_levels
 from ratekit.sources.tables import EXPORT_DATA_COLUMNS, EXPORT_TEXT_COLUMNS
 
 LINE_KEY = ["source_file", "line_no"]
@@ -156,22 +155,18 @@ def slice_audit(landing: DataFrame, areas: DataFrame) -> DataFrame:
         F.col("best.n_lines").alias("n_current_lines"),
         (F.col("all_lines") - F.col("best.n_lines")).alias("n_superseded_lines"),
     )
-    years = distinct_levels(lines, "year_code")
-    grid = areas.select("area_code").distinct().withColumn(
-        "year_code", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<string>"))
+    years = per_slice.where(F.col("year_code").isNotNull()).select("year_code").distinct()
+    grid = areas.select("area_code").distinct().crossJoin(years).toDF("grid_area", "grid_year")
+    same = F.col("grid_area").eqNullSafe(F.col("area_code")) & F.col("grid_year").eqNullSafe(F.col("year_code"))
+    return grid.join(per_slice, same, "full_outer").select(
+        F.coalesce("grid_area", "area_code").alias("area_code"),
+        F.coalesce("grid_year", "year_code").alias("year_code"),
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+        "current_file",
+        "current_exported_at",
+        F.coalesce("n_current_lines", F.lit(0)).cast("bigint").alias("n_current_lines"),
+        F.coalesce("n_superseded_lines", F.lit(0)).cast("bigint").alias("n_superseded_lines"),
     )
-    full = grid.join(
-        per_slice, null_safe_condition(grid, per_slice, SLICE_KEY), "full_outer"
-    ).select(
-        F.coalesce(grid["area_code"], per_slice["area_code"]).alias("area_code"),
-        F.coalesce(grid["year_code"], per_slice["year_code"]).alias("year_code"),
-        F.coalesce(per_slice["n_files"], F.lit(0)).cast("bigint").alias("n_files"),
-        per_slice["current_file"],
-        per_slice["current_exported_at"],
-        F.coalesce(per_slice["n_current_lines"], F.lit(0)).cast("bigint").alias("n_current_lines"),
-        F.coalesce(per_slice["n_superseded_lines"], F.lit(0)).cast("bigint").alias("n_superseded_lines"),
-    )
-    return full
 
 
 def text_columns() -> tuple[str, ...]:

@@ -45,8 +45,15 @@ CATALOGUE_SCHEMA = "area_code string, year_code string, source_file string, expo
 LINE_COLUMNS = ["source_file", "line_no", "exported_at", *EXPORT_DATA_COLUMNS]
 CONTRIB_SCHEMA = (
     "ethnicity string, gender string, age int, icd_code string, n_rows bigint, n_deaths bigint, "
-    "sum_deaths double, n_population bigint, sum_population double, area_code string, year_code string"
+    "sum_deaths double, n_population bigint, sum_population double, area_part string, year_part string"
 )
+# Folder names of a slice. They tell null from empty text and keep spaces.
+PARTS = ["area_part", "year_part"]
+
+
+def _with_parts(df: DataFrame) -> DataFrame:
+    encode = lambda c: F.coalesce(F.concat(F.lit("v"), F.hex(F.encode(c, "UTF-8"))), F.lit("none"))
+    return df.withColumns({part: encode(F.col(key)) for part, key in zip(PARTS, SLICE_KEY)})
 
 
 def _paths(state_dir: str) -> dict[str, str]:
@@ -74,24 +81,23 @@ def read_catalogue(spark: SparkSession, state_dir: str) -> DataFrame:
 def read_current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     schema = ", ".join(
         ["source_file string", "line_no bigint", "exported_at timestamp"]
-        + [f"{c} string" for c in EXPORT_DATA_COLUMNS if c not in SLICE_KEY]
-        + [f"{c} string" for c in SLICE_KEY]
+        + [f"{c} string" for c in (*EXPORT_DATA_COLUMNS, *PARTS)]
     )
     return _read_or_empty(spark, _paths(state_dir)["current_lines"], schema).select(*LINE_COLUMNS)
 
 
 def _contributions(lines: DataFrame, changed: DataFrame) -> DataFrame:
     """Additive tidy sums per slice, plus one zero marker row per changed slice."""
-    typed = typed_lines(lines, keep=SLICE_KEY)
-    sums = typed.groupBy(*SLICE_KEY, *TIDY_KEYS).agg(
+    typed = typed_lines(_with_parts(lines), keep=PARTS)
+    sums = typed.groupBy(*PARTS, *TIDY_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("deaths").alias("n_deaths"),
         F.sum("deaths").cast("double").alias("sum_deaths"),
         F.count("population").alias("n_population"),
         F.sum("population").cast("double").alias("sum_population"),
     )
-    markers = changed.select(
-        *SLICE_KEY,
+    markers = _with_parts(changed).select(
+        *PARTS,
         F.lit(None).cast("string").alias("ethnicity"),
         F.lit(None).cast("string").alias("gender"),
         F.lit(None).cast("int").alias("age"),
@@ -137,18 +143,19 @@ def merge_landed_files(landing: DataFrame, state_dir: str) -> int:
     )
     current = distinct_lines(keep).select(*LINE_COLUMNS).cache()
     (
-        current.repartition(*SLICE_KEY)
+        _with_parts(current)
+        .repartition(*PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*SLICE_KEY)
+        .partitionBy(*PARTS)
         .parquet(paths["current_lines"])
     )
     (
         _contributions(current, changed)
-        .repartition(*SLICE_KEY)
+        .repartition(*PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*SLICE_KEY)
+        .partitionBy(*PARTS)
         .parquet(paths["contributions"])
     )
     new_files.select("area_code", "year_code", "source_file", "exported_at").write.mode("append").parquet(

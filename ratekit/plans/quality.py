@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import clean_text
-from ratekit.operators.grids import MAX_LEVELS
 from ratekit.operators.joins import broadcast_if_small
 from ratekit.plans.exports import data_lines
 from ratekit.sources.tables import LABEL_CODE_PAIRS
@@ -28,6 +27,10 @@ CROSSTAB_PAIRS = (
 )
 
 
+# Largest list of known chapter codes that is broadcast.
+MAX_CHAPTERS = 100_000
+
+
 def long_pairs(lines: DataFrame, pairs: Sequence[tuple[str, str]] = LABEL_CODE_PAIRS) -> DataFrame:
     """Stack label/code columns into rows ``(pair, label, code)``, values trimmed."""
     items = [
@@ -75,48 +78,21 @@ def label_code_crosstab(landing: DataFrame, pairs: Sequence[tuple[str, str]] = C
     """Distinct data lines per (label, code) for every observed label and code.
 
     Combinations never seen together get 0; a null label or code counts in no
-    cell. The grid of levels is bounded by the number of distinct labels and
-    codes, which are gathered first and checked.
+    cell. Lines are counted per combination first; the levels of the grid come
+    from those counts and are combined per pair on the executors.
     """
     lines = data_lines(landing, columns=[c for pair in pairs for c in pair])
-    long = long_pairs(lines, pairs).cache()
-    levels = (
-        long.select("pair", F.col("label").alias("v"), F.lit("label").alias("side"))
-        .unionByName(long.select("pair", F.col("code").alias("v"), F.lit("code").alias("side")))
-        .where(F.col("v").isNotNull())
-        .distinct()
-        .limit(MAX_LEVELS + 1)
-        .collect()
-    )
-    if len(levels) > MAX_LEVELS:
-        raise ValueError("too many labels and codes for a dense cross-tab")
-    spark = landing.sparkSession
-    grid_parts = []
-    for lab, _code in pairs:
-        labels = sorted(r["v"] for r in levels if r["pair"] == lab and r["side"] == "label")
-        codes = sorted(r["v"] for r in levels if r["pair"] == lab and r["side"] == "code")
-        part = (
-            spark.range(1)
-            .select(F.lit(lab).alias("pair"))
-            .withColumn("label", F.explode(F.array(*[F.lit(v) for v in labels]).cast("array<string>")))
-            .withColumn("code", F.explode(F.array(*[F.lit(v) for v in codes]).cast("array<string>")))
-        )
-        grid_parts.append(part)
-    grid = grid_parts[0]
-    for part in grid_parts[1:]:
-        grid = grid.unionByName(part)
-    observed = (
-        long.where(F.col("label").isNotNull() & F.col("code").isNotNull())
-        .groupBy("pair", "label", "code")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    out = grid.join(observed, ["pair", "label", "code"], "left").select(
+    counts = long_pairs(lines, pairs).groupBy("pair", "label", "code").agg(F.count(F.lit(1)).alias("n"))
+    labels = counts.where(F.col("label").isNotNull()).select("pair", "label").distinct()
+    codes = counts.where(F.col("code").isNotNull()).select("pair", "code").distinct()
+    return labels.join(codes, "pair").join(counts, ["pair", "label", "code"], "left").select(
         "pair", "label", "code", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
-    return out
 
 
 def _format_value(c, dtype: str):
+    if dtype == "timestamp":
+        c = F.to_utc_timestamp(c, F.current_timezone())
     if dtype.startswith("timestamp"):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
@@ -126,8 +102,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls, distinct values, min and max.
 
     Strings compare by code point, numbers numerically and timestamps in time
-    order; min and max are written as text. Timestamps are written in the
-    session time zone, which jobs set to UTC.
+    order; min and max are written as text, timestamps in UTC.
     """
     dtypes = df.dtypes
     stats = df.agg(
@@ -200,7 +175,7 @@ def validate_lines(landing: DataFrame, chapters: DataFrame, areas: DataFrame) ->
     known_chapters = chapters.select(F.col("chapter_code").alias("_chapter"), F.lit(True).alias("_chapter_ok"))
     known_areas = areas.select(F.col("area_code").alias("_area"), F.lit(True).alias("_area_ok")).distinct()
     t = lines.withColumn("_t_chapter", F.trim("icd_chapter_code")).withColumn("_t_area", F.trim("area_code"))
-    t = t.join(broadcast_if_small(known_chapters, MAX_LEVELS), t["_t_chapter"] == known_chapters["_chapter"], "left")
+    t = t.join(broadcast_if_small(known_chapters, MAX_CHAPTERS), t["_t_chapter"] == known_chapters["_chapter"], "left")
     t = t.join(known_areas, t["_t_area"] == known_areas["_area"], "left")
 
     def fails(cond):

@@ -192,32 +192,17 @@ def age_quantiles(current: DataFrame, chapters: DataFrame, accuracy: int = 10_00
     )
 
 
-def distinct_records_by_state(
-    records: DataFrame, areas: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct record ids per (state, month of death), approximate for large groups.
-
-    A HyperLogLog++ sketch (relative error ``rsd``) counts every group; groups
-    whose estimate is below ``exact_below`` are then counted exactly from their
-    own rows only, so small counts are exact and large ones stay cheap.
+def distinct_records_by_state(records: DataFrame, areas: DataFrame) -> DataFrame:
+    """Distinct record ids per (state, month of death), counted exactly.
+
+    Repeated ids are dropped before the count, within each map task first, so
+    groups of every size take the same path.
     """
     rows = records.select("record_id", "area_code", F.trunc("died_on", "month").alias("month")).join(
         areas.select("area_code", "state_code"), "area_code", "inner"
     )
-    approx = rows.groupBy("state_code", "month").agg(
-        F.approx_count_distinct("record_id", rsd).alias("approx")
-    )
-    small = approx.where(F.col("approx") < exact_below).select("state_code", "month")
-    exact = (
-        rows.join(small, ["state_code", "month"], "left_semi")
-        .select("state_code", "month", "record_id")
-        .distinct()
-        .groupBy("state_code", "month")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, ["state_code", "month"], "left").select(
-        "state_code", "month", F.coalesce("exact", "approx").cast("bigint").alias("n_records")
-    )
+    distinct = rows.where(F.col("record_id").isNotNull()).select("state_code", "month", "record_id").distinct()
+    return distinct.groupBy("state_code", "month").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def frequent_codes(current: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -70,11 +70,13 @@ def run_available(query) -> None:
 # Daily counts of new filings and amendments.
 
 
-def daily_filing_counts(stream: DataFrame, out_dir: str, dedupe_delay: str = "1 day"):
-    """Start the daily counts query; returns the running query."""
-    deduped = stream.withWatermark("filed_at", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["record_id", "version"]
-    )
+def daily_filing_counts(stream: DataFrame, out_dir: str):
+    """Start the daily counts query; returns the running query.
+
+    Filings count however late their file lands, so no watermark drops rows;
+    the state keeps one (record_id, version) key per filing.
+    """
+    deduped = stream.dropDuplicates(["record_id", "version"])
     counts = deduped.groupBy(F.window("filed_at", "1 day").alias("day"), "area_code").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count(F.when(F.col("version") == 1, F.lit(1))).alias("n_new"),

@@ -203,3 +203,11 @@ def test_chapter_join_without_broadcast_matches(spark, monkeypatch):
     got = {i: ch for i, ch, _n in small}
     assert got[0] == "I" and got[1] == "I" and got[2] == "I" and got[5] is None
     assert got[6] == "IX" and got[7] == "IX" and got[10] is None and got[13] is None and got[15] is None
+
+
+def test_to_number_takes_plain_and_exponent_notation_only(spark):
+    from ratekit.functions.expressions import to_number
+
+    texts = [" 12 ", "1e3", "-.5", "3.", "12d", "NaN", "Infinity", "0x1p3", "1,000", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number("t")).collect()
+    assert [r[0] for r in found] == [12.0, 1000.0, -0.5, 3.0, *[None] * 7]

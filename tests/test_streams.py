@@ -112,6 +112,21 @@ def _tables_dir():
     return root, records
 
 
+def test_daily_counts_keep_filings_that_land_weeks_late(spark):
+    root, records = _tables_dir()
+    out = os.path.join(root, "work")
+
+    def run():
+        stream = filings.filings_stream(spark, records, spark.read.parquet(records).schema, files_per_batch=1)
+        filings.run_available(filings.daily_filing_counts(stream, out))
+        assert_same_rows(filings.daily_counts_table(spark, out), root, streams_sql.DAILY_FILING_COUNTS_STREAM_SQL)
+
+    for landed in ((0, 1), (2,)):
+        for index in landed:
+            _land(records, index)
+        run()
+
+
 def test_chapter_counts_restart_and_order(spark):
     root, records = _tables_dir()
     out = os.path.join(root, "work")
