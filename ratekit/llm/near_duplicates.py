@@ -8,8 +8,9 @@
 3. In each bucket all members are paired with the most central one, the text
    whose buckets are the fullest, so n members give n - 1 pairs. Pairs are
    verified by their exact weighted Jaccard similarity. Members unlike the centre
-   go on to the next round in finer buckets with one more sample, until no
-   bucket has two members.
+   go on to finer buckets with one more sample, two more and so on, up to all
+   samples. ROUNDS takes several of these sizes at once, so that the number of
+   passes does not grow with the buckets.
 4. Verified links are joined to groups by repeated star contraction.
 
 Equal texts are one node throughout, so large groups of copies cost one row.
@@ -36,6 +37,8 @@ IDF_SPREAD = 0.2
 SAMPLES = 30
 BANDS = 10
 _ROWS = SAMPLES // BANDS
+# Samples in a bucket's key, by round.
+ROUNDS = [range(_ROWS, _ROWS + 1), range(_ROWS + 1, 7), range(7, 13), range(13, SAMPLES + 1)]
 
 _random = np.random.default_rng(20)
 _VARIATES = 1 << 16
@@ -118,28 +121,21 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 
     drawn = stored(texts.mapInPandas(sample, "doc_id long, node long, samples array<int>"), "weighted-samples")
     nodes = drawn.where(F.col("samples").isNotNull()).groupBy("node").agg(F.first("samples").alias("samples"))
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    key = F.xxhash64("band", F.slice("samples", F.col("band") * _ROWS + 1, _ROWS))
-    members = nodes.select("node", "samples", band).select("node", "band", key.alias("key"))
-    members = _shared_buckets(members)
-    members = stored(members, "bucket-members")
-    wanted = members.select("node").distinct()
-    bodies = stored(texts.select("node", "text").join(wanted, "node").dropDuplicates(["node"]), "bucket-texts")
-
-    links, extra = None, _ROWS
-    while members.take(1):
+    bodies, links = None, None
+    left = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    for sizes in ROUNDS:
+        members = stored(_shared_buckets(left, sizes), "bucket-members")
+        if not members.take(1):
+            break
+        if bodies is None:
+            bodies = texts.select("node", "text").dropDuplicates(["node"])
+            bodies = stored(bodies.join(members.select("node").distinct(), "node", "left_semi"), "bucket-texts")
         paired = stored(_pair_with_centre(members), "bucket-pairs")
         checked = stored(_verify(paired, bodies, shared, threshold), "verified-pairs")
         found = checked.where("alike").select("a", "b")
         links = found if links is None else links.unionByName(found)
-        left = paired.join(checked.where("alike").select("a", "b"), ["a", "b"], "left_anti")
-        finer = F.xxhash64("key", F.get("samples", (F.col("band") * _ROWS + extra) % SAMPLES))
-        left = left.select(F.col("b").alias("node"), "band", "key").join(nodes, "node")
-        left = left.select("node", "band", finer.alias("key"))
-        members = stored(_shared_buckets(left), "bucket-members")
-        extra += 1
-        if extra == SAMPLES:  # all samples agree: only one bucket of texts unlike each other is left
-            break
+        unlike = paired.join(checked, ["a", "b"]).groupBy("b", "band").agg(F.bool_or("alike").alias("alike")).where("NOT alike")
+        left = unlike.select(F.col("b").alias("node"), "band").join(nodes, "node")
     groups = drawn.select("doc_id", "node")
     if links is None:
         return groups.withColumn("group", F.col("node"))
@@ -166,8 +162,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return found.where("copy = 1").select("row.*")
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one."""
+def _shared_buckets(nodes: DataFrame, sizes: range) -> DataFrame:
+    """Members of buckets that hold more than one, with keys of each of ``sizes`` samples from the band's first on."""
+    size = F.explode(F.array(*map(F.lit, sizes))).alias("size")
+    drawn = F.slice(F.concat("samples", "samples"), F.col("band") * _ROWS + 1, F.col("size"))
+    members = nodes.select("node", "band", "samples", size).select("node", "band", F.xxhash64("band", drawn).alias("key"))
     full = members.groupBy("key").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
     return members.join(full, "key")
 
@@ -177,9 +176,8 @@ def _pair_with_centre(members: DataFrame) -> DataFrame:
     weight = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality"))
     ranked = members.select("node", "key").join(weight, "node")
     centres = ranked.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("a"))
-    return members.join(centres, "key").where(F.col("node") != F.col("a")).select(
-        "a", F.col("node").alias("b"), "key", "band"
-    )
+    pairs = members.join(centres, "key").where(F.col("node") != F.col("a"))
+    return pairs.select("a", F.col("node").alias("b"), "band").distinct()
 
 
 def _verify(paired: DataFrame, bodies: DataFrame, shared, threshold: float) -> DataFrame:
