@@ -17,15 +17,15 @@ from ratekit.sources import tables
 from ratekit.sources.tables import DEATH_RECORD_COLUMNS
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.current_records(tables.death_records(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return rec.current_records(tables.death_records(spark, tables_dir), columns or DEATH_RECORD_COLUMNS)
 
 
 def current_death_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every record, stored keyed by record_id and read back.
 
-    The write replaces the whole output, so a rerun after a stop changes
-    nothing; ``ratekit.plans.incremental`` merges new filings into it.
+    Every run rebuilds the table from all filings into a new folder, so a rerun
+    after a stop changes nothing.
     """
     out = os.path.join(new_work_dir(spark, "current_records"), "current")
     current = _current(spark, tables_dir)
@@ -106,12 +106,12 @@ def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_frequent_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.frequent_codes(_current(spark, tables_dir))
+    return rec.frequent_codes(_current(spark, tables_dir, "underlying_code"))
 
 
 def cause_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = rec.assign_chapters(
-        _current(spark, tables_dir).select("record_id", "underlying_code", "cause_text"),
+        _current(spark, tables_dir, "underlying_code", "cause_text"),
         "underlying_code",
         tables.cause_chapters(spark, tables_dir),
     )
@@ -122,7 +122,7 @@ HOLDOUT_MODULUS = 10
 
 
 def _labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _current(spark, tables_dir).select("record_id", "underlying_code", "cause_text")
+    current = _current(spark, tables_dir, "underlying_code", "cause_text")
     return rec.assign_chapters(current, "underlying_code", tables.cause_chapters(spark, tables_dir))
 
 
@@ -148,7 +148,7 @@ def train_chapter_classifier(spark: SparkSession, tables_dir: str, model_dir: st
 def cause_text_chapter_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted chapter for every current record that is not yet coded."""
     model, _acc, _path = train_chapter_classifier(spark, tables_dir)
-    current = _current(spark, tables_dir)
+    current = _current(spark, tables_dir, "underlying_code", "cause_text")
     pending = current.where(F.col("underlying_code").isNull() & F.col("cause_text").isNotNull()).select(
         "record_id", "cause_text"
     )

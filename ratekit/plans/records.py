@@ -8,6 +8,8 @@ re-sent many times therefore costs one row per map task in the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,16 @@ def utc_date(spark: SparkSession, ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, tz))
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The highest version of every record, all columns as stored.
+def current_records(records: DataFrame, columns: Sequence[str] = DEATH_RECORD_COLUMNS) -> DataFrame:
+    """The highest version of every record: record_id, version and ``columns``, as stored.
+
+    Only these columns are read and shuffled. Rows that repeat a record's version
+    are copies of one message.
 
     The result depends only on the set of rows: a lower version arriving
     later never replaces a higher one, and repeated messages change nothing.
     """
-    others = [c for c in DEATH_RECORD_COLUMNS if c not in ("record_id", "version")]
+    others = [c for c in columns if c not in ("record_id", "version")]
     latest = records.groupBy("record_id").agg(F.max(F.struct("version", *others)).alias("r"))
     return latest.select("record_id", *[F.col(f"r.{c}").alias(c) for c in ("version", *others)])
 
