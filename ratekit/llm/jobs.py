@@ -123,10 +123,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = texts.select("doc", "version", F.length("text").alias("n_chars"), fingerprints.term_numbers("text").alias("terms"))
     prints = terms.select("doc", "version", "n_chars", fingerprints.fingerprint("terms", known).alias("fingerprint"))
     chain = with_neighbours(prints, ["doc", "version"], ["doc", "version", "fingerprint"])
+    # Likeness to the next document is found here: a number is shuffled with the texts, not a second fingerprint.
+    near_next = fingerprints.likeness("fingerprint", "next_print")
+    chain = chain.withColumn("next_print", F.col("next.fingerprint")).withColumn("near_next", near_next)
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     wanted = chain.select(
         F.col("next.doc").alias("doc"), F.col("next.version").alias("version"),
-        F.struct("doc", "version", quarter.alias("quarter"), "fingerprint", F.col("next.fingerprint").alias("next_print")).alias("to"),
+        F.struct("doc", "version", quarter.alias("quarter"), "fingerprint", "near_next").alias("to"),
     )
     starts = (
         texts.join(wanted, ["doc", "version"])
@@ -138,7 +141,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         texts.join(starts, ["doc", "version"])
         .select(
             F.nullif("doc", no_id).alias("doc_id"), F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited"),
-            "fingerprint", "next_print",
+            "fingerprint", "near_next",
         )
         .withColumn("edited_terms", fingerprints.term_numbers("edited"))
         .withColumn("edited_fingerprint", fingerprints.fingerprint("edited_terms", known))
@@ -149,6 +152,6 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             "fingerprint",
             "edited_fingerprint",
             fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-            fingerprints.likeness("fingerprint", "next_print").alias("near_next"),
+            "near_next",
         )
     )
