@@ -115,15 +115,3 @@ def recode(rules: Sequence[tuple[Column, object]], default: object = None) -> Co
     if expr is None:
         return F.lit(default)
     return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
-
-
-def round_doubles(df, digits: int = 9, columns: Iterable[str] | None = None):
-    """Round double columns for reporting; other columns pass through."""
-    chosen = set(columns) if columns is not None else None
-    out = []
-    for name, dtype in df.dtypes:
-        if dtype == "double" and (chosen is None or name in chosen):
-            out.append(F.round(F.col(name), digits).alias(name))
-        else:
-            out.append(F.col(name))
-    return df.select(*out)

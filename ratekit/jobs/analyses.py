@@ -1,8 +1,7 @@
 """Jobs for the national analyses: rates, ratios, composition and risks.
 
 Each job takes ``(spark, tables_dir)``, reads the landing tables there, and
-returns the result DataFrame with reported doubles rounded (see
-``ratekit.jobs.common.report``).
+returns the result DataFrame.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.jobs.common import load_tidy, report
+from ratekit.jobs.common import load_tidy
 from ratekit.operators.groups import nest_groups, write_by_group
 from ratekit.plans import composition, rates, risks
 from ratekit.plans.quality import cause_lookup
@@ -35,72 +34,70 @@ def tidy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crude_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.rates(load_tidy(spark, tables_dir)))
+    return rates.rates(load_tidy(spark, tables_dir))
 
 
 def crude_rates_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.rates(load_tidy(spark, tables_dir), denominator="once"))
+    return rates.rates(load_tidy(spark, tables_dir), denominator="once")
 
 
 def crude_rate_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     crude = rates.rates(load_tidy(spark, tables_dir))
-    return report(rates.crude_rate_ratios(crude))
+    return rates.crude_rate_ratios(crude)
 
 
 def population_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.population_structure(load_tidy(spark, tables_dir)))
+    return rates.population_structure(load_tidy(spark, tables_dir))
 
 
 def mean_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.mean_age(load_tidy(spark, tables_dir)))
+    return rates.mean_age(load_tidy(spark, tables_dir))
 
 
 def age_specific_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.rates(load_tidy(spark, tables_dir), by=rates.STRATUM))
+    return rates.rates(load_tidy(spark, tables_dir), by=rates.STRATUM)
 
 
 def age_specific_rates_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.rates(load_tidy(spark, tables_dir), by=rates.STRATUM, denominator="once"))
+    return rates.rates(load_tidy(spark, tables_dir), by=rates.STRATUM, denominator="once")
 
 
 def log_rate_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     age = rates.rates(load_tidy(spark, tables_dir), by=rates.STRATUM)
-    out = rates.log_rates(age).select("ethnicity", "gender", "age", "death_rate", "log_death_rate")
-    return report(out)
+    return rates.log_rates(age).select("ethnicity", "gender", "age", "death_rate", "log_death_rate")
 
 
 def pairwise_rate_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.pairwise_ratio(load_tidy(spark, tables_dir)), small=["black_nh", "white_nh"])
+    return rates.pairwise_ratio(load_tidy(spark, tables_dir))
 
 
 def pairwise_ratio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratios = rates.pairwise_ratio(load_tidy(spark, tables_dir))
-    return report(rates.pairwise_summary(ratios))
+    return rates.pairwise_summary(ratios)
 
 
 def age_matched_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.age_matched_ratios(load_tidy(spark, tables_dir)))
+    return rates.age_matched_ratios(load_tidy(spark, tables_dir))
 
 
 def age_matched_ratios_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rates.age_matched_ratios(load_tidy(spark, tables_dir), denominator="once"))
+    return rates.age_matched_ratios(load_tidy(spark, tables_dir), denominator="once")
 
 
 RISK_COLUMNS = ["ethnicity", "gender", "age", "icd_code", "death_risk", "reference_risk", "relative_risk"]
 
 
 def cause_relative_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = risks.relative_risk(load_tidy(spark, tables_dir)).select(*RISK_COLUMNS)
-    return report(out, small=["death_risk", "reference_risk"])
+    return risks.relative_risk(load_tidy(spark, tables_dir)).select(*RISK_COLUMNS)
 
 
 def cause_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(risks.cause_prevalence(load_tidy(spark, tables_dir)), small=["prevalence"])
+    return risks.cause_prevalence(load_tidy(spark, tables_dir))
 
 
 def disparity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship: geometric-mean relative risk beside the cause-specific rate."""
-    return report(risks.disparity_summary(load_tidy(spark, tables_dir)), small=["prevalence"])
+    return risks.disparity_summary(load_tidy(spark, tables_dir))
 
 
 def labelled_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,23 +125,23 @@ def labelled_risk_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = labelled_risks(spark, tables_dir)
     back = write_by_group(series, "icd_code", out)
     cols = ["icd_name", "icd_code", "ethnicity", "gender", "age", "relative_risk"]
-    return report(back.select(*cols))
+    return back.select(*cols)
 
 
 def risk_series_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series = report(labelled_risks(spark, tables_dir))
+    series = labelled_risks(spark, tables_dir)
     return nest_groups(
         series, ["icd_name", "icd_code"], ["ethnicity", "gender", "age", "relative_risk"], "series"
     )
 
 
 def cause_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(composition.cause_mix(load_tidy(spark, tables_dir)))
+    return composition.cause_mix(load_tidy(spark, tables_dir))
 
 
 def cause_mix_stack_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = composition.cause_mix(load_tidy(spark, tables_dir))
-    return report(composition.stack_bands(mix))
+    return composition.stack_bands(mix)
 
 
 def grain_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,17 +149,17 @@ def grain_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collapsed_cause_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(composition.collapsed_cause_mix(load_tidy(spark, tables_dir)))
+    return composition.collapsed_cause_mix(load_tidy(spark, tables_dir))
 
 
 def focus_cause_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     collapsed = composition.collapsed_cause_mix(load_tidy(spark, tables_dir))
-    return report(composition.focus_share(collapsed))
+    return composition.focus_share(collapsed)
 
 
 def pooled_population_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(composition.pooled_population_audit(load_tidy(spark, tables_dir)))
+    return composition.pooled_population_audit(load_tidy(spark, tables_dir))
 
 
 def leading_causes_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(composition.leading_causes(load_tidy(spark, tables_dir)))
+    return composition.leading_causes(load_tidy(spark, tables_dir))

@@ -2,8 +2,7 @@
 
 Each constant restates one job's result in plain SQL over the landing
 tables, registered as views under their table names. The tests run both and
-compare. Doubles are rounded as the jobs report them: 9 decimals, 12 for
-per-person risks.
+compare.
 """
 
 # Distinct data lines of every slice's current file, values as stored.
@@ -78,7 +77,7 @@ crude AS (
 )"""
 
 CRUDE_RATES_SQL = "WITH " + GROUP_SUMS_CTE + """
-SELECT ethnicity, gender, deaths, population, round(death_rate, 9) AS death_rate FROM crude
+SELECT ethnicity, gender, deaths, population, death_rate FROM crude
 """
 
 CRUDE_RATES_ONCE_SQL = "WITH " + TIDY_CTE + """,
@@ -95,7 +94,7 @@ grp AS (
     FROM st GROUP BY ethnicity, gender
 )
 SELECT ethnicity, gender, deaths, population,
-       round(1e5 * deaths / nullif(population, 0), 9) AS death_rate
+       (1e5 * deaths / nullif(population, 0)) AS death_rate
 FROM grp
 """
 
@@ -109,7 +108,7 @@ rel AS (
            coalesce(c.ethnicity, 'NA') || '_' || coalesce(c.gender, 'NA') AS eth_gender
     FROM crude c, base b
 )
-SELECT ethnicity, gender, round(death_rate, 9) AS death_rate, round(relative_rate, 9) AS relative_rate,
+SELECT ethnicity, gender, death_rate, relative_rate,
        eth_gender,
        CAST(row_number() OVER (ORDER BY relative_rate ASC NULLS LAST, eth_gender ASC NULLS LAST) AS INTEGER) AS rank
 FROM rel
@@ -126,14 +125,14 @@ tot AS (
            CASE WHEN count(population) OVER w = count(*) OVER w THEN sum(population) OVER w END AS total
     FROM st WINDOW w AS (PARTITION BY ethnicity, gender)
 )
-SELECT ethnicity, gender, age, population, round(population / nullif(total, 0), 9) AS prop_of_pop FROM tot
+SELECT ethnicity, gender, age, population, (population / nullif(total, 0)) AS prop_of_pop FROM tot
 """
 
 MEAN_AGE_SQL = "WITH " + TIDY_CTE + """
 SELECT ethnicity, gender,
-       round(
+       (
          (CASE WHEN count(age * population) = count(*) THEN sum(age * population) END)
-         / nullif(CASE WHEN count(population) = count(*) THEN sum(population) END, 0), 9) AS mean_age
+         / nullif(CASE WHEN count(population) = count(*) THEN sum(population) END, 0)) AS mean_age
 FROM tidy GROUP BY ethnicity, gender
 """
 
@@ -155,20 +154,20 @@ st AS (
 
 AGE_SPECIFIC_RATES_SQL = "WITH " + STRATA_SUMMED_CTE + """
 SELECT ethnicity, gender, age, deaths, population,
-       round(1e5 * deaths / nullif(population, 0), 9) AS death_rate
+       (1e5 * deaths / nullif(population, 0)) AS death_rate
 FROM st
 """
 
 AGE_SPECIFIC_RATES_ONCE_SQL = "WITH " + STRATA_ONCE_CTE + """
 SELECT ethnicity, gender, age, deaths, population,
-       round(1e5 * deaths / nullif(population, 0), 9) AS death_rate
+       (1e5 * deaths / nullif(population, 0)) AS death_rate
 FROM st
 """
 
 LOG_RATE_CURVES_SQL = "WITH " + STRATA_SUMMED_CTE + """,
 r AS (SELECT ethnicity, gender, age, 1e5 * deaths / nullif(population, 0) AS death_rate FROM st)
-SELECT ethnicity, gender, age, round(death_rate, 9) AS death_rate,
-       round(CASE WHEN death_rate > 0 THEN log10(death_rate / 1e6) END, 9) AS log_death_rate
+SELECT ethnicity, gender, age, death_rate,
+       (CASE WHEN death_rate > 0 THEN log10(death_rate / 1e6) END) AS log_death_rate
 FROM r
 """
 
@@ -197,14 +196,14 @@ pw AS (
 )"""
 
 PAIRWISE_RATE_RATIO_SQL = "WITH " + PAIRWISE_CTE + """
-SELECT gender, age, round(black_nh, 12) AS black_nh, round(white_nh, 12) AS white_nh,
-       round(relative_mortality, 9) AS relative_mortality,
-       round(avg_relative_mortality, 9) AS avg_relative_mortality
+SELECT gender, age, black_nh, white_nh,
+       relative_mortality,
+       avg_relative_mortality
 FROM pw
 """
 
 PAIRWISE_RATIO_SUMMARY_SQL = "WITH " + PAIRWISE_CTE + """
-SELECT DISTINCT gender, round(avg_relative_mortality, 9) AS avg_relative_mortality FROM pw
+SELECT DISTINCT gender, avg_relative_mortality FROM pw
 """
 
 
@@ -222,7 +221,7 @@ g AS (
            coalesce(ethnicity, 'NA') || '_' || coalesce(gender, 'NA') AS eth_gender
     FROM rel GROUP BY ethnicity, gender
 )
-SELECT ethnicity, gender, round(avg_rel_death_rate, 9) AS avg_rel_death_rate, eth_gender,
+SELECT ethnicity, gender, avg_rel_death_rate, eth_gender,
        CAST(row_number() OVER (ORDER BY avg_rel_death_rate ASC NULLS LAST, eth_gender ASC NULLS LAST) AS INTEGER)
            AS rank
 FROM g
@@ -245,8 +244,8 @@ risk AS (
 )"""
 
 CAUSE_RELATIVE_RISK_SQL = "WITH " + RISK_CTE + """
-SELECT ethnicity, gender, age, icd_code, round(death_risk, 12) AS death_risk,
-       round(reference_risk, 12) AS reference_risk, round(relative_risk, 9) AS relative_risk
+SELECT ethnicity, gender, age, icd_code, death_risk,
+       reference_risk, relative_risk
 FROM risk
 """
 
@@ -258,7 +257,7 @@ p AS (
     FROM tidy GROUP BY ethnicity, gender, icd_code
 )
 SELECT ethnicity, gender, icd_code, deaths, population,
-       round(deaths / nullif(population, 0), 12) AS prevalence
+       (deaths / nullif(population, 0)) AS prevalence
 FROM p
 """
 
@@ -273,9 +272,9 @@ g AS (
     FROM risk GROUP BY ethnicity, gender, icd_code
 )
 SELECT ethnicity, gender, icd_code,
-       round(CASE WHEN coalesce(has_zero, false) OR n = 0 THEN NULL ELSE lm END, 9) AS log_rel,
-       round(CASE WHEN has_zero THEN 0.0 WHEN n > 0 THEN exp(lm) END, 9) AS avg_rel,
-       round(prevalence, 12) AS prevalence
+       (CASE WHEN coalesce(has_zero, false) OR n = 0 THEN NULL ELSE lm END) AS log_rel,
+       (CASE WHEN has_zero THEN 0.0 WHEN n > 0 THEN exp(lm) END) AS avg_rel,
+       prevalence
 FROM g
 """
 
@@ -289,7 +288,7 @@ mixp AS (SELECT *, deaths / nullif(total_deaths, 0) AS prop_deaths_by_code FROM
 
 CAUSE_MIX_SQL = "WITH " + CAUSE_MIX_CTE + """
 SELECT ethnicity, gender, age, icd_code, deaths, total_deaths,
-       round(prop_deaths_by_code, 9) AS prop_deaths_by_code
+       prop_deaths_by_code
 FROM mixp
 """
 
@@ -302,8 +301,8 @@ b AS (
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END AS band_low
     FROM mixp WINDOW s AS (PARTITION BY ethnicity, gender, age)
 )
-SELECT ethnicity, gender, age, icd_code, round(prop_deaths_by_code, 9) AS prop_deaths_by_code,
-       round(band_low, 9) AS band_low, round(band_low + prop_deaths_by_code, 9) AS band_high
+SELECT ethnicity, gender, age, icd_code, prop_deaths_by_code,
+       band_low, (band_low + prop_deaths_by_code) AS band_high
 FROM b
 """
 
@@ -343,13 +342,13 @@ coll AS (
 
 COLLAPSED_CAUSE_MIX_SQL = "WITH " + COLLAPSED_CTE + """
 SELECT ethnicity, gender, age, is_external, deaths, population, total_deaths,
-       round(deaths / nullif(total_deaths, 0), 9) AS prop_deaths_by_code
+       (deaths / nullif(total_deaths, 0)) AS prop_deaths_by_code
 FROM coll
 """
 
 FOCUS_CAUSE_SHARE_SQL = "WITH " + COLLAPSED_CTE + """
 SELECT ethnicity, gender, age, is_external, deaths, population, total_deaths,
-       round(deaths / nullif(total_deaths, 0), 9) AS prop_deaths_by_code
+       (deaths / nullif(total_deaths, 0)) AS prop_deaths_by_code
 FROM coll WHERE is_external = 'External causes'
 """
 
@@ -373,6 +372,6 @@ r AS (
            CASE WHEN count(deaths) OVER g = count(*) OVER g THEN sum(deaths) OVER g END AS total
     FROM per WINDOW g AS (PARTITION BY ethnicity, gender)
 )
-SELECT ethnicity, gender, rank, icd_code, deaths, round(deaths / nullif(total, 0), 9) AS share
+SELECT ethnicity, gender, rank, icd_code, deaths, (deaths / nullif(total, 0)) AS share
 FROM r WHERE rank <= 5
 """

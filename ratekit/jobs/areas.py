@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.jobs.common import load_area_tidy, load_tidy, report
+from ratekit.jobs.common import load_area_tidy, load_tidy
 from ratekit.plans import geography, models, standardize, trends
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
@@ -21,66 +21,64 @@ AREA_TIDY_COLUMNS = ["area_code", "year", "ethnicity", "gender", "age", "icd_cod
 def area_tidy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the area tidy table, store it partitioned by year, and read it back.
 
-    Year partitions let trend jobs prune to the years they need; the whole
-    output is replaced on each run, so a rerun after a stop yields the same
-    table.
+    Year partitions let trend jobs prune to the years they need. Rows are dealt
+    by year and area, so several tasks write a large year. Each run writes a new
+    folder, so a rerun after a stop yields the same table.
     """
     out = os.path.join(new_work_dir(spark, "area_tidy"), "area_tidy")
     area = load_area_tidy(spark, tables_dir)
-    area.repartition("year").write.mode("overwrite").partitionBy("year").parquet(out)
+    area.repartition("year", "area_code").write.mode("overwrite").partitionBy("year").parquet(out)
     return spark.read.schema(AREA_TIDY_SCHEMA).parquet(out).select(*AREA_TIDY_COLUMNS)
 
 
 def area_crude_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(geography.area_crude_rates(load_area_tidy(spark, tables_dir)))
+    return geography.area_crude_rates(load_area_tidy(spark, tables_dir))
 
 
 def area_age_matched_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ratekit.plans.rates import area_age_matched_ratios as matched
 
-    return report(matched(load_area_tidy(spark, tables_dir)))
+    return matched(load_area_tidy(spark, tables_dir))
 
 
 def state_disparity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = geography.state_disparity_summary(load_area_tidy(spark, tables_dir), tables.areas(spark, tables_dir))
-    return report(out, small=["prevalence"])
+    return geography.state_disparity_summary(load_area_tidy(spark, tables_dir), tables.areas(spark, tables_dir))
 
 
 def urban_class_crude_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(geography.urban_class_crude_rates(load_area_tidy(spark, tables_dir), tables.areas(spark, tables_dir)))
+    return geography.urban_class_crude_rates(load_area_tidy(spark, tables_dir), tables.areas(spark, tables_dir))
 
 
 def top_disparity_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = geography.top_disparity_areas(load_area_tidy(spark, tables_dir))
-    return report(out, small=["black_nh_rate", "white_nh_rate"])
+    return geography.top_disparity_areas(load_area_tidy(spark, tables_dir))
 
 
 def annual_crude_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(trends.annual_crude_rates(load_area_tidy(spark, tables_dir)))
+    return trends.annual_crude_rates(load_area_tidy(spark, tables_dir))
 
 
 def annual_rate_ratio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     annual = trends.annual_crude_rates(load_area_tidy(spark, tables_dir))
-    return report(trends.annual_ratio_changes(annual))
+    return trends.annual_ratio_changes(annual)
 
 
 def rate_trend_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     annual = trends.annual_crude_rates(load_area_tidy(spark, tables_dir))
-    return report(trends.log_rate_slopes(annual))
+    return trends.log_rate_slopes(annual)
 
 
 def cause_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(trends.cause_trend(load_area_tidy(spark, tables_dir)))
+    # Deaths and populations are summed from the same table, which is therefore stored.
+    return trends.cause_trend(area_tidy_counts(spark, tables_dir))
 
 
 def age_standardized_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = standardize.age_standardized_rates(load_tidy(spark, tables_dir), tables.standard_population(spark, tables_dir))
-    return report(out)
+    return standardize.age_standardized_rates(load_tidy(spark, tables_dir), tables.standard_population(spark, tables_dir))
 
 
 def age_standardized_rate_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     asr = standardize.age_standardized_rates(load_tidy(spark, tables_dir), tables.standard_population(spark, tables_dir))
-    return report(standardize.asr_ratios(asr))
+    return standardize.asr_ratios(asr)
 
 
 def cause_specific_asr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,20 +93,19 @@ def cause_specific_asr(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = standardize.age_standardized_rates(
         load_tidy(spark, tables_dir), tables.standard_population(spark, tables_dir), by=by
     )
-    return report(out)
+    return out
 
 
 def standardized_mortality_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(geography.standardized_mortality_ratios(load_area_tidy(spark, tables_dir)))
+    return geography.standardized_mortality_ratios(load_area_tidy(spark, tables_dir))
 
 
 def excess_deaths_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(standardize.excess_deaths(load_tidy(spark, tables_dir)))
+    return standardize.excess_deaths(load_tidy(spark, tables_dir))
 
 
 def empirical_bayes_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = geography.empirical_bayes_rates(load_area_tidy(spark, tables_dir))
-    return report(out, small=["crude_rate", "smoothed_rate"])
+    return geography.empirical_bayes_rates(load_area_tidy(spark, tables_dir))
 
 
 def poisson_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:

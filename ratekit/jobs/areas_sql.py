@@ -19,7 +19,7 @@ SELECT area_code, year, ethnicity, gender, age, icd_code, deaths, population FRO
 AREA_CRUDE_RATES_SQL = "WITH " + AREA_TIDY_CTE + f""",
 g AS (SELECT area_code, ethnicity, gender, {STRICT_D} AS deaths, {STRICT_P} AS population
       FROM area_tidy GROUP BY ALL)
-SELECT area_code, ethnicity, gender, deaths, population, round(1e5 * deaths / nullif(population, 0), 9) AS death_rate
+SELECT area_code, ethnicity, gender, deaths, population, (1e5 * deaths / nullif(population, 0)) AS death_rate
 FROM g
 """
 
@@ -33,7 +33,7 @@ rel AS (
     FROM r LEFT JOIN b ON r.area_code IS NOT DISTINCT FROM b.area_code AND r.age IS NOT DISTINCT FROM b.age
 )
 SELECT area_code, ethnicity, gender,
-       round(CASE WHEN count(relative_rate) = count(*) THEN avg(relative_rate) END, 9) AS avg_rel_death_rate,
+       (CASE WHEN count(relative_rate) = count(*) THEN avg(relative_rate) END) AS avg_rel_death_rate,
        count(*)::BIGINT AS n_ages
 FROM rel GROUP BY area_code, ethnicity, gender
 """
@@ -60,9 +60,9 @@ g AS (
     FROM risk GROUP BY ALL
 )
 SELECT state_code, ethnicity, gender, icd_code,
-       round(CASE WHEN coalesce(has_zero, false) OR n = 0 THEN NULL ELSE lm END, 9) AS log_rel,
-       round(CASE WHEN has_zero THEN 0.0 WHEN n > 0 THEN exp(lm) END, 9) AS avg_rel,
-       round(prevalence, 12) AS prevalence
+       (CASE WHEN coalesce(has_zero, false) OR n = 0 THEN NULL ELSE lm END) AS log_rel,
+       (CASE WHEN has_zero THEN 0.0 WHEN n > 0 THEN exp(lm) END) AS avg_rel,
+       prevalence
 FROM g
 """
 
@@ -72,7 +72,7 @@ c AS (SELECT a.urban_class, pa.ethnicity, pa.gender, pa.deaths, pa.population
       FROM pa LEFT JOIN areas a ON pa.area_code = a.area_code),
 g AS (SELECT urban_class, ethnicity, gender, {STRICT_D} AS deaths, {STRICT_P} AS population FROM c GROUP BY ALL)
 SELECT urban_class, ethnicity, gender, deaths, population,
-       round(1e5 * deaths / nullif(population, 0), 9) AS death_rate
+       (1e5 * deaths / nullif(population, 0)) AS death_rate
 FROM g
 """
 
@@ -92,8 +92,8 @@ e AS (SELECT *, black_nh_rate / nullif(white_nh_rate, 0) AS ratio FROM s
       WHERE p_a >= 100000 AND p_b >= 100000),
 r AS (SELECT *, row_number() OVER (ORDER BY ratio DESC, area_code ASC NULLS LAST) AS rank
       FROM e WHERE ratio IS NOT NULL)
-SELECT CAST(rank AS INTEGER) AS rank, area_code, round(black_nh_rate, 12) AS black_nh_rate,
-       round(white_nh_rate, 12) AS white_nh_rate, round(ratio, 9) AS ratio
+SELECT CAST(rank AS INTEGER) AS rank, area_code, black_nh_rate,
+       white_nh_rate, ratio
 FROM r WHERE rank <= 20
 """
 
@@ -104,7 +104,7 @@ annual AS (
 annual_r AS (SELECT *, 1e5 * deaths / nullif(population, 0) AS death_rate FROM annual)"""
 
 ANNUAL_CRUDE_RATES_SQL = "WITH " + ANNUAL_CTE + """
-SELECT year, ethnicity, gender, deaths, population, round(death_rate, 9) AS death_rate FROM annual_r
+SELECT year, ethnicity, gender, deaths, population, death_rate FROM annual_r
 """
 
 ANNUAL_RATE_RATIO_CHANGES_SQL = "WITH " + ANNUAL_CTE + """,
@@ -113,8 +113,8 @@ rel AS (
     SELECT a.year, a.ethnicity, a.gender, a.death_rate / nullif(b.base_rate, 0) AS relative_rate
     FROM annual_r a LEFT JOIN b ON a.year IS NOT DISTINCT FROM b.year
 )
-SELECT r.year, r.ethnicity, r.gender, round(r.relative_rate, 9) AS relative_rate,
-       round(r.relative_rate - p.relative_rate, 9) AS change
+SELECT r.year, r.ethnicity, r.gender, r.relative_rate AS relative_rate,
+       (r.relative_rate - p.relative_rate) AS change
 FROM rel r LEFT JOIN rel p
   ON p.year = r.year - 1 AND p.ethnicity IS NOT DISTINCT FROM r.ethnicity AND p.gender IS NOT DISTINCT FROM r.gender
 """
@@ -127,8 +127,8 @@ pts AS (
     FROM annual_r
 ),
 g AS (SELECT ethnicity, gender, count(y)::BIGINT AS n_years, regr_slope(y, x) AS s FROM pts GROUP BY ALL)
-SELECT ethnicity, gender, n_years, round(CASE WHEN n_years >= 2 THEN s END, 9) AS slope,
-       round(exp(CASE WHEN n_years >= 2 THEN s END) - 1, 9) AS annual_change
+SELECT ethnicity, gender, n_years, (CASE WHEN n_years >= 2 THEN s END) AS slope,
+       (exp(CASE WHEN n_years >= 2 THEN s END) - 1) AS annual_change
 FROM g
 """
 
@@ -137,7 +137,7 @@ st AS (SELECT area_code, year, ethnicity, gender, age, max(population) AS popula
 yp AS (SELECT year, {STRICT_P} AS population FROM st GROUP BY year),
 yd AS (SELECT year, icd_code, {STRICT_D} AS deaths FROM area_tidy GROUP BY ALL)
 SELECT yd.year, yd.icd_code, yd.deaths, yp.population,
-       round(1e5 * yd.deaths / nullif(yp.population, 0), 9) AS death_rate
+       (1e5 * yd.deaths / nullif(yp.population, 0)) AS death_rate
 FROM yd LEFT JOIN yp ON yd.year IS NOT DISTINCT FROM yp.year
 """
 
@@ -160,7 +160,7 @@ asr AS (
 )"""
 
 AGE_STANDARDIZED_RATES_SQL = "WITH " + ASR_CTE + """
-SELECT ethnicity, gender, round(asr, 9) AS asr, n_ages FROM asr
+SELECT ethnicity, gender, asr, n_ages FROM asr
 """
 
 AGE_STANDARDIZED_RATE_RATIOS_SQL = "WITH " + ASR_CTE + """,
@@ -170,7 +170,7 @@ rel AS (
            coalesce(a.ethnicity, 'NA') || '_' || coalesce(a.gender, 'NA') AS eth_gender
     FROM asr a, b
 )
-SELECT ethnicity, gender, round(asr, 9) AS asr, round(relative_asr, 9) AS relative_asr, eth_gender,
+SELECT ethnicity, gender, asr, relative_asr, eth_gender,
        CAST(row_number() OVER (ORDER BY relative_asr ASC NULLS LAST, eth_gender ASC NULLS LAST) AS INTEGER) AS rank
 FROM rel
 """
@@ -186,8 +186,8 @@ m AS (
 ),
 grp AS (SELECT DISTINCT ethnicity, gender, icd_code FROM st)
 SELECT g.ethnicity, g.gender, g.icd_code,
-       round(1e5 * (CASE WHEN m.n_ages IS NULL THEN 0.0 ELSE m.weighted END)
-             / (SELECT sum(weight)::DOUBLE FROM standard_population), 9) AS asr,
+       (1e5 * (CASE WHEN m.n_ages IS NULL THEN 0.0 ELSE m.weighted END)
+             / (SELECT sum(weight)::DOUBLE FROM standard_population)) AS asr,
        coalesce(m.n_ages, 0)::BIGINT AS n_ages
 FROM grp g LEFT JOIN m ON g.ethnicity IS NOT DISTINCT FROM m.ethnicity AND g.gender IS NOT DISTINCT FROM m.gender
                       AND g.icd_code IS NOT DISTINCT FROM m.icd_code
@@ -202,7 +202,7 @@ j AS (SELECT c.*, s.std_rate FROM cells c LEFT JOIN std s
 o AS (SELECT area_code, ethnicity, {STRICT_D} AS observed,
              CASE WHEN count(population * std_rate) = count(*) THEN sum(population * std_rate) END AS expected
       FROM j GROUP BY ALL)
-SELECT area_code, ethnicity, observed, round(expected, 9) AS expected, round(observed / nullif(expected, 0), 9) AS smr
+SELECT area_code, ethnicity, observed, expected, (observed / nullif(expected, 0)) AS smr
 FROM o
 """
 
@@ -227,8 +227,8 @@ o AS (
            n::BIGINT AS n_ages
     FROM g
 )
-SELECT ethnicity, gender, observed, round(expected, 9) AS expected, round(observed - expected, 9) AS excess,
-       round(observed / nullif(expected, 0), 9) AS ratio, n_ages
+SELECT ethnicity, gender, observed, expected, (observed - expected) AS excess,
+       (observed / nullif(expected, 0)) AS ratio, n_ages
 FROM o
 """
 
@@ -239,8 +239,8 @@ ok AS (SELECT *, deaths / population AS crude_rate FROM pa
 m AS (SELECT sum(deaths) / sum(population) AS m, avg(population) AS pbar FROM ok),
 s AS (SELECT sum(population * pow(crude_rate - (SELECT m FROM m), 2)) / sum(population) AS s2 FROM ok),
 a AS (SELECT greatest(0.0, s2 - (SELECT m FROM m) / (SELECT pbar FROM m)) AS a FROM s)
-SELECT ok.area_code, ok.deaths, ok.population, round(ok.crude_rate, 12) AS crude_rate,
-       round(CASE WHEN a.a = 0 AND m.m = 0 THEN m.m
-                  ELSE m.m + a.a / (a.a + m.m / ok.population) * (ok.crude_rate - m.m) END, 12) AS smoothed_rate
+SELECT ok.area_code, ok.deaths, ok.population, ok.crude_rate AS crude_rate,
+       (CASE WHEN a.a = 0 AND m.m = 0 THEN m.m
+                  ELSE m.m + a.a / (a.a + m.m / ok.population) * (ok.crude_rate - m.m) END) AS smoothed_rate
 FROM ok, m, a
 """

@@ -1,38 +1,27 @@
-"""Shared steps of the runnable jobs: loading and reporting."""
+"""Shared steps of the runnable jobs: loading the current export lines and tidy tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.functions.expressions import round_doubles
 from ratekit.plans import exports, tidy
 from ratekit.sources import tables
 
-# Reported doubles carry 9 decimals; per-person risks, which are small, carry 12.
-REPORT_DIGITS = 9
-SMALL_VALUE_DIGITS = 12
 
-
-def report(df: DataFrame, small: Iterable[str] = ()) -> DataFrame:
-    """Round reported doubles so equal results compare equal across engines."""
-    small = list(small)
-    df = round_doubles(df, SMALL_VALUE_DIGITS, small) if small else df
-    others = [n for n, t in df.dtypes if t == "double" and n not in small]
-    return round_doubles(df, REPORT_DIGITS, others) if others else df
-
-
-def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct data lines of each slice's current export file."""
-    return exports.current_slices(tables.mortality_export(spark, tables_dir))
+def current_lines(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = exports.STORED_COLUMNS
+) -> DataFrame:
+    """Distinct data lines of each slice's current export file: line key and ``columns``."""
+    return exports.current_slices(tables.mortality_export(spark, tables_dir), columns)
 
 
 def load_tidy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tidy table built from the landing table in ``tables_dir``."""
-    return tidy.tidy_counts(current_lines(spark, tables_dir))
+    return tidy.tidy_counts(current_lines(spark, tables_dir, tidy.SOURCE_COLUMNS))
 
 
 def load_area_tidy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tidy table with area and year kept as keys."""
-    return tidy.area_tidy_counts(current_lines(spark, tables_dir))
+    return tidy.area_tidy_counts(current_lines(spark, tables_dir, [*exports.SLICE_KEY, *tidy.SOURCE_COLUMNS]))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.plans import exports, quality
+from ratekit.plans import exports, incremental, quality
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
 
@@ -54,44 +54,48 @@ def label_code_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_code_crosstab(tables.mortality_export(spark, tables_dir))
 
 
-def export_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write failing lines with their problems to a quarantine table; return it.
-
-    Passing lines are the input of slice selection; ``passing_lines`` gives them.
-    """
-    checked = quality.validate_lines(
+def _checked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_lines(
         tables.mortality_export(spark, tables_dir),
         tables.cause_chapters(spark, tables_dir),
         tables.areas(spark, tables_dir),
     )
+
+
+def export_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing lines with their problems to a quarantine table; return it.
+
+    Passing lines go on to slice selection in ``validated_export_slices``.
+    """
     out = os.path.join(new_work_dir(spark, "export_quarantine"), "quarantine")
-    checked.where(F.size("problems") > 0).write.mode("overwrite").parquet(out)
+    _checked_lines(spark, tables_dir).where(F.size("problems") > 0).write.parquet(out)
     return spark.read.parquet(out).select("source_file", "line_no", "problems")
 
 
-def passing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct data lines that pass every validation check, values as stored."""
-    checked = quality.validate_lines(
-        tables.mortality_export(spark, tables_dir),
-        tables.cause_chapters(spark, tables_dir),
-        tables.areas(spark, tables_dir),
-    )
-    return checked.where(F.size("problems") == 0).drop("problems")
+def validated_export_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each slice's current file, chosen among lines that pass every check.
+
+    A newer file without a passing line for a slice leaves the older file current.
+    """
+    passing = _checked_lines(spark, tables_dir).where(F.size("problems") == 0)
+    return exports.lines_of_current_files(passing)
 
 
-def stored_current_export_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every landed file into a stored, slice-partitioned current table."""
-    from ratekit.plans import incremental
+def stored_current_export_slices(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Merge landed files into a stored, slice-partitioned current table.
 
-    state = new_work_dir(spark, "export_state")
+    Pass the ``state`` folder of earlier runs to merge only files new to it.
+    """
+    state = state or new_work_dir(spark, "export_state")
     incremental.merge_landed_files(tables.mortality_export(spark, tables_dir), state)
     return incremental.read_current_lines(spark, state)
 
 
-def tidy_counts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tidy table kept by merging landed files into stored per-slice sums."""
-    from ratekit.plans import incremental
+def tidy_counts_incremental(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Tidy table kept by merging landed files into stored per-slice sums.
 
-    state = new_work_dir(spark, "tidy_state")
+    Pass the ``state`` folder of earlier runs to merge only files new to it.
+    """
+    state = state or new_work_dir(spark, "tidy_state")
     incremental.merge_landed_files(tables.mortality_export(spark, tables_dir), state)
     return incremental.stored_tidy(spark, state)

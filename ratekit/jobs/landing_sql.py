@@ -86,6 +86,25 @@ SELECT source_file, line_no, problems FROM checked WHERE len(problems) > 0
 """
 )
 
+VALIDATED_EXPORT_SLICES_SQL = (
+    "WITH rejected AS ("
+    + EXPORT_ROW_VALIDATION_SQL
+    + f"""),
+passing AS (
+    SELECT DISTINCT source_file, line_no, exported_at, {", ".join(EXPORT_DATA_COLUMNS)}
+    FROM mortality_export m
+    WHERE coalesce(trim(notes) IN ('', 'NA'), true)
+      AND NOT EXISTS (SELECT 1 FROM rejected r WHERE r.source_file = m.source_file AND r.line_no = m.line_no)
+),
+ranked AS (
+    SELECT *, first_value(source_file) OVER (
+        PARTITION BY area_code, year_code ORDER BY exported_at DESC, source_file DESC) AS current_file
+    FROM passing
+)
+SELECT * EXCLUDE (current_file) FROM ranked WHERE source_file = current_file
+"""
+)
+
 REPEATED_LINE_AUDIT_SQL = """
 WITH pl AS (
     SELECT source_file, line_no, count(*) AS copies, max(exported_at) AS e

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import clean_text, strict_sum, to_int, to_number
-from ratekit.jobs.common import current_lines, report
+from ratekit.jobs.common import current_lines
 from ratekit.operators.joins import null_safe_join
+from ratekit.plans import record_store
 from ratekit.plans import records as rec
 from ratekit.plans import text
 from ratekit.session import new_work_dir
@@ -21,24 +22,23 @@ def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return rec.current_records(tables.death_records(spark, tables_dir), columns or DEATH_RECORD_COLUMNS)
 
 
-def current_death_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every record, stored keyed by record_id and read back.
+def current_death_records(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the filings in ``tables_dir`` into the stored records; return the current ones.
 
-    Every run rebuilds the table from all filings into a new folder, so a rerun
-    after a stop changes nothing.
+    Pass the ``store`` folder of earlier runs to merge only what is new to it;
+    without one, a new store is made.
     """
-    out = os.path.join(new_work_dir(spark, "current_records"), "current")
-    current = _current(spark, tables_dir)
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*DEATH_RECORD_COLUMNS)
+    store = store or new_work_dir(spark, "record_store")
+    record_store.merge_filings(tables.death_records(spark, tables_dir), store)
+    return record_store.read_current_records(spark, store)
 
 
 def record_cause_chapters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.record_chapters(_current(spark, tables_dir), tables.cause_chapters(spark, tables_dir))
+    return rec.record_chapters(_current(spark, tables_dir, "underlying_code"), tables.cause_chapters(spark, tables_dir))
 
 
 def records_to_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.export_grain_counts(_current(spark, tables_dir), tables.cause_chapters(spark, tables_dir))
+    return rec.export_grain_counts(_current(spark, tables_dir, *rec.GRAIN_COLUMNS), tables.cause_chapters(spark, tables_dir))
 
 
 RECONCILED_YEARS = (2022, 2023)
@@ -46,14 +46,14 @@ RECONCILED_YEARS = (2022, 2023)
 
 def records_vs_export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deaths from records beside exported deaths per (year, area, chapter)."""
-    counts = rec.export_grain_counts(_current(spark, tables_dir), tables.cause_chapters(spark, tables_dir))
+    counts = rec.export_grain_counts(_current(spark, tables_dir, *rec.GRAIN_COLUMNS), tables.cause_chapters(spark, tables_dir))
     record_side = (
         counts.where(F.col("year").isin(*RECONCILED_YEARS))
         .groupBy("year", "area_code", "chapter_code")
         .agg(F.sum("deaths").cast("bigint").alias("record_deaths"))
     )
     export_side = (
-        current_lines(spark, tables_dir)
+        current_lines(spark, tables_dir, ["year_code", "area_code", "icd_chapter_code", "deaths"])
         .select(
             to_int("year_code").alias("year"),
             clean_text("area_code").alias("area_code"),
@@ -74,7 +74,7 @@ def records_vs_export_reconciliation(spark: SparkSession, tables_dir: str) -> Da
         F.coalesce("record_deaths", F.lit(0)).cast("bigint").alias("record_deaths"),
         export_deaths.alias("export_deaths"),
     ).withColumn("difference", F.col("record_deaths").cast("double") - F.col("export_deaths"))
-    return report(out)
+    return out
 
 
 def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,11 +86,11 @@ def duplicate_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_filing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rec.late_filings(spark, tables.death_records(spark, tables_dir)))
+    return rec.late_filings(spark, tables.death_records(spark, tables_dir))
 
 
 def provisional_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(rec.provisional_completeness(spark, tables.death_records(spark, tables_dir)))
+    return rec.provisional_completeness(spark, tables.death_records(spark, tables_dir))
 
 
 def filing_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def approx_distinct_deaths_by_state(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.age_quantiles(_current(spark, tables_dir), tables.cause_chapters(spark, tables_dir))
+    return rec.age_quantiles(_current(spark, tables_dir, "sex", "age_years", "underlying_code"), tables.cause_chapters(spark, tables_dir))
 
 
 def approx_frequent_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +129,9 @@ def _labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_chapter_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None):
     """Fit the text classifier on labelled records outside the hold-out.
 
-    Returns ``(model, holdout_accuracy, model_path)``; the fitted pipeline is
-    saved under the shared folder so new records can be scored later.
+    Returns ``(model, holdout_accuracy, model_path)``. The fitted pipeline is
+    saved in ``model_dir`` (a new folder; by default under the shared one) so that
+    new records can be scored later, with its accuracy in ``holdout_accuracy``.
     """
     labelled = _labelled_records(spark, tables_dir).where(
         F.col("cause_text").isNotNull() & F.col("chapter_code").isNotNull()
@@ -141,7 +142,8 @@ def train_chapter_classifier(spark: SparkSession, tables_dir: str, model_dir: st
     held = text.predicted_chapters(model, labelled.where(is_holdout))
     acc = held.agg(F.avg((F.col("predicted_chapter") == F.col("chapter_code")).cast("double"))).first()[0]
     path = model_dir or os.path.join(new_work_dir(spark, "chapter_classifier"), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
+    spark.createDataFrame([(acc,)], "accuracy double").write.json(os.path.join(path, "holdout_accuracy"))
     return model, acc, path
 
 

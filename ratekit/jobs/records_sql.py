@@ -109,14 +109,14 @@ FROM m GROUP BY filing_date
 
 LATE_FILING_AUDIT_SQL = "WITH " + FIRST_FILING_CTE + """
 SELECT month, area_code, count(*)::BIGINT AS n_records, count(*) FILTER (WHERE lag_days > 60)::BIGINT AS n_late,
-       round(count(*) FILTER (WHERE lag_days > 60) / count(*), 9) AS share_late
+       (count(*) FILTER (WHERE lag_days > 60) / count(*)) AS share_late
 FROM lagged GROUP BY month, area_code
 """
 
 PROVISIONAL_COMPLETENESS_SQL = "WITH " + FIRST_FILING_CTE + """
 SELECT month, count(*)::BIGINT AS n_records,
-       round(count(*) FILTER (WHERE lag_days <= 30) / count(*), 9) AS within_30,
-       round(count(*) FILTER (WHERE lag_days <= 90) / count(*), 9) AS within_90
+       (count(*) FILTER (WHERE lag_days <= 30) / count(*)) AS within_30,
+       (count(*) FILTER (WHERE lag_days <= 90) / count(*)) AS within_90
 FROM lagged GROUP BY month
 """
 

@@ -15,15 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.functions.expressions import clean_text, geometric_mean_parts, label, to_number
-from ratekit.jobs.common import current_lines, load_tidy, report
+from ratekit.functions.expressions import clean_text, geometric_mean_parts, label, safe_ratio, to_number
+from ratekit.jobs.common import current_lines, load_tidy
 from ratekit.operators import verbs
 from ratekit.operators.groups import apply_by_group
-from ratekit.operators.joins import null_safe_join
+from ratekit.operators.joins import natural_left_join, null_safe_join
 from ratekit.plans import rates, risks
 from ratekit.plans.composition import EXTERNAL_CODE
 from ratekit.plans.quality import code_lookups, code_pair_check
-from ratekit.plans.tidy import ethnicity_rule, typed_lines
+from ratekit.plans.tidy import SOURCE_COLUMNS, ethnicity_rule, typed_lines
 from ratekit.session import ship_library_code
 from ratekit.sources import tables
 from ratekit.sources.tables import LABEL_CODE_PAIRS
@@ -55,33 +55,31 @@ def _age_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_analysis_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current data lines reduced to the columns the analyses read, in analysis order."""
-    return current_lines(spark, tables_dir).select(*ANALYSIS_COLUMNS)
+    return current_lines(spark, tables_dir, ANALYSIS_COLUMNS).select(*ANALYSIS_COLUMNS)
 
 
 def typed_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current data lines renamed to analysis names, recoded and cast; no-population lines dropped."""
-    return typed_lines(current_lines(spark, tables_dir), keep=["area_code", "year"])
+    return typed_lines(current_lines(spark, tables_dir, ANALYSIS_COLUMNS), keep=["area_code", "year"])
 
 
 def unparsed_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current data lines whose population is not a number (the tidy table drops them and their deaths)."""
-    lines = current_lines(spark, tables_dir)
-    return lines.where(to_number("population").isNull()).select(
-        "source_file", "line_no", "area_code", "year_code", "deaths", "population"
-    )
+    lines = current_lines(spark, tables_dir, ["area_code", "year_code", "deaths", "population"])
+    return lines.where(to_number("population").isNull())
 
 
 def baseline_age_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age-specific rates of the baseline group (ethnicity and gender both equal to the baseline's)."""
     base = rates.BASELINE
     age = _age_rates(spark, tables_dir)
-    return report(age.where((F.col("ethnicity") == base["ethnicity"]) & (F.col("gender") == base["gender"])))
+    return age.where((F.col("ethnicity") == base["ethnicity"]) & (F.col("gender") == base["gender"]))
 
 
 def pairwise_group_age_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age-specific rates of the two groups the pairwise comparison uses."""
     age = _age_rates(spark, tables_dir)
-    return report(age.where(F.col("ethnicity").isin("black_nh", "white_nh")))
+    return age.where(F.col("ethnicity").isin("black_nh", "white_nh"))
 
 
 # Joins and baseline ratios.
@@ -90,8 +88,22 @@ def pairwise_group_age_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def age_rate_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stratum's rate over the baseline group's rate at the same age."""
     s = rates.stratum_relative_rates(load_tidy(spark, tables_dir))
-    out = s.select("ethnicity", "gender", "age", "rate", "baseline_rate", "relative_rate")
-    return report(out, small=["rate", "baseline_rate"])
+    return s.select("ethnicity", "gender", "age", "rate", "baseline_rate", "relative_rate")
+
+
+def cause_risks_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cause risks beside the baseline group's, joined on all columns that both tables have.
+
+    Same result as ``cause_relative_risk``, which finds the baseline with a window.
+    """
+    risk = load_tidy(spark, tables_dir).select(
+        *rates.STRATUM, risks.CAUSE, safe_ratio("deaths", "population").alias("death_risk")
+    )
+    of_baseline = [F.col(c) == F.lit(v) for c, v in rates.BASELINE.items()]
+    reference = risk.where(of_baseline[0] & of_baseline[1]).select(
+        "age", risks.CAUSE, F.col("death_risk").alias("reference_risk")
+    )
+    return natural_left_join(risk, reference).withColumn("relative_risk", safe_ratio("death_risk", "reference_risk"))
 
 
 def disparity_summary_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +118,7 @@ def disparity_summary_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = risks.relative_risk(tidy).groupBy(*keys).agg(log_rel.alias("log_rel"), avg_rel.alias("avg_rel"))
     prevalence = risks.cause_prevalence(tidy).select(*keys, "prevalence")
     joined = null_safe_join(means, prevalence, keys, "left")
-    return report(joined.select(*keys, "log_rel", "avg_rel", "prevalence"), small=["prevalence"])
+    return joined.select(*keys, "log_rel", "avg_rel", "prevalence")
 
 
 # Aggregations.
@@ -124,13 +136,13 @@ def tidy_rows_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of every code column of the current lines, a null code counted as a value."""
-    lines = current_lines(spark, tables_dir)
+    lines = current_lines(spark, tables_dir, [code for _, code in LABEL_CODE_PAIRS])
     return lines.agg(*[verbs.count_distinct_values(code).alias(f"n_{code}") for _, code in LABEL_CODE_PAIRS])
 
 
 def key_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines and the number of distinct tidy key combinations among them."""
-    typed = typed_lines(current_lines(spark, tables_dir))
+    typed = typed_lines(current_lines(spark, tables_dir, SOURCE_COLUMNS))
     return typed.agg(
         F.count(F.lit(1)).alias("n_lines"),
         verbs.count_distinct_values("ethnicity", "gender", "age", "icd_code").alias("n_combinations"),
@@ -144,7 +156,7 @@ def mean_age_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = verbs.group_mean(age, rates.GROUP, "death_rate", skip_nulls=True).withColumnRenamed(
         "death_rate", "mean_rate_present"
     )
-    return report(null_safe_join(strict, present, rates.GROUP, "inner"))
+    return null_safe_join(strict, present, rates.GROUP, "inner")
 
 
 # Windows, ranking and sorting.
@@ -159,7 +171,7 @@ def group_rate_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age-specific rates with each group's position when groups are ordered by their median rate."""
     age = _age_rates(spark, tables_dir).withColumn("eth_gender", label(*rates.GROUP))
     ranked = verbs.rank_categories(age, "eth_gender", "death_rate")
-    return report(ranked.select("ethnicity", "gender", "age", "death_rate", "eth_gender", "position"))
+    return ranked.select("ethnicity", "gender", "age", "death_rate", "eth_gender", "position")
 
 
 def sorted_tidy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +186,7 @@ def age_rates_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age-specific rates with one column per ethnicity; a duplicate cell raises an error."""
     age = _age_rates(spark, tables_dir)
     wide = verbs.pivot_wide(age, ["gender", "age"], "ethnicity", "death_rate", ETHNICITY_LEVELS)
-    return report(wide)
+    return wide
 
 
 # Recodes, text to number and label checks.
@@ -182,7 +194,7 @@ def age_rates_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ethnicity_recode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (origin, race) combination of the current lines, its ethnicity group and line count."""
-    lines = current_lines(spark, tables_dir).select(
+    lines = current_lines(spark, tables_dir, ["hispanic_origin", "race"]).select(
         clean_text("hispanic_origin").alias("hispanic_origin"), clean_text("race").alias("race")
     )
     return lines.groupBy("hispanic_origin", "race").agg(
@@ -200,7 +212,7 @@ def cause_group_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_number_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per measure column of the current lines: lines, values read as numbers, values that are not."""
-    lines = current_lines(spark, tables_dir)
+    lines = current_lines(spark, tables_dir, ["deaths", "population"])
     parts = []
     for measure in ("deaths", "population"):
         parsed = F.count(to_number(measure))
@@ -222,7 +234,8 @@ def export_number_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def cause_code_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether cause names and cause codes of the current lines map one-to-one (nulls as values)."""
-    return verbs.check_one_to_one(current_lines(spark, tables_dir), "icd_chapter", "icd_chapter_code")
+    codes = ["icd_chapter", "icd_chapter_code"]
+    return verbs.check_one_to_one(current_lines(spark, tables_dir, codes), *codes)
 
 
 def pair_check_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,4 +277,4 @@ def age_rate_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     age = _age_rates(spark, tables_dir).select("ethnicity", "gender", "age", "death_rate")
     schema = "ethnicity string, gender string, n_ages bigint, log_rate_slope double"
-    return report(apply_by_group(age, rates.GROUP, _log_rate_slope, schema))
+    return apply_by_group(age, rates.GROUP, _log_rate_slope, schema)

@@ -47,20 +47,20 @@ WHERE try_cast(trim(population) AS DOUBLE) IS NULL
 """
 
 BASELINE_AGE_RATES_SQL = "WITH " + _AGE_RATES_CTE + """
-SELECT ethnicity, gender, age, deaths, population, round(death_rate, 9) AS death_rate
+SELECT ethnicity, gender, age, deaths, population, death_rate
 FROM ar WHERE ethnicity = 'white_nh' AND gender = 'Female'
 """
 
 PAIRWISE_GROUP_AGE_RATES_SQL = "WITH " + _AGE_RATES_CTE + """
-SELECT ethnicity, gender, age, deaths, population, round(death_rate, 9) AS death_rate
+SELECT ethnicity, gender, age, deaths, population, death_rate
 FROM ar WHERE ethnicity IN ('black_nh', 'white_nh')
 """
 
 AGE_RATE_RATIOS_SQL = "WITH " + STRATA_SUMMED_CTE + """,
 r AS (SELECT *, deaths / nullif(population, 0) AS rate FROM st),
 b AS (SELECT age, rate AS baseline_rate FROM r WHERE ethnicity = 'white_nh' AND gender = 'Female')
-SELECT r.ethnicity, r.gender, r.age, round(r.rate, 12) AS rate, round(b.baseline_rate, 12) AS baseline_rate,
-       round(r.rate / nullif(b.baseline_rate, 0), 9) AS relative_rate
+SELECT r.ethnicity, r.gender, r.age, r.rate AS rate, b.baseline_rate AS baseline_rate,
+       (r.rate / nullif(b.baseline_rate, 0)) AS relative_rate
 FROM r LEFT JOIN b ON r.age IS NOT DISTINCT FROM b.age
 """
 
@@ -87,8 +87,8 @@ SELECT (SELECT count(*) FROM kept)::BIGINT AS n_lines,
 
 MEAN_AGE_RATES_SQL = "WITH " + _AGE_RATES_CTE + """
 SELECT ethnicity, gender,
-       round(CASE WHEN count(death_rate) = count(*) THEN avg(death_rate) END, 9) AS mean_rate,
-       round(avg(death_rate), 9) AS mean_rate_present
+       (CASE WHEN count(death_rate) = count(*) THEN avg(death_rate) END) AS mean_rate,
+       (avg(death_rate)) AS mean_rate_present
 FROM ar GROUP BY ethnicity, gender
 """
 
@@ -106,7 +106,7 @@ pos AS (
     SELECT eth_gender, row_number() OVER (ORDER BY m ASC NULLS LAST, eth_gender ASC NULLS LAST) AS position
     FROM med
 )
-SELECT lab.ethnicity, lab.gender, lab.age, round(lab.death_rate, 9) AS death_rate, lab.eth_gender,
+SELECT lab.ethnicity, lab.gender, lab.age, lab.death_rate AS death_rate, lab.eth_gender,
        pos.position::INTEGER AS position
 FROM lab JOIN pos ON lab.eth_gender = pos.eth_gender
 """
@@ -115,10 +115,10 @@ SORTED_TIDY_COUNTS_SQL = TIDY_COUNTS_SQL
 
 AGE_RATES_WIDE_SQL = "WITH " + _AGE_RATES_CTE + """
 SELECT gender, age,
-       round(max(death_rate) FILTER (WHERE ethnicity = 'black_nh'), 9) AS black_nh,
-       round(max(death_rate) FILTER (WHERE ethnicity = 'hispanic'), 9) AS hispanic,
-       round(max(death_rate) FILTER (WHERE ethnicity = 'other'), 9) AS other,
-       round(max(death_rate) FILTER (WHERE ethnicity = 'white_nh'), 9) AS white_nh
+       (max(death_rate) FILTER (WHERE ethnicity = 'black_nh')) AS black_nh,
+       (max(death_rate) FILTER (WHERE ethnicity = 'hispanic')) AS hispanic,
+       (max(death_rate) FILTER (WHERE ethnicity = 'other')) AS other,
+       (max(death_rate) FILTER (WHERE ethnicity = 'white_nh')) AS white_nh
 FROM ar GROUP BY gender, age
 """
 
@@ -171,7 +171,7 @@ AGE_RATE_SLOPES_SQL = "WITH " + _AGE_RATES_CTE + """,
 fit AS (SELECT * FROM ar WHERE death_rate > 0 AND age IS NOT NULL),
 g AS (SELECT DISTINCT ethnicity, gender FROM ar)
 SELECT g.ethnicity, g.gender, count(fit.age)::BIGINT AS n_ages,
-       round(CASE WHEN count(DISTINCT fit.age) >= 2 THEN regr_slope(log10(fit.death_rate), fit.age) END, 9)
+       (CASE WHEN count(DISTINCT fit.age) >= 2 THEN regr_slope(log10(fit.death_rate), fit.age) END)
            AS log_rate_slope
 FROM g LEFT JOIN fit ON g.ethnicity IS NOT DISTINCT FROM fit.ethnicity AND g.gender IS NOT DISTINCT FROM fit.gender
 GROUP BY g.ethnicity, g.gender

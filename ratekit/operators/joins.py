@@ -42,4 +42,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-__all__ = ["broadcast_if_small", "fits_in", "null_safe_join", "null_safe_condition"]
+
+def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on every column that both tables have; nulls match nulls."""
+    return null_safe_join(left, right, [c for c in left.columns if c in right.columns], "left")
+
+
+__all__ = ["broadcast_if_small", "fits_in", "natural_left_join", "null_safe_join", "null_safe_condition"]

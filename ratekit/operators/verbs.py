@@ -2,8 +2,7 @@
 
 These are the building blocks the analyses are written with, usable on
 any table: counts that treat null as a value, pivots that refuse duplicate
-cells, cross-tabs with zero cells, sorts with nulls last, per-group first
-values in a stated order, and label/code checks.
+cells, sorts with nulls last, and label/code checks.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import all_equal, strict_avg, strict_sum
-from ratekit.operators.grids import dense_counts, distinct_levels
+from ratekit.operators.grids import distinct_levels
 from ratekit.operators.joins import null_safe_join
 
 
@@ -33,11 +32,6 @@ def check_one_to_one(df: DataFrame, label: str, code: str) -> DataFrame:
     return out.withColumn("is_one_to_one", all_equal("n_left", "n_right", "n_pairs"))
 
 
-def build_lookup(df: DataFrame, label: str, code: str) -> DataFrame:
-    """Distinct (label, code) pairs, returned whatever the one-to-one check says."""
-    return df.select(label, code).distinct()
-
-
 def group_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sums per key combination; a null term makes the sum null."""
     return df.groupBy(*keys).agg(*[strict_sum(m).alias(m) for m in measures])
@@ -49,20 +43,6 @@ def group_mean(df: DataFrame, keys: Sequence[str], measure: str, skip_nulls: boo
     return df.groupBy(*keys).agg(agg.alias(measure))
 
 
-def first_in_group(df: DataFrame, keys: Sequence[str], value: str, order: str) -> DataFrame:
-    """The ``value`` of each group's row with the smallest ``order`` (nulls last)."""
-    ordered = F.struct(F.col(order).isNull().alias("n"), F.col(order).alias("o"), F.col(value).alias("v"))
-    return df.groupBy(*keys).agg(F.min(ordered)["v"].alias(value))
-
-
-def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
-    """Two-way counts in long form over the observed levels, zeros included.
-
-    Null levels are left out. Use ``pivot_wide`` for one column per level.
-    """
-    return dense_counts(df.select(row, column), [row, column])
-
-
 def pivot_wide(df: DataFrame, ids: Sequence[str], key: str, value: str, levels: Sequence | None = None) -> DataFrame:
     """Long to wide: one column per ``key`` level holding ``value``.
 
@@ -84,15 +64,6 @@ def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
-def last_rows(df: DataFrame, order: str, n: int = 6, partition: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` rows with the highest ``order`` (per ``partition``), ``from_end`` 1 = last."""
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(F.col(order).desc())
-        return df.withColumn("from_end", F.row_number().over(w)).where(F.col("from_end") <= n)
-    top = df.orderBy(F.col(order).desc()).limit(n)
-    return top.withColumn("from_end", F.row_number().over(Window.orderBy(F.col(order).desc())))
-
-
 def window_total(df: DataFrame, keys: Sequence[str], measure: str, out: str) -> DataFrame:
     """Group total on every row; null when any value of the group is null."""
     w = Window.partitionBy(*keys)
@@ -100,21 +71,6 @@ def window_total(df: DataFrame, keys: Sequence[str], measure: str, out: str) ->
     return df.withColumn(out, F.when(F.count(c).over(w) == F.count(F.lit(1)).over(w), F.sum(c).over(w)))
 
 
-def window_share(df: DataFrame, keys: Sequence[str], measure: str, out: str) -> DataFrame:
-    """Each row's share of its group total (null for a null or zero total)."""
-    from ratekit.functions.expressions import safe_ratio
-
-    with_total = window_total(df, keys, measure, "_total")
-    return with_total.withColumn(out, safe_ratio(F.col(measure), F.col("_total"))).drop("_total")
-
-
-def window_mean(df: DataFrame, keys: Sequence[str], measure: str, out: str) -> DataFrame:
-    """Group mean on every row; null when any value of the group is null."""
-    w = Window.partitionBy(*keys)
-    c = F.col(measure)
-    return df.withColumn(out, F.when(F.count(c).over(w) == F.count(F.lit(1)).over(w), F.avg(c).over(w)))
-
-
 def rank_categories(df: DataFrame, label: str, measure: str, out: str = "position") -> DataFrame:
     """Order categories by the median of ``measure`` (ties by label), as positions 1..n."""
     med = df.groupBy(label).agg(F.median(measure).alias("_median"))

@@ -9,9 +9,9 @@ of a slice replaces all older files of that slice.
 Design for scale: the only full shuffle is the de-duplication on
 ``(source_file, line_no)``, which Spark runs as a partial (map-side)
 aggregate, so even a file delivered thousands of times sends one copy per
-map task. The choice of current file is an aggregate over
-``(slice, file)`` with one row per file, which is small and is broadcast at
-runtime by adaptive execution when it fits the broadcast threshold.
+map task. The choice of current file is an aggregate over ``(slice, file)``.
+Its result, one row per slice, is computed first and broadcast behind a check
+of its size, so lines of replaced files are dropped where they are read.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratekit.functions.expressions import null_safe_condition
+from ratekit.operators.joins import broadcast_if_small
+from ratekit.session import checkpoint_root
 from ratekit.sources.tables import EXPORT_DATA_COLUMNS, EXPORT_TEXT_COLUMNS
 
 LINE_KEY = ["source_file", "line_no"]
 SLICE_KEY = ["area_code", "year_code"]
+STORED_COLUMNS = ("exported_at", *EXPORT_DATA_COLUMNS)
+# Up to this many slices the list of current files is broadcast; a longer one is joined with a shuffle.
+MAX_BROADCAST_SLICES = 200_000
 
 
 def is_data_line(notes: Column | None = None) -> Column:
@@ -37,10 +41,10 @@ def is_data_line(notes: Column | None = None) -> Column:
 def distinct_lines(landing: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``; copies of a line are identical.
 
-    De-duplicating on the key (not the whole row) lets Catalyst drop every
-    column that later steps do not use, down to the scan.
+    Whole rows are compared, which Spark does by hashing, without a sort. Select
+    the columns that are needed first: all others are read and shuffled too.
     """
-    return landing.dropDuplicates(LINE_KEY)
+    return landing.distinct()
 
 
 def footer_notes(landing: DataFrame) -> DataFrame:
@@ -80,21 +84,27 @@ def current_files(lines: DataFrame) -> DataFrame:
     return best.select(*SLICE_KEY, "best.source_file", "best.exported_at")
 
 
-def current_slices(landing: DataFrame) -> DataFrame:
-    """Distinct data lines of each slice's current file, values as stored.
+def current_slices(landing: DataFrame, columns: Sequence[str] = STORED_COLUMNS) -> DataFrame:
+    """Distinct data lines of each slice's current file: line key and ``columns``, as stored.
 
     A newer file replaces its whole slice; the result depends only on the set
-    of files, not on their arrival order.
+    of files, not on their arrival order. The current files are chosen when
+    this is called.
     """
-    lines = landing.where(is_data_line()).drop("notes")
-    current = current_files(lines).select(*SLICE_KEY, "source_file")
+    return lines_of_current_files(landing.where(is_data_line()), columns)
+
+
+def lines_of_current_files(lines: DataFrame, columns: Sequence[str] = STORED_COLUMNS) -> DataFrame:
+    """As ``current_slices``, for data lines chosen before."""
+    checkpoint_root(lines.sparkSession)
+    current = current_files(lines).select(*[F.col(c).alias(f"current_{c}") for c in (*SLICE_KEY, "source_file")])
+    same_slice = [F.col(c).eqNullSafe(F.col(f"current_{c}")) for c in SLICE_KEY]
     keep = lines.join(
-        current,
-        null_safe_condition(lines, current, SLICE_KEY) & (lines["source_file"] == current["source_file"]),
+        broadcast_if_small(current.checkpoint(), MAX_BROADCAST_SLICES),
+        [*same_slice, F.col("source_file") == F.col("current_source_file")],
         "left_semi",
     )
-    cols = ["source_file", "line_no", "exported_at", *EXPORT_DATA_COLUMNS]
-    return distinct_lines(keep).select(*cols)
+    return distinct_lines(keep.select(*LINE_KEY, *columns))
 
 
 def file_tail(landing: DataFrame, n: int = 6) -> DataFrame:

@@ -97,6 +97,11 @@ def record_chapters(current: DataFrame, chapters: DataFrame) -> DataFrame:
     return assign_chapters(current.select("record_id", "underlying_code"), "underlying_code", chapters)
 
 
+GRAIN_COLUMNS = (
+    "died_on", "area_code", "hispanic_origin_code", "race_code", "sex", "age_years", "underlying_code"
+)
+
+
 def export_grain_counts(current: DataFrame, chapters: DataFrame) -> DataFrame:
     """Current records counted at the export's grain; ages above 100 become 100."""
     keyed = assign_chapters(current, "underlying_code", chapters).select(

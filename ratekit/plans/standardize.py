@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratekit.functions.expressions import label, safe_ratio, strict_sum
+from ratekit.functions.expressions import label, safe_ratio
 from ratekit.operators.baseline import attach_baseline, ranked, ratio_to_baseline_row
-from ratekit.operators.joins import broadcast_if_small, null_safe_join
+from ratekit.operators.joins import broadcast_if_small
 from ratekit.plans.rates import BASELINE, GROUP, PER_100K, STRATUM, strata
 
 # The standard population is a reference table with one row per age; up to
@@ -29,19 +29,14 @@ def age_standardized_rates(
     s = strata(tidy, [*by, "age"]).withColumn("rate", safe_ratio("deaths", "population"))
     std = broadcast_if_small(standard.select(F.col("age").alias("std_age"), "weight"), MAX_STANDARD_ROWS)
     total_weight = standard.select(F.sum("weight").cast("double")).scalar()
-    matched = s.join(std, s["age"] == std["std_age"], "inner")
-    weighted = F.col("weight").cast("double") * F.col("rate")
+    matched = s.join(std, s["age"] == std["std_age"], "left")
+    weighted = F.when(F.col("std_age").isNotNull(), F.col("weight").cast("double") * F.col("rate"))
+    n_ages = F.count("std_age")
     out = matched.groupBy(*by).agg(
-        strict_sum(weighted).alias("weighted"), F.count(F.lit(1)).alias("n_ages")
-    )
-    groups = s.select(*by).distinct()
-    full = null_safe_join(groups, out, list(by), "left") if by else out
-    return full.select(
-        *by,
-        (F.lit(float(per)) * F.when(F.col("n_ages").isNull(), F.lit(0.0)).otherwise(F.col("weighted"))
-         / total_weight).alias("asr"),
-        F.coalesce("n_ages", F.lit(0)).cast("bigint").alias("n_ages"),
+        F.when(n_ages == 0, F.lit(0.0)).when(F.count(weighted) == n_ages, F.sum(weighted)).alias("weighted"),
+        n_ages.alias("n_ages"),
     )
+    return out.select(*by, (F.lit(float(per)) * F.col("weighted") / total_weight).alias("asr"), "n_ages")
 
 
 def asr_ratios(asr: DataFrame, baseline: dict = BASELINE, by: Sequence[str] = GROUP) -> DataFrame:

@@ -18,6 +18,16 @@ from ratekit.functions.expressions import clean_text, recode, strict_sum, to_int
 TIDY_KEYS = ["ethnicity", "gender", "age", "icd_code"]
 AREA_TIDY_KEYS = ["area_code", "year", *TIDY_KEYS]
 MEASURES = ["deaths", "population"]
+# Export columns that the tidy table is made from.
+SOURCE_COLUMNS = [
+    "hispanic_origin",
+    "race",
+    "gender",
+    "single_year_ages_code",
+    "icd_chapter_code",
+    "deaths",
+    "population",
+]
 
 
 def ethnicity_rule(origin: Column, race: Column) -> Column:

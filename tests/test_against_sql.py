@@ -49,6 +49,7 @@ CASES = [
     (landing.export_column_profile, landing_sql.EXPORT_COLUMN_PROFILE_SQL),
     (landing.export_file_tail, landing_sql.EXPORT_FILE_TAIL_SQL),
     (landing.export_row_validation, landing_sql.EXPORT_ROW_VALIDATION_SQL),
+    (landing.validated_export_slices, landing_sql.VALIDATED_EXPORT_SLICES_SQL),
     (landing.repeated_line_audit, landing_sql.REPEATED_LINE_AUDIT_SQL),
     (landing.current_export_slices, landing_sql.CURRENT_EXPORT_SLICES_SQL),
     (landing.export_slice_audit, landing_sql.EXPORT_SLICE_AUDIT_SQL),
@@ -90,6 +91,7 @@ CASES = [
     (verbs.baseline_age_rates, verbs_sql.BASELINE_AGE_RATES_SQL),
     (verbs.pairwise_group_age_rates, verbs_sql.PAIRWISE_GROUP_AGE_RATES_SQL),
     (verbs.age_rate_ratios, verbs_sql.AGE_RATE_RATIOS_SQL),
+    (verbs.cause_risks_joined, analyses_sql.CAUSE_RELATIVE_RISK_SQL),
     (verbs.disparity_summary_joined, verbs_sql.DISPARITY_SUMMARY_JOINED_SQL),
     (verbs.group_death_sums, verbs_sql.GROUP_DEATH_SUMS_SQL),
     (verbs.tidy_rows_by_group, verbs_sql.TIDY_ROWS_BY_GROUP_SQL),

@@ -33,7 +33,6 @@ def test_one_to_one_check(spark):
     bad = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2)], "l string, c int")
     r = verbs.check_one_to_one(bad, "l", "c").first()
     assert (r.n_left, r.n_right, r.n_pairs, r.is_one_to_one) == (2, 2, 3, False)
-    assert verbs.build_lookup(bad, "l", "c").count() == 3
 
 
 def test_notes_variants_are_data_lines(spark):
@@ -169,13 +168,6 @@ def test_nest_groups_order_and_flatten(spark):
     assert [x.e for x in r.series] == ["a", "b", None]
 
 
-def test_first_in_group_and_window_share(spark):
-    df = spark.createDataFrame([("s", "C2", 5.0), ("s", "C1", 7.0), ("s", None, 9.0)], "s string, c string, p double")
-    assert verbs.first_in_group(df, ["s"], "p", "c").first().p == 7.0
-    shares = verbs.window_share(df, ["s"], "p", "share").agg(F.sum("share")).first()[0]
-    assert shares == pytest.approx(1.0)
-
-
 def test_rank_categories_by_median(spark):
     df = spark.createDataFrame([("x", 5.0), ("x", 1.0), ("x", 2.0), ("y", 3.0), ("y", 4.0)], "l string, v double")
     pos = {r.l: r.position for r in verbs.rank_categories(df, "l", "v").collect()}
