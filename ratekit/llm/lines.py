@@ -4,7 +4,8 @@ Runs of lines that reach MIN_WORDS words are hashed. Such a hash is rare unless
 a passage repeats, and every passage of that length contains one. Each repeated
 hash links its later documents to the first one that has it, so a passage shared
 by n documents gives n - 1 pairs. A patience diff aligns the lines of each pair,
-and the aligned blocks of at least MIN_WORDS words leave the later document.
+and the aligned blocks of at least MIN_WORDS words leave the later document. So do
+the common runs of that length which no alignment can hold, as their order differs.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ def _with_key(docs: DataFrame) -> DataFrame:
     )
 
 
-def _run_hashes(hashes: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
-    """A hash for each line that starts a run of lines with ``min_words`` words."""
+def _runs(
+    hashes: np.ndarray, words: np.ndarray, min_words: int, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, last line and hash of the shortest run with ``min_words`` words from each of ``starts``."""
     reached = np.cumsum(words)
-    starts = np.flatnonzero(words > 0)
     ends = np.searchsorted(reached, reached[starts] - words[starts] + min_words)
     starts, ends = starts[ends < len(words)], ends[ends < len(words)]
     # Polynomial prefix hashes; the power that a run's position adds is divided out again.
@@ -43,7 +45,36 @@ def _run_hashes(hashes: np.ndarray, words: np.ndarray, min_words: int) -> np.nda
     inverses = np.cumprod(np.full(len(words) + 1, pow(0x9E3779B97F4A7C15, -1, 2**64), dtype=np.uint64))
     mixed = (hashes.view(np.uint64) ^ (hashes.view(np.uint64) >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(words > 0, mixed, 0).astype(np.uint64) * powers[:-1])])
-    return ((prefix[ends + 1] - prefix[starts]) * inverses[starts]).view(np.int64)
+    return starts, ends, ((prefix[ends + 1] - prefix[starts]) * inverses[starts]).view(np.int64)
+
+
+def _run_hashes(hashes: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """A hash for each line that starts a run of lines with ``min_words`` words."""
+    return _runs(hashes, words, min_words, np.flatnonzero(words > 0))[2]
+
+
+def _common_runs(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Line ranges of ``later`` that runs of ``min_words`` words found anywhere in ``earlier`` cover.
+
+    A line of a longer common run lies in the shortest one that starts at it, or in
+    the shortest one that ends where the longer run does. So both kinds are looked up.
+    """
+    words_of = dict(zip(later, words))
+    # A line that only the earlier text has ends every run, so that no run with it is found.
+    sides = [(earlier, [words_of.get(h, min_words) for h in earlier]), (later, words)]
+    (a, a_words), (b, b_words) = ((np.array(h, dtype=np.int64), np.array(w, dtype=np.int64)) for h, w in sides)
+    steps = np.zeros(len(b) + 1, dtype=np.int64)
+    for way in (1, -1):
+        known = _runs(a[::way], a_words[::way], min_words, np.arange(len(a)))[2]
+        starts, ends, runs = _runs(b[::way], b_words[::way], min_words, np.arange(len(b)))
+        shared = np.isin(runs, known)
+        first, last = starts[shared], ends[shared]
+        if way < 0:
+            first, last = len(b) - 1 - last, len(b) - 1 - first
+        np.add.at(steps, first, 1)
+        np.add.at(steps, last + 1, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
+    return [(int(s), int(e)) for s, e in edges.reshape(-1, 2)]
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -70,23 +101,21 @@ def common_blocks(
 
     Lines found once in both documents anchor the alignment (patience diff), which
     runs again on what is left, so that moved passages are found too. When such
-    lines give no block any more, first occurrences serve as anchors.
+    lines give no block any more, every other common run of ``min_words`` words is
+    added, wherever it stands and however often its lines occur.
     """
     if earlier == later:
         return [(0, len(later))] if sum(words) >= min_words else []
     open_lines = [n > 0 for n in words]
-    in_earlier: dict[int, int] = {}
-    for j, h in enumerate(earlier):
-        in_earlier.setdefault(h, j)
+    in_earlier = {h: j for j, h in enumerate(earlier)}
     times_earlier = Counter(earlier)
     found: list[tuple[int, int]] = []
-    unique = True
     while True:
         times_later = Counter(h for h, free in zip(later, open_lines) if free)
         anchors = [
             (i, in_earlier[h])
             for i, h in enumerate(later)
-            if open_lines[i] and h in in_earlier and (not unique or times_earlier[h] == times_later[h] == 1)
+            if open_lines[i] and times_earlier[h] == times_later[h] == 1
         ]
         blocks, end = [], 0
         for i, j in longest_increasing(anchors):
@@ -100,12 +129,14 @@ def common_blocks(
                 end, on = end + 1, on + 1
             if sum(n for n, free in zip(words[start:end], open_lines[start:end]) if free) >= min_words:
                 blocks.append((start, end))
-        if not blocks and not unique:
-            return sorted(found)
-        unique = unique and bool(blocks)
+        if not blocks:
+            break
         for start, end in blocks:
             open_lines[start:end] = [False] * (end - start)
         found += blocks
+    if any(free and h in in_earlier for h, free in zip(later, open_lines)):
+        found += _common_runs(earlier, later, words, min_words)
+    return sorted(found)
 
 
 def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
