@@ -14,7 +14,7 @@ import hashlib
 import os.path
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,6 +34,26 @@ LEFT_OUT = frozenset(
     "dialog".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
+# Start tags that end an open paragraph.
+ENDS_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 "
+    "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements whose end tags may be missing, by the start tags that end them.
+ENDED_BY = {
+    "li": {"li"},
+    **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr", "caption", "colgroup"},
+    **dict.fromkeys(("tbody", "thead", "tfoot"), {"td", "th", "tr", "caption", "colgroup", "tbody", "thead", "tfoot"}),
+}
+# Tags inside these elements end nothing outside them.
+CLOSED_OFF = frozenset("table td th caption object template select".split())
+CLOSED_OFF_FOR = {"p": CLOSED_OFF | {"button"}, "li": CLOSED_OFF | {"ul", "ol"}} | dict.fromkeys(
+    ("table", "caption", "colgroup", "tbody", "thead", "tfoot", "tr", "td", "th"), frozenset(("table", "template"))
+)
 # First words of class names, ids and roles of page parts that are not the article.
 PURPOSES = re.compile(
     r"^(ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav|navbar|navigation|menu|breadcrumbs?|footer|header|"
@@ -45,6 +65,15 @@ PURPOSES = re.compile(
 COPY_SHARE = 0.9
 
 
+def _is_block(tag: str) -> bool:
+    return tag not in INLINE
+
+
+def _ends_item_search(tag: str) -> bool:
+    """Whether an open ``tag`` keeps a new list item from ending the one around it."""
+    return tag not in INLINE and tag not in ("address", "div", "p")
+
+
 class _Lines(HTMLParser):
     """Collects (text, in article, prose) for each block of a page."""
 
@@ -54,8 +83,9 @@ class _Lines(HTMLParser):
         self.text: list[str] = []
         self.article = 0
         self.prose = False
-        self.skipped = ""  # element being left out
-        self.depth = 0
+        self.open: list[str] = []  # open elements, the innermost last
+        self.times: defaultdict[str, int] = defaultdict(int)  # how often each is in ``open``
+        self.skipped = -1  # place in ``open`` of the element being left out
 
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -63,29 +93,77 @@ class _Lines(HTMLParser):
             self.lines.append((line, self.article > 0, self.prose))
         self.text = []
 
+    def close_from(self, place: int) -> None:
+        """End the open elements from ``place`` on."""
+        while len(self.open) > place:
+            self.times[self.open.pop()] -= 1
+        if place <= self.skipped:
+            self.skipped = -1
+
+    def open_element(self, tag: str) -> None:
+        if tag not in VOID:
+            self.open.append(tag)
+            self.times[tag] += 1
+
+    def innermost(self, tags: Collection[str], stops: Callable[[str], bool]) -> int:
+        """Place of the innermost open element among ``tags``, -1 if there is none before one that ``stops``."""
+        for tag in tags:
+            if self.times[tag]:
+                break
+        else:
+            return -1
+        for place in range(len(self.open) - 1, -1, -1):
+            if self.open[place] in tags:
+                return place
+            if stops(self.open[place]):
+                break
+        return -1
+
+    def close_implied(self, tag: str) -> None:
+        """End the elements that the start tag ``tag`` ends by HTML's rules."""
+        if tag in ENDED_BY:
+            stops = CLOSED_OFF_FOR[tag].__contains__ if tag in CLOSED_OFF_FOR and tag != "li" else _ends_item_search
+            while (place := self.innermost(ENDED_BY[tag], stops)) >= 0:
+                self.close_from(place)
+        if tag in ENDS_P and (place := self.innermost(("p",), CLOSED_OFF_FOR["p"].__contains__)) >= 0:
+            self.close_from(place)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.times["head"] and (tag == "body" or (self.open[-1] == "head" and tag not in IN_HEAD)):
+            self.close_from(self.open.index("head"))
+        if tag in ENDS_P or tag in ENDED_BY:
+            self.close_implied(tag)
         names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()]
         named = tag not in ("html", "body", "main") and any(map(PURPOSES.match, names))
-        if self.skipped:
+        if self.skipped >= 0:
             if tag not in ("article", "main") or named or self.article:
-                self.depth += tag == self.skipped and tag not in VOID
+                self.open_element(tag)
                 return
-            self.skipped = ""  # a declared article ends an unclosed menu or header
+            self.close_from(self.skipped)  # a declared article ends an unclosed menu or header
         if tag not in INLINE:
             self.flush()
             self.prose = tag in PROSE or (self.prose and tag == "br")
         if tag not in VOID and (named or tag in LEFT_OUT or (tag == "header" and not self.article)):
             self.flush()
-            self.skipped, self.depth = tag, 1
+            self.skipped = len(self.open)
         elif tag in ("article", "main"):
             self.article += 1
+        self.open_element(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped:
-                self.depth -= 1
-                if not self.depth:
-                    self.skipped = ""
+        skipped = self.skipped
+        if tag in ("html", "body"):
+            place = -1
+        elif self.open and self.open[-1] == tag:
+            place = len(self.open) - 1
+        else:
+            stops = _is_block if tag in INLINE else CLOSED_OFF_FOR.get(tag, CLOSED_OFF).__contains__
+            place = self.innermost((tag,), stops)
+        if place < 0 <= skipped and tag in INLINE and self.open[skipped] == tag:
+            place = skipped  # blocks left open inside it do not keep it open
+        if place >= 0:
+            self.close_from(place)
+        if skipped >= 0 and not 0 <= place < skipped:
             return
         if tag not in INLINE:
             self.flush()
@@ -94,7 +172,9 @@ class _Lines(HTMLParser):
             self.article = max(0, self.article - 1)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.open and self.open[-1] == "head" and data.strip():
+            self.close_from(len(self.open) - 1)
+        if self.skipped < 0:
             self.text.append(data)
 
 
