@@ -7,10 +7,12 @@
    weighted Jaccard similarity. BANDS bands of three samples give bucket keys.
 3. In each bucket all members are paired with the most central one, the text
    whose buckets are the fullest, so n members give n - 1 pairs. Pairs are
-   verified by their exact weighted Jaccard similarity. Members unlike the centre
-   go on to finer buckets with one more sample, two more and so on, up to all
-   samples. ROUNDS takes several of these sizes at once, so that the number of
-   passes does not grow with the buckets.
+   verified by their exact weighted Jaccard similarity.
+   A bucket with members unlike its centre may hold other pairs. Its members, those
+   alike to the centre too, are looked up by their rarest shingles: similar texts
+   share one of them, while a template that many texts have is not among them. Each
+   shingle pairs the unlike texts with one of its holders, so n holders again give
+   fewer than n pairs.
 4. Verified links are joined to groups by repeated star contraction.
 
 Equal texts are one node throughout, so large groups of copies cost one row.
@@ -37,8 +39,8 @@ IDF_SPREAD = 0.2
 SAMPLES = 30
 BANDS = 10
 _ROWS = SAMPLES // BANDS
-# Samples in a bucket's key, by round.
-ROUNDS = [range(_ROWS, _ROWS + 1), range(_ROWS + 1, 7), range(7, 13), range(13, SAMPLES + 1)]
+# Orders in which a shingle's holders are ranked to find the one that the others are paired with.
+ORDERS = 8
 
 _random = np.random.default_rng(20)
 _VARIATES = 1 << 16
@@ -73,6 +75,16 @@ def weighted_shingles(text: str | None, weights: np.ndarray) -> tuple[np.ndarray
     return found, times * weights[(found >> np.uint64(64 - IDF_BITS)).astype(np.int64)]
 
 
+def rarest_shingles(found: np.ndarray, weight: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
+    """The rarest shingles that have more than ``1 - threshold`` of a text's weight.
+
+    Texts of at least that similarity share one of them, as all texts use one order.
+    """
+    order = np.lexsort((found, -weights[(found >> np.uint64(64 - IDF_BITS)).astype(np.int64)]))
+    reached = np.cumsum(weight[order])
+    return found[order[: np.searchsorted(reached, (1 - threshold) * weight.sum() * (1 + 1e-9), side="right") + 1]]
+
+
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Sum of the lesser weights over the sum of the greater; 0 if both are empty."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -121,24 +133,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 
     drawn = stored(texts.mapInPandas(sample, "doc_id long, node long, samples array<int>"), "weighted-samples")
     nodes = drawn.where(F.col("samples").isNotNull()).groupBy("node").agg(F.first("samples").alias("samples"))
-    bodies, links = None, None
-    left = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-    for sizes in ROUNDS:
-        members = stored(_shared_buckets(left, sizes), "bucket-members")
-        if not members.take(1):
-            break
-        if bodies is None:
-            bodies = texts.select("node", "text").dropDuplicates(["node"])
-            bodies = stored(bodies.join(members.select("node").distinct(), "node", "left_semi"), "bucket-texts")
-        paired = stored(_pair_with_centre(members), "bucket-pairs")
-        checked = stored(_verify(paired, bodies, shared, threshold), "verified-pairs")
-        found = checked.where("alike").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        unlike = paired.join(checked, ["a", "b"]).groupBy("b", "band").agg(F.bool_or("alike").alias("alike")).where("NOT alike")
-        left = unlike.select(F.col("b").alias("node"), "band").join(nodes, "node")
     groups = drawn.select("doc_id", "node")
-    if links is None:
+    members = stored(_shared_buckets(nodes), "bucket-members")
+    if not members.take(1):
         return groups.withColumn("group", F.col("node"))
+    bodies = texts.select("node", "text").dropDuplicates(["node"])
+    bodies = stored(bodies.join(members.select("node").distinct(), "node", "left_semi"), "bucket-texts")
+    paired = stored(_pair_with_centre(members), "bucket-pairs")
+    checked = stored(_verify(paired, bodies, shared, threshold), "verified-pairs")
+    further = stored(_pair_by_rare_shingles(_unsettled(paired, checked), bodies, shared, threshold), "further-pairs")
+    further = further.join(checked, ["a", "b"], "left_anti")
+    links = checked.unionByName(_verify(further, bodies, shared, threshold)).where("alike").select("a", "b")
     roots = connected_groups(links.distinct())
     return groups.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("group"))
 
@@ -162,11 +167,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return found.where("copy = 1").select("row.*")
 
 
-def _shared_buckets(nodes: DataFrame, sizes: range) -> DataFrame:
-    """Members of buckets that hold more than one, with keys of each of ``sizes`` samples from the band's first on."""
-    size = F.explode(F.array(*map(F.lit, sizes))).alias("size")
-    drawn = F.slice(F.concat("samples", "samples"), F.col("band") * _ROWS + 1, F.col("size"))
-    members = nodes.select("node", "band", "samples", size).select("node", "band", F.xxhash64("band", drawn).alias("key"))
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one."""
+    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    drawn = F.slice("samples", F.col("band") * _ROWS + 1, F.lit(_ROWS))
+    members = banded.select("node", "band", F.xxhash64("band", drawn).alias("key"))
     full = members.groupBy("key").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
     return members.join(full, "key")
 
@@ -180,6 +185,38 @@ def _pair_with_centre(members: DataFrame) -> DataFrame:
     return pairs.select("a", F.col("node").alias("b"), "band").distinct()
 
 
+def _unsettled(paired: DataFrame, checked: DataFrame) -> DataFrame:
+    """Members of buckets in which some are unlike the centre: (node, unlike)."""
+    tested = paired.join(checked, ["a", "b"])
+    # A centre has one bucket in each band. With a single other member nothing is left to compare.
+    mixed = tested.groupBy("a", "band").agg(F.count("*").alias("n"), F.bool_and("alike").alias("settled")).where("n > 1 AND NOT settled")
+    return tested.join(mixed, ["a", "band"]).groupBy(F.col("b").alias("node")).agg(F.bool_or(~F.col("alike")).alias("unlike"))
+
+
+def _pair_by_rare_shingles(unsettled: DataFrame, bodies: DataFrame, shared, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a rare shingle, at least one of them unlike a centre."""
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rare = [rarest_shingles(*weighted_shingles(t, shared.value), shared.value, threshold) for t in batch["text"]]
+            counts = [len(r) for r in rare]
+            yield pd.DataFrame(
+                {c: np.repeat(batch[c].to_numpy(), counts) for c in ("node", "unlike")}
+                | {"shingle": np.concatenate(rare).view(np.int64) if rare else np.zeros(0, np.int64)}
+            )
+
+    holders = stored(unsettled.join(bodies, "node").mapInPandas(look_up, "node long, unlike boolean, shingle long"), "rare-shingles")
+    rank = F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS)))
+    first = (
+        holders.groupBy("shingle")
+        .agg(F.min(F.struct(rank.alias("rank"), "node", "unlike")).alias("first"), F.count("*").alias("n"), F.bool_or("unlike").alias("any"))
+        .where("n > 1 AND any")
+        .select("shingle", F.col("first.node").alias("other"), F.col("first.unlike").alias("other_unlike"))
+    )
+    pairs = holders.join(first, "shingle").where("node != other AND (unlike OR other_unlike)")
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _verify(paired: DataFrame, bodies: DataFrame, shared, threshold: float) -> DataFrame:
     """Distinct pairs (a, b) with their exact similarity test."""
 
