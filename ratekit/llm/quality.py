@@ -17,6 +17,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
 # Frequent function words of English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "it", "for", "was", "on", "a",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "en",
@@ -27,20 +28,24 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a document while ``low <= measure <= high``; a missing bound is open."""
+    """Keep a document while ``low <= measure <= high``; a missing bound is open.
+
+    With ``languages``, texts in any other language are not judged.
+    """
 
     name: str
     measure: str
     low: float | None = None
     high: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 # Ratios follow published web-corpus filters, with room for tables and lists.
 DEFAULT_RULES = (
-    Rule("length", "n_words", low=50, high=1_000_000),
+    Rule("length", "n_words", low=50),
     Rule("word_length", "word_chars / n_words", low=2, high=15),
     Rule("symbols", "n_symbols / n_words", high=0.5),
-    Rule("stop_words", "n_stop_words / n_words", low=0.02),
+    Rule("stop_words", "n_stop_words / n_words", low=0.02, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "n_dup_lines / n_lines", high=0.3),
     Rule("repeated_windows", "n_repeat_words / n_words", high=0.5),
 )
@@ -109,7 +114,17 @@ def measure_text(df: DataFrame, text: str = "text", prefix: str = "") -> DataFra
     )
 
 
-def failed_rules(rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
+def _in_languages(languages: tuple[str, ...], text: str, lang: str) -> Column:
+    """Whether a text may be in one of ``languages``, all written in Latin letters.
+
+    Without a label, it may be unless most of its characters are letters of another script.
+    """
+    labelled = F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0)).isin(*languages)
+    others = F.length(F.regexp_replace(text, r"[\p{IsLatin}\P{L}]+", ""))
+    return F.when(F.col(lang).isNotNull(), labelled).otherwise(F.coalesce(2 * others <= F.length(F.translate(text, WHITE_SPACE, "")), F.lit(True)))
+
+
+def failed_rules(rules: tuple[Rule, ...] = DEFAULT_RULES, text: str = "text", lang: str = "lang") -> Column:
     """Names of the rules that a measured row breaks, as one array expression.
 
     A ratio over nothing (no words, no lines) breaks no rule by itself.
@@ -120,6 +135,8 @@ def failed_rules(rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
         tests = [value < rule.low] if rule.low is not None else []
         tests += [value > rule.high] if rule.high is not None else []
         test = tests[0] if len(tests) == 1 else tests[0] | tests[1]
+        if rule.languages:
+            test = test & _in_languages(rule.languages, text, lang)
         return F.when(test, F.lit(rule.name))
 
     return F.filter(F.array(*map(broken, rules)), lambda name: name.isNotNull())
