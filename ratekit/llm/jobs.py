@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm import fingerprints, languages, lines, mixing, packing, quality, secrets
+from ratekit.llm import fingerprints, languages, lines, mixing, packing, quality, secrets, toxicity, vector_codes
 from ratekit.llm.main_text import extract_main_text
 from ratekit.llm.near_duplicates import near_duplicate_groups
 from ratekit.llm.neighbours import with_neighbours
@@ -155,3 +155,22 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             "near_next",
         )
     )
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every whole embedding vector, with its error and that of its label."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones.
+
+    The fifth whose checksum of the id leaves 0 is held out of training.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs.withColumn("held_out", held_out), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
