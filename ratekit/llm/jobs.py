@@ -169,8 +169,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, tables_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(F.broadcast(toxicity.sample_labels(labels)), "doc_id"))
     return toxicity.score(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

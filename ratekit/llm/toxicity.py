@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ratekit.llm.storage import stored
 
 BUCKETS = 1 << 16
+# Labelled rows to learn from; of more, about this many are drawn by a hash of their id.
+TRAINING_ROWS = 200_000
 # Chance that any of the tested terms is chosen although it says nothing.
 ERROR_RATE = 0.01
 FACTORS = 4
@@ -39,6 +41,15 @@ class ToxicityModel:
     machine: FMClassificationModel | None = None
 
 
+def sample_labels(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``rows`` rows of ``labels`` (doc_id and more) at most, the same in every run.
+
+    What is left can be broadcast to the texts, which then stay where they are.
+    """
+    share = rows / max(labels.count(), rows)
+    return labels if share == 1 else labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+
+
 def hashed_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``terms``: which of BUCKETS hashed terms (runs of letters, case ignored) a text has."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(\p{L}+)"), 1))

@@ -153,3 +153,11 @@ def test_toxicity_without_evidence(spark, rows, expected):
     model = toxicity.train(spark.createDataFrame(rows, TEXTS))
     scored = toxicity.score(spark.createDataFrame([("a b", None, None, None)], TEXTS), model).collect()
     assert [r["score"] for r in scored] == [expected]
+
+
+def test_label_sample_is_bounded_and_repeatable(spark):
+    labels = spark.range(5000).withColumnRenamed("id", "doc_id")
+    assert toxicity.sample_labels(labels, 5000).count() == 5000
+    drawn = [r["doc_id"] for r in toxicity.sample_labels(labels, 500).collect()]
+    assert 400 < len(drawn) < 600
+    assert drawn == [r["doc_id"] for r in toxicity.sample_labels(labels, 500).collect()]
