@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratekit.jobs.common import load_area_tidy, load_tidy
-from ratekit.plans import geography, models, standardize, trends
+from ratekit.plans import geography, life_tables as lt, models, standardize, trends
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
 
@@ -110,3 +110,19 @@ def empirical_bayes_area_rates(spark: SparkSession, tables_dir: str) -> DataFram
 
 def poisson_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.fit_poisson_rates(load_tidy(spark, tables_dir))
+
+
+def life_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Life table of each ethnicity and gender by single year of age."""
+    return lt.life_tables(load_area_tidy(spark, tables_dir))
+
+
+def life_expectancy_gap_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years of the black-white life expectancy gap by gender, age and cause."""
+    area_tidy = area_tidy_counts(spark, tables_dir)  # stored, as it is read twice
+    return lt.life_expectancy_gap_by_cause(area_tidy, lt.life_tables(area_tidy))
+
+
+def crude_rate_gap_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts of each group's crude rate gap due to age structure and to death rates."""
+    return lt.crude_rate_gap(life_tables(spark, tables_dir))

@@ -244,3 +244,74 @@ SELECT ok.area_code, ok.deaths, ok.population, ok.crude_rate AS crude_rate,
                   ELSE m.m + a.a / (a.a + m.m / ok.population) * (ok.crude_rate - m.m) END) AS smoothed_rate
 FROM ok, m, a
 """
+
+LIFE_TABLE_CTE = AREA_TIDY_CTE + """,
+counted AS (
+    SELECT * FROM area_tidy
+    WHERE ethnicity IS NOT NULL AND gender IS NOT NULL AND deaths IS NOT NULL AND age BETWEEN 0 AND 100
+),
+by_stratum AS (
+    SELECT area_code, year, ethnicity, gender, age, sum(deaths) AS deaths, max(population) AS population
+    FROM counted GROUP BY ALL
+),
+ages AS (
+    SELECT g.ethnicity, g.gender, CAST(a.age AS INTEGER) AS age,
+           coalesce(sum(s.deaths), 0)::DOUBLE AS deaths, coalesce(sum(s.population), 0)::DOUBLE AS population
+    FROM (SELECT DISTINCT ethnicity, gender FROM counted) g CROSS JOIN range(101) a(age)
+    LEFT JOIN by_stratum s ON s.ethnicity = g.ethnicity AND s.gender = g.gender AND s.age = a.age
+    GROUP BY ALL
+),
+m AS (SELECT *, coalesce(deaths / nullif(population, 0), 0) AS m FROM ages),
+q AS (SELECT *, CASE WHEN age = 100 THEN 1 ELSE least(1, m / (1 + m / 2)) END::DOUBLE AS q FROM m),
+l AS (
+    SELECT *, 1e5 * coalesce(product(1 - q) OVER (PARTITION BY ethnicity, gender ORDER BY age
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS l FROM q
+),
+lived AS (
+    SELECT *, CASE WHEN age = 100 THEN l / nullif(m, 0)
+                   ELSE (l + lead(l) OVER (PARTITION BY ethnicity, gender ORDER BY age)) / 2 END AS years FROM l
+),
+life AS (
+    SELECT ethnicity, gender, age, deaths, population, m AS death_rate, q AS death_probability, l AS survivors,
+           CASE WHEN max(CASE WHEN age = 100 THEN m END) OVER (PARTITION BY ethnicity, gender) > 0 THEN
+               sum(years) OVER (PARTITION BY ethnicity, gender ORDER BY age
+                                ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) / nullif(l, 0) END AS life_expectancy
+    FROM lived
+)"""
+
+LIFE_TABLES_SQL = "WITH " + LIFE_TABLE_CTE + " SELECT * FROM life"
+
+LIFE_EXPECTANCY_GAP_BY_CAUSE_SQL = "WITH " + LIFE_TABLE_CTE + """,
+pair AS (
+    SELECT w.gender, w.age, w.survivors / 1e5 * (b.life_expectancy - w.life_expectancy) AS g,
+           w.death_rate AS m1, b.death_rate AS m2, w.population AS p1, b.population AS p2
+    FROM life w JOIN life b ON w.gender = b.gender AND w.age = b.age
+    WHERE w.ethnicity = 'white_nh' AND b.ethnicity = 'black_nh'
+),
+d AS (SELECT x.*, x.g - CASE WHEN x.age = 100 THEN 0 ELSE y.g END AS d
+      FROM pair x LEFT JOIN pair y ON x.gender = y.gender AND y.age = x.age + 1),
+c AS (
+    SELECT gender, age, icd_code, sum(deaths) FILTER (ethnicity = 'white_nh') AS d1,
+           sum(deaths) FILTER (ethnicity = 'black_nh') AS d2
+    FROM counted WHERE ethnicity IN ('white_nh', 'black_nh') GROUP BY ALL
+)
+SELECT c.gender, c.age, c.icd_code,
+       CASE WHEN m1 = m2 THEN d * 0
+            ELSE d * (coalesce(d2 / nullif(p2, 0), 0) - coalesce(d1 / nullif(p1, 0), 0)) / (m2 - m1) END AS years
+FROM c JOIN d ON c.gender = d.gender AND c.age = d.age
+"""
+
+CRUDE_RATE_GAP_DECOMPOSITION_SQL = "WITH " + LIFE_TABLE_CTE + """,
+s AS (SELECT *, population / nullif(sum(population) OVER (PARTITION BY ethnicity, gender), 0) AS s FROM life),
+b AS (SELECT * FROM s WHERE ethnicity = 'white_nh' AND gender = 'Female'),
+j AS (
+    SELECT s.ethnicity, s.gender, s.s, b.s AS s0,
+           CASE WHEN s.population = 0 THEN coalesce(b.death_rate, 0) ELSE s.death_rate END AS r,
+           CASE WHEN b.population = 0 THEN s.death_rate ELSE b.death_rate END AS r0
+    FROM s LEFT JOIN b ON s.age = b.age
+    WHERE NOT (s.ethnicity = 'white_nh' AND s.gender = 'Female')
+)
+SELECT ethnicity, gender, 1e5 * sum(s * r) AS crude_rate, 1e5 * sum(s * r) - 1e5 * sum(s0 * r0) AS gap,
+       1e5 * sum((s - s0) * (r + r0) / 2) AS structure_part, 1e5 * sum((r - r0) * (s + s0) / 2) AS rate_part
+FROM j GROUP BY ethnicity, gender
+"""

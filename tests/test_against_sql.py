@@ -81,6 +81,9 @@ CASES = [
     (areas.standardized_mortality_ratios, areas_sql.STANDARDIZED_MORTALITY_RATIOS_SQL),
     (areas.excess_deaths_vs_baseline, areas_sql.EXCESS_DEATHS_VS_BASELINE_SQL),
     (areas.empirical_bayes_area_rates, areas_sql.EMPIRICAL_BAYES_AREA_RATES_SQL),
+    (areas.life_tables, areas_sql.LIFE_TABLES_SQL),
+    (areas.life_expectancy_gap_by_cause, areas_sql.LIFE_EXPECTANCY_GAP_BY_CAUSE_SQL),
+    (areas.crude_rate_gap_decomposition, areas_sql.CRUDE_RATE_GAP_DECOMPOSITION_SQL),
     (streams.daily_filing_counts_stream, streams_sql.DAILY_FILING_COUNTS_STREAM_SQL),
     (streams.weekly_death_counts_stream, streams_sql.WEEKLY_DEATH_COUNTS_STREAM_SQL),
     (streams.uncoded_backlog_by_week, streams_sql.UNCODED_BACKLOG_BY_WEEK_SQL),
