@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ratekit.functions.expressions import clean_text, strict_sum, to_int, to_number
 from ratekit.jobs.common import current_lines
 from ratekit.operators.joins import null_safe_join
-from ratekit.plans import record_store
+from ratekit.plans import duplicates, nowcast, record_history, record_store
 from ratekit.plans import records as rec
 from ratekit.plans import text
 from ratekit.session import new_work_dir
@@ -118,6 +119,26 @@ def cause_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.chapter_terms(coded)
 
 
+def duplicate_death_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that probably register one death more than once, in clusters."""
+    return duplicates.duplicate_clusters(_current(spark, tables_dir, *duplicates.BLOCK, "age_years", "cause_text"))
+
+
+def nowcast_monthly_deaths(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Known and estimated final deaths of each month and area, as seen on ``as_of``."""
+    return nowcast.nowcast_monthly_deaths(tables.death_records(spark, tables_dir), as_of)
+
+
+def death_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every version of the records with the time it was in force; return it.
+
+    ``record_history.records_as_of`` reads the records of any past instant from such a store.
+    """
+    out = os.path.join(new_work_dir(spark, "record_history"), "history")
+    record_history.store_history(record_history.record_history(tables.death_records(spark, tables_dir)), out)
+    return record_history.read_history(spark, out).drop("ended")
+
+
 HOLDOUT_MODULUS = 10
 
 

@@ -126,3 +126,32 @@ counts AS (SELECT underlying_code, count(*)::BIGINT AS est_count FROM coded GROU
 SELECT underlying_code, est_count FROM counts
 WHERE est_count >= 0.01 * (SELECT count(*) FROM coded)
 """
+
+NOWCAST_MONTHLY_DEATHS_SQL = "WITH " + FIRST_FILING_CTE + """,
+known AS (
+    SELECT month, area_code, year(month) * 12 + month(month) AS m,
+           greatest(0, year(timezone('UTC', filed_at)) * 12 + month(timezone('UTC', filed_at)) - year(month) * 12 - month(month)) AS delay
+    FROM lagged WHERE timezone('UTC', filed_at) < TIMESTAMP '2024-01-01' AND died_on < DATE '2024-01-01'
+),
+months AS (SELECT DISTINCT m, 2023 * 12 + 12 - m AS reached FROM known),
+filed AS (
+    SELECT m.m, m.reached, k.k, (SELECT count(*) FROM known n WHERE n.m = m.m AND n.delay <= k.k) AS c
+    FROM months m CROSS JOIN range(0, 600) k(k) WHERE k.k <= m.reached
+),
+f AS (
+    SELECT a.k, coalesce(sum(a.c) / nullif(sum(b.c), 0), 1) AS f
+    FROM filed a JOIN filed b ON a.m = b.m AND b.k = a.k - 1 GROUP BY a.k
+)
+SELECT month, area_code, count(*)::BIGINT AS known,
+       count(*) * coalesce((SELECT product(f) FROM f WHERE f.k > 2023 * 12 + 12 - known.m), 1)::DOUBLE AS estimate
+FROM known GROUP BY month, area_code, m
+"""
+
+DEATH_RECORD_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (record_id, version) * FROM death_records),
+h AS (SELECT *, min(filed_at) OVER (PARTITION BY record_id ORDER BY version
+                                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to FROM v)
+SELECT record_id, version, filed_at AS valid_from, valid_to, died_on, area_code, sex, hispanic_origin_code, race_code,
+       age_years, underlying_code, cause_text
+FROM h WHERE valid_to IS NULL OR filed_at < valid_to
+"""
