@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.plans import exports, incremental, quality
+from ratekit.jobs.common import load_area_tidy
+from ratekit.plans import disclosure, exports, incremental, quality, revisions
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
 
@@ -99,3 +100,19 @@ def tidy_counts_incremental(spark: SparkSession, tables_dir: str, state: str | N
     state = state or new_work_dir(spark, "tidy_state")
     incremental.merge_landed_files(tables.mortality_export(spark, tables_dir), state)
     return incremental.stored_tidy(spark, state)
+
+
+def export_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells that the latest export of an area and year added, removed or changed."""
+    return revisions.revision_changes(tables.mortality_export(spark, tables_dir))
+
+
+def publishable_cause_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write deaths by area, year, group and cause, with small counts withheld, and return them.
+
+    Withheld counts reach no file, as the table is written only after they are removed.
+    """
+    out = os.path.join(new_work_dir(spark, "publishable_counts"), "counts")
+    counts = disclosure.publishable_counts(load_area_tidy(spark, tables_dir))
+    counts.write.parquet(out)
+    return spark.read.schema(counts.schema).parquet(out)

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the landing-table jobs."""
 
 from ratekit.jobs.analyses_sql import CURRENT_LINES_CTE
+from ratekit.jobs.areas_sql import AREA_TIDY_CTE
 from ratekit.sources.tables import EXPORT_DATA_COLUMNS, LABEL_CODE_PAIRS
 
 DATA_LINE = "coalesce(trim(notes) IN ('', 'NA'), true)"
@@ -213,3 +214,55 @@ FROM labels l JOIN codes c ON l.pair = c.pair
 LEFT JOIN observed o ON o.pair = l.pair AND o.label = l.label AND o.code = c.code
 """
 )
+
+_CELL = ("hispanic_origin_code", "race_code", "gender_code", "single_year_ages_code", "icd_chapter_code")
+_NUMBER = "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(trim({c}) AS DOUBLE) END"
+
+EXPORT_REVISION_CHANGES_SQL = (
+    "WITH "
+    + DISTINCT_DATA_LINES_CTE
+    + f""",
+files AS (
+    SELECT area_code, year_code, source_file,
+           row_number() OVER (PARTITION BY area_code, year_code ORDER BY max(exported_at) DESC, source_file DESC) AS place,
+           count(*) OVER (PARTITION BY area_code, year_code) AS n_files
+    FROM lines GROUP BY area_code, year_code, source_file
+),
+cells AS (
+    SELECT l.area_code, l.year_code, {", ".join(f"nullif(trim(l.{c}), '') AS {c}" for c in _CELL)}, f.place,
+           {_NUMBER.format(c="l.deaths")} AS d, {_NUMBER.format(c="l.population")} AS p
+    FROM lines l JOIN files f ON l.area_code IS NOT DISTINCT FROM f.area_code
+     AND l.year_code IS NOT DISTINCT FROM f.year_code AND l.source_file = f.source_file
+    WHERE f.place <= 2 AND f.n_files >= 2
+),
+sums AS (
+    SELECT * EXCLUDE (place, d, p), count(*) FILTER (place = 2) AS n_old, count(*) FILTER (place = 1) AS n_new,
+           CASE WHEN count(d) FILTER (place = 2) = n_old THEN sum(d) FILTER (place = 2) END AS old_deaths,
+           CASE WHEN count(d) FILTER (place = 1) = n_new THEN sum(d) FILTER (place = 1) END AS new_deaths,
+           max(p) FILTER (place = 2) AS old_population, max(p) FILTER (place = 1) AS new_population
+    FROM cells GROUP BY ALL
+)
+SELECT area_code, year_code, {", ".join(_CELL)},
+       CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'changed' END AS change,
+       old_deaths, new_deaths, old_population, new_population
+FROM sums
+WHERE n_old = 0 OR n_new = 0 OR old_deaths IS DISTINCT FROM new_deaths OR old_population IS DISTINCT FROM new_population
+"""
+)
+
+PUBLISHABLE_CAUSE_COUNTS_SQL = (
+    "WITH "
+    + AREA_TIDY_CTE
+    + """,
+c AS (SELECT area_code, year, ethnicity, gender, icd_code, sum(deaths) AS d
+      FROM area_tidy WHERE deaths IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, d > 0 AND d < 10 AS small, sum(d) OVER w AS total, sum(CASE WHEN d < 10 THEN d ELSE 0 END) OVER w AS small_sum,
+             row_number() OVER (PARTITION BY area_code, year, ethnicity, gender, d >= 10 ORDER BY d, icd_code NULLS LAST) AS place
+      FROM c WINDOW w AS (PARTITION BY area_code, year, ethnicity, gender)),
+h AS (SELECT *, CASE WHEN small THEN 'small'
+                     WHEN small_sum > 0 AND small_sum < 10 AND d >= 10 AND place = 1 THEN 'complement' END AS withheld FROM b)
+SELECT area_code, year, ethnicity, gender, icd_code, CASE WHEN withheld IS NULL THEN d END AS deaths, withheld,
+       CASE WHEN NOT (total > 0 AND total < 10) THEN total END AS total_deaths
+FROM h
+"""
+)

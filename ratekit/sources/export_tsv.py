@@ -1,8 +1,9 @@
 """Reader for tab-separated count exports with a header and footer lines.
 
-Every column is read as nullable text against a declared schema; nothing is
-inferred. Values are trimmed, and an empty value or ``NA`` becomes null.
-Footer lines hold only a notes field and are padded with nulls.
+Columns are matched by the names in each file's header, so files may order them
+differently. Every column is read as nullable text; nothing is inferred. Values are
+trimmed, and an empty value or ``NA`` becomes null. Footer lines hold only a notes
+field and are padded with nulls.
 
 Line numbers come from the scan itself: within one Spark partition the
 text reader returns a file split's lines in order and
@@ -10,17 +11,22 @@ text reader returns a file split's lines in order and
 position inside its split is its id minus the split's first id. Adding the
 line counts of the file's earlier splits (a small per-split aggregate) gives
 the line's position in the file. Large files are thus split across tasks
-like any other input, and no line-level shuffle is needed.
+like any other input. The tables with one row per split and per file are broadcast
+behind a check of their size, so lines stay where they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratekit.operators.joins import broadcast_if_small
+from ratekit.session import checkpoint_root
 from ratekit.sources.tables import EXPORT_TEXT_COLUMNS
 
 NULL_TOKENS = ("", "NA")
+# File splits, and file headers, that are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
 
 
 def clean_field(c):
@@ -31,6 +37,7 @@ def clean_field(c):
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every text line with its file, 0-based position in the file, and text."""
+    checkpoint_root(spark)
     raw = spark.read.text(path).select(
         "*",
         F.col("_metadata.file_path").alias("file_path"),
@@ -41,25 +48,44 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n_lines")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    joined = raw.join(blocks.select("file_path", "block_start", "first_id", "offset"), ["file_path", "block_start"])
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))).drop("n_lines")
+    joined = raw.join(broadcast_if_small(blocks.checkpoint(), MAX_BROADCAST_SPLITS), ["file_path", "block_start"])
     position = F.col("offset") + F.col("row_id") - F.col("first_id")
     return joined.withColumn("position", position.cast("bigint")).drop("row_id", "first_id", "offset", "block_start")
 
 
-def read_export_tsv(spark: SparkSession, path: str, columns=EXPORT_TEXT_COLUMNS) -> DataFrame:
+def split_fields(line: Column, width: int, quote: str | None) -> Column:
+    """A line's fields as an array; with ``quote``, fields in quotes may hold tabs and doubled quotes."""
+    if quote is None:
+        return F.split(line, "\t", -1)
+    names = [f"c{i}" for i in range(width)]
+    options = {"sep": "\t", "quote": quote, "escape": quote, "maxCharsPerColumn": "-1"}
+    parsed = F.from_csv(line, ", ".join(f"{n} STRING" for n in names), options)
+    return F.array(*(parsed[n] for n in names))
+
+
+def read_export_tsv(spark: SparkSession, path: str, columns=EXPORT_TEXT_COLUMNS, quote: str | None = None) -> DataFrame:
     """Rows of every export file under ``path``: file, line number and text columns.
 
-    ``line_no`` is the 1-based position after the header. Partition columns
-    discovered in the folder layout are kept.
+    ``line_no`` is the 1-based position after the header. A column that a file's
+    header doesn't name is null there. With a ``quote`` character, enclosing quotes are
+    removed. Partition columns discovered in the folder layout are kept.
     """
     lines = numbered_lines(spark, path)
-    data = lines.where(F.col("position") > 0)
-    fields = F.split(F.col("value"), "\t", -1)
-    extra = [c for c in data.columns if c not in ("value", "file_path", "position")]
+    headers = lines.where("position = 0").select("file_path", F.col("value").alias("header")).checkpoint()
+    width = headers.agg(F.max(F.size(F.split("header", "\t", -1)))).first()[0] or 1
+    names = F.transform(split_fields(F.col("header"), width, quote), F.trim)
+    places = headers.select("file_path", F.array(*(F.array_position(names, c).cast("int") for c in columns)).alias("places"))
+    extra = [c for c in lines.columns if c not in ("value", "file_path", "position")]
+    data = (
+        lines.where("position > 0")
+        .join(broadcast_if_small(places, MAX_BROADCAST_SPLITS), "file_path")
+        .withColumn("fields", split_fields(F.col("value"), width, quote))
+    )
+    field = lambda i: F.get("fields", F.get("places", F.lit(i)) - 1)
     return data.select(
         *extra,
         "file_path",
         F.col("position").alias("line_no"),
-        *[clean_field(F.get(fields, i)).alias(name) for i, name in enumerate(columns)],
+        *(clean_field(field(i)).alias(name) for i, name in enumerate(columns)),
     )

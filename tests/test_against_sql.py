@@ -86,6 +86,8 @@ CASES = [
     (areas.crude_rate_gap_decomposition, areas_sql.CRUDE_RATE_GAP_DECOMPOSITION_SQL),
     (records.nowcast_monthly_deaths, records_sql.NOWCAST_MONTHLY_DEATHS_SQL),
     (records.death_record_history, records_sql.DEATH_RECORD_HISTORY_SQL),
+    (landing.export_revision_changes, landing_sql.EXPORT_REVISION_CHANGES_SQL),
+    (landing.publishable_cause_counts, landing_sql.PUBLISHABLE_CAUSE_COUNTS_SQL),
     (streams.daily_filing_counts_stream, streams_sql.DAILY_FILING_COUNTS_STREAM_SQL),
     (streams.weekly_death_counts_stream, streams_sql.WEEKLY_DEATH_COUNTS_STREAM_SQL),
     (streams.uncoded_backlog_by_week, streams_sql.UNCODED_BACKLOG_BY_WEEK_SQL),

@@ -50,3 +50,32 @@ def test_line_numbers_across_file_splits(spark):
     big = sorted((n, d) for f, n, d in got if f == "big.txt")
     assert big == [(i, str(i)) for i in range(1, 3001)]
     assert sorted(n for f, n, _d in got if f == "small.txt") == [1, 2, 3, 4, 5]
+
+
+def test_columns_by_header_name_and_quotes(spark):
+    folder = tempfile.mkdtemp(prefix="tsv-header-")
+    # Invented export lines, written for this test.
+    files = {
+        "a.txt": ["notes\tyear\tarea", '\t2020\t"Tab\there, ""X"""', '"a ""quoted"" note"', "", "NA"],
+        "b.txt": ['"area"\t"unknown"\t"year"\t"notes"', '"Y County"\t"1"\t" 2021 "\t"NA"', '""\t\t"2022"'],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    found = read_export_tsv(spark, folder, columns=("notes", "year", "area", "race"), quote='"').collect()
+    rows = {(os.path.basename(r.file_path), r.line_no): (r.notes, r.year, r.area, r.race) for r in found}
+    assert rows == {
+        ("a.txt", 1): (None, "2020", 'Tab\there, "X"', None),
+        ("a.txt", 2): ('a "quoted" note', None, None, None),
+        ("a.txt", 3): (None, None, None, None),
+        ("a.txt", 4): (None, None, None, None),
+        ("b.txt", 1): (None, "2021", "Y County", None),
+        ("b.txt", 2): (None, "2022", None, None),
+    }
+
+
+def test_lines_are_not_shuffled(spark):
+    folder = tempfile.mkdtemp(prefix="tsv-plan-")
+    _write(folder, "a.txt", ["note"])
+    plan = read_export_tsv(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
