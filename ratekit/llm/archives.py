@@ -43,6 +43,10 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+# A revisit has no payload to measure, so every record tells the size of its own.
+PAYLOAD_BYTES = "X-Payload-Length"
+
+
 def _split_http(block: bytes) -> tuple[str, bytes]:
     """HTTP header without its blank line, and payload. A block without one is all payload."""
     header, blank, payload = block.partition(b"\r\n\r\n")
@@ -82,25 +86,28 @@ def arc_records(content: bytes, file: str) -> Iterator[tuple]:
 
 
 def warc_records(content: bytes, file: str) -> Iterator[tuple]:
-    """Records of one WARC file. A revisit has the size and digest of the payload it repeats."""
+    """Records of one WARC file. A revisit has the size and digest of the payload it repeats, null if not given."""
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
-        fields = dict(l.split(": ", 1) for l in content[at:end].decode("utf-8", "replace").split("\r\n")[1:])
-        length = int(fields["Content-Length"])
+        lines = (l.partition(":") for l in content[at:end].decode("utf-8", "replace").split("\r\n")[1:])
+        fields = {name.lower(): value.strip() for name, _, value in lines}
+        length = int(fields["content-length"])
         header, payload = _split_http(content[end + 4 : end + 4 + length])
-        http = dict(l.split(": ", 1) for l in header.split("\r\n")[1:] if ": " in l)
-        revisit = fields["WARC-Type"] == "revisit"
+        size, sha1 = len(payload), digest(payload)
+        if fields["warc-type"] == "revisit":
+            size, sha1 = fields.get(PAYLOAD_BYTES.lower()), fields.get("warc-payload-digest")
+            size, sha1 = size and int(size), sha1 and sha1.removeprefix("sha1:")
         yield (
-            fields["WARC-Record-ID"].strip("<>"),
-            fields["WARC-Type"],
-            fields.get("WARC-Target-URI"),
-            fields["WARC-Date"],
-            fields.get("WARC-Refers-To", "").strip("<>") or None,
+            fields["warc-record-id"].strip("<>"),
+            fields["warc-type"],
+            fields.get("warc-target-uri"),
+            fields["warc-date"],
+            fields.get("warc-refers-to", "").strip("<>") or None,
             header,
             payload,
-            int(http["Content-Length"]) if revisit else len(payload),
-            fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else digest(payload),
+            size,
+            sha1,
         )
         at = end + 4 + length + 4
 
@@ -160,14 +167,16 @@ def write_warc(records: DataFrame, repeated: DataFrame, path: str) -> None:
     header = F.when(F.col("http_header") != "", F.concat("http_header", F.lit("\r\n\r\n"))).otherwise("")
     block = F.concat(header.cast("binary"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     field = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
+    is_http = F.col("http_header") != ""
     lines = F.concat(
         F.lit("WARC/1.0"),
-        field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        field("WARC-Type", F.when(revisit, "revisit").when(is_http, "response").otherwise("resource")),
         field("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
         field("WARC-Date", iso("date")),
         field("WARC-Target-URI", F.col("url")),
         field("WARC-IP-Address", F.col("ip")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
+        field(PAYLOAD_BYTES, F.col("payload_bytes").cast("string")),
         F.when(
             revisit,
             F.concat(
@@ -177,7 +186,7 @@ def write_warc(records: DataFrame, repeated: DataFrame, path: str) -> None:
                 field("WARC-Refers-To-Date", iso("original_date")),
             ),
         ).otherwise(""),
-        field("Content-Type", F.lit("application/http; msgtype=response")),
+        field("Content-Type", F.when(is_http, "application/http; msgtype=response").otherwise("application/octet-stream")),
         field("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n\r\n"),
     )

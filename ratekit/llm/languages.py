@@ -37,7 +37,7 @@ class LanguageModel:
 def _letters(text: str | None) -> str:
     """Lower-case words between single spaces; empty when there is no letter."""
     words = _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    return f" {words} " if words else ""
+    return f" {words} " if any(map(str.isalpha, words)) else ""
 
 
 def _blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

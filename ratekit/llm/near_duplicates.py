@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.llm.shingles import shingles
-from ratekit.llm.storage import stored
+from ratekit.operators.components import connected_groups
+from ratekit.operators.storage import stored
 
 THRESHOLD = 0.8
 IDF_BITS = 18
@@ -127,7 +128,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [weighted_shingles(text, shared.value) for text in batch["text"]]
+            # One text at a time, so that a batch of long texts doesn't hold all their shingles.
+            found = (weighted_shingles(text, shared.value) for text in batch["text"])
             drawn = [weighted_samples(*f) if len(f[0]) else None for f in found]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "node": batch["node"], "samples": drawn})
 
@@ -233,28 +235,3 @@ def _verify(paired: DataFrame, bodies: DataFrame, shared, threshold: float) -> D
     pairs = paired.select("a", "b").distinct()
     side = lambda name: bodies.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long, alike boolean")
-
-
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Connected components of links (a, b): (node, root), root the least node.
-
-    Large and small star steps in turn: each moves neighbours to the least node
-    they know, and stops when every node hangs on its root. A node's neighbours
-    are only ever reduced to their minimum, never gathered.
-    """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        joined = edges.join(least, "u")
-        edges = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-        edges = stored(edges.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-        if now == state:
-            break
-        state = now
-    roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    return roots.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratekit.llm.storage import stored
+from ratekit.operators.storage import stored
+
 
 CAPACITY = 2048
 BINS = 256
@@ -28,16 +30,35 @@ END_OF_DOCUMENT = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _BLOCKS = 4096
 
+# Text that stands for one id of its own, the one after the ranks.
+END_MARKER = "<|endoftext|>"
+# White space that the fast encoder's pattern can't cross; such texts take the slower one.
+_LONG_SPACE = re.compile(r"\s{50000}")
+
 # How byte-level BPE of this vocabulary family cuts text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoding(ranks_path: str):
+def token_encoder(ranks_path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids.
+
+    ``ranks_path`` names a byte-level BPE rank file (.tiktoken). The same vocabulary
+    as a .json file stands beside it.
+    """
     import tiktoken
+    import tokenizers
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_MARKER: len(ranks)})
+
+    def encode(text: str) -> np.ndarray:
+        if _LONG_SPACE.search(text):
+            slow = tokenizers.Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return fast.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -51,11 +72,11 @@ def token_pieces(docs: DataFrame, ranks_path: str | None = None, capacity: int =
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks_path)
+        encode = token_encoder(ranks_path)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.append(encode(text or ""), END_OF_DOCUMENT).astype("<u4")
                 first = len(ids) % capacity
                 bounds = [*([0] if first else []), *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
@@ -127,16 +148,23 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, bins: in
                 a[b, column] += 1
         repeats = np.floor(nonnegative_least_squares(a, wanted) + 1e-6).astype(np.int64)
         for column in np.argsort(-repeats, kind="stable"):
-            _take(patterns[column], int(repeats[column]), in_bin, left, plan)
+            _take(patterns[column], int(repeats[column]), capacity, in_bin, left, plan)
     return _best_fit(left, plan, capacity)
 
 
-def _take(pattern: tuple[int, ...], repeats: int, in_bin, left: dict[int, int], plan) -> None:
-    """Fill ``repeats`` sequences of a pattern with the longest lengths of its bins."""
+def _take(pattern: tuple[int, ...], repeats: int, capacity: int, in_bin, left: dict[int, int], plan) -> None:
+    """Fill ``repeats`` sequences of a pattern.
+
+    All parts but the last take the longest lengths of their bins, and the last the
+    length that fills the sequence. Where there is none, the pattern ends early and its
+    pieces are left for best-fit packing.
+    """
     while repeats > 0:
         lengths: list[int] = []
-        for b in pattern:
-            length = next((n for n in reversed(in_bin[b]) if left[n] > lengths.count(n)), None)
+        for place, b in enumerate(pattern, 1):
+            longest = capacity - sum(lengths)
+            choice = reversed(in_bin[b]) if place < len(pattern) else [longest]
+            length = next((n for n in choice if left.get(n, 0) > lengths.count(n)), None)
             if length is None:
                 return
             lengths.append(length)

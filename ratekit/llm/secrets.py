@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratekit.llm.storage import stored
+from ratekit.operators.storage import stored
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kind: (pattern, fewest characters of the value). Runs of one class match whole, so a bound in the pattern is exact.
@@ -25,7 +25,9 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 20),
     "hex": (r"[0-9a-f]{24,}", 24),
 }
-_SYMBOL = "[A-Za-z0-9+/_=-]"
+# Stands for a character of a known secret while other strings are sought. Unicode assigns it to no character.
+_MASK = "\uffff"
+_SYMBOL = f"[A-Za-z0-9+/_={_MASK}-]"
 CANDIDATE = rf"(?<!{_SYMBOL})(?={_SYMBOL}*[0-9])(?={_SYMBOL}*[A-Za-z]){_SYMBOL}{{20,}}"
 FALSE_DISCOVERIES = 0.01
 
@@ -40,6 +42,8 @@ ENCODINGS = (
 _CLASS_CHANGE = 0.12
 _SERIAL = 0.3
 
+# Matches whose positions are summed up together.
+_BLOCK = 128
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 
@@ -48,27 +52,54 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def match_spans(text: str, pattern: str, kind: int) -> Column:
+def _parts(text: Column, pattern: str) -> Column:
+    """The matches of a pattern, each with the gap before it."""
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    return F.filter(pairs, lambda p: p["match"].isNotNull())
+
+
+def match_spans(text: Column, pattern: str, kind: int) -> Column:
     """Matches of a pattern with their positions in code points.
 
     The parts between matches and the matches themselves alternate, so their
-    lengths add up to positions.
+    lengths add up to positions: first within blocks, then from block to block. The
+    time a text takes thus stays in proportion to its matches.
     """
 
-    def place(found: Column) -> Column:
-        def after(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["gap"])
-            end = start + F.length(pair["match"])
-            span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def after(state: Column, pair: Column) -> Column:
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["match"])
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["kind"].alias("kind"), span["value"].alias("value"))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda all, b: F.concat(all, F.array(F.element_at(all, -1) + b["at"])))
+        shift = lambda starts: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["spans"], lambda s: moved(s, F.get(starts, i)))))
+        return _let(starts, shift)
+
+    def place(found: Column) -> Column:
         begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(found, begin, after, lambda state: state["spans"])
+        numbers = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / _BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda b: F.aggregate(F.slice(found, b * _BLOCK + 1, F.lit(_BLOCK)), begin, after))
+        return _let(blocks, joined)
+
+    return F.when(text.rlike(pattern), _let(_parts(text, pattern), place)).otherwise(F.array().cast(SPAN))
+
+
+def masked(text: Column, pattern: str) -> Column:
+    """The text with each character of a match replaced by _MASK."""
+    return _let(text, lambda t: _masked(t, pattern))
+
+
+def _masked(text: Column, pattern: str) -> Column:
+    def fill(found: Column) -> Column:
+        hidden = F.array_join(F.transform(found, lambda p: F.concat(p["gap"], F.repeat(F.lit(_MASK), F.length(p["match"])))), "")
+        return F.concat(hidden, F.element_at(F.split(text, pattern, -1), -1))
 
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    zipped = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda p: p["match"].isNotNull())
-    return F.when(F.rlike(F.col(text), F.lit(pattern)), place(zipped)).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), _let(_parts(text, pattern), fill)).otherwise(text)
 
 
 def randomness(value: Column) -> Column:
@@ -132,13 +163,17 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     count once per occurrence. One row per row of ``docs``, in any order.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = {kind: match_spans("text", pattern, n) for n, (kind, (pattern, _)) in enumerate(KINDS.items())}
-    found["candidates"] = match_spans("text", CANDIDATE, len(KINDS))
+    # A string that touches a known secret holds a masked character, which marks it as part of that secret.
+    rest = masked(F.col("text"), ASSIGNMENT.removesuffix("+)") + f"{{{KINDS['assign'][1]},}})")
+    for kind in ("access", "hex"):
+        rest = masked(rest, KINDS[kind][0])
+    found = {kind: match_spans(F.col("text"), pattern, n) for n, (kind, (pattern, _)) in enumerate(KINDS.items())}
+    found["candidates"] = _let(rest, lambda text: match_spans(text, CANDIDATE, len(KINDS)))
     long_enough = F.filter(
         "assign", lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 1)) >= KINDS["assign"][1]
     )
     known = F.array_sort(F.concat(long_enough, "access", "hex"))
-    apart = lambda s: ~F.exists("known", lambda k: (s["start"] < k["end"]) & (k["start"] < s["end"]))
+    apart = lambda s: ~s["value"].contains(_MASK)
     scored = lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"),
         randomness(s["value"]).alias("p"),
