@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratekit.llm import languages, lines, mixing, near_duplicates, packing
 from ratekit.llm.jobs import word_count
-from ratekit.llm.storage import stored
+from ratekit.operators.storage import stored
 from ratekit.sources.tables import read_table
 
 
@@ -50,12 +50,17 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source reaches its share of words."""
-    sized = docs.select(
-        "doc_id", "source", word_count("text").alias("size"), F.struct(*docs.columns).alias("row")
-    )
-    mixed = mixing.mix(stored(sized, "sized-documents"))
-    return mixed.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
+    """Repeat or drop documents so that each source reaches its share of words.
+
+    Copies are chosen on ids, sources and sizes alone. The documents themselves are
+    joined once, by the number that each row gets when it is stored.
+    """
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered = stored(numbered, "numbered-documents")
+    sizes = numbered.select("doc.doc_id", "doc.source", word_count("doc.text").alias("size"), "row")
+    taken = mixing.mix(stored(sizes, "document-sizes")).where("copies > 0").select("row", F.col("copies").cast("int").alias("copies"))
+    repeated = numbered.join(taken, "row").select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc"))
+    return repeated.select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
