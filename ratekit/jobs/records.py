@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ratekit.functions.expressions import clean_text, strict_sum, to_int, to_number
 from ratekit.jobs.common import current_lines
 from ratekit.operators.joins import null_safe_join
-from ratekit.plans import duplicates, nowcast, record_history, record_store
+from ratekit.operators.storage import stored
+from ratekit.plans import duplicates, nowcast, proportions, record_checks, record_history, record_store
 from ratekit.plans import records as rec
 from ratekit.plans import text
 from ratekit.session import new_work_dir
@@ -139,6 +140,25 @@ def death_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_history.read_history(spark, out).drop("ended")
 
 
+def proportionate_mortality_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Causes over-represented among each ethnicity's deaths, given sex and age."""
+    columns = ["hispanic_origin_code", "race_code", "sex", "age_years", "underlying_code"]
+    return proportions.proportionate_mortality(_current(spark, tables_dir, *columns))
+
+
+def death_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write versions that fail a check to a quarantine table, the others to one of their own; return the failures."""
+    out = new_work_dir(spark, "checked_records")
+    checked = record_checks.checked_versions(
+        tables.death_records(spark, tables_dir), tables.areas(spark, tables_dir), tables.cause_chapters(spark, tables_dir)
+    )
+    checked = stored(checked, "record-problems")
+    quarantine = os.path.join(out, "quarantine")
+    checked.where(F.size("problems") > 0).write.parquet(quarantine)
+    checked.where(F.size("problems") == 0).drop("problems").write.parquet(os.path.join(out, "passing"))
+    return spark.read.schema(checked.schema).parquet(quarantine).select("record_id", "version", "problems")
+
+
 HOLDOUT_MODULUS = 10
 
 

@@ -155,3 +155,39 @@ SELECT record_id, version, filed_at AS valid_from, valid_to, died_on, area_code,
        age_years, underlying_code, cause_text
 FROM h WHERE valid_to IS NULL OR filed_at < valid_to
 """
+
+PROPORTIONATE_MORTALITY_RATIOS_SQL = "WITH " + CURRENT_CTE + """,
+r AS (
+    SELECT CASE WHEN hispanic_origin_code = 'H1' THEN 'hispanic' WHEN hispanic_origin_code IS NULL THEN 'other'
+                WHEN race_code = 'R1' THEN 'white_nh' WHEN race_code = 'R2' THEN 'black_nh' ELSE 'other' END AS ethnicity,
+           substr(underlying_code, 1, 3) AS cause, sex, least(9, greatest(0, age_years // 10)) AS band
+    FROM cur WHERE age_years IS NOT NULL AND underlying_code IS NOT NULL
+),
+g AS (SELECT ethnicity, sex, band, count(*) AS n FROM r GROUP BY ALL),
+c AS (SELECT cause, sex, band, count(*) AS n FROM r GROUP BY ALL),
+t AS (SELECT sex, band, count(*) AS n FROM r GROUP BY ALL),
+e AS (SELECT ethnicity, cause, sum(g.n * c.n / t.n) AS expected
+      FROM g JOIN c USING (sex, band) JOIN t USING (sex, band) GROUP BY ALL),
+o AS (SELECT ethnicity, cause, count(*) AS n FROM r GROUP BY ALL)
+SELECT e.ethnicity, e.cause, coalesce(o.n, 0) AS observed, expected, coalesce(o.n, 0) / expected AS pmr
+FROM e LEFT JOIN o ON e.ethnicity = o.ethnicity AND e.cause = o.cause
+"""
+
+DEATH_RECORD_VALIDATION_SQL = """
+WITH v AS (SELECT DISTINCT ON (record_id, version) * FROM death_records),
+p AS (
+    SELECT v.record_id, v.version, list_filter([
+        CASE WHEN age_years < 0 THEN 'age' END,
+        CASE WHEN area_code NOT IN (SELECT area_code FROM areas) THEN 'area' END,
+        CASE WHEN underlying_code IS NOT NULL AND c.chapter_code IS NULL THEN 'cause' END,
+        CASE WHEN died_on > CAST(timezone('UTC', filed_at) AS DATE) THEN 'date' END,
+        CASE WHEN hispanic_origin_code NOT IN ('H1', 'H2', 'H9') THEN 'origin' END,
+        CASE WHEN sex = 'M' AND c.chapter_code = 'O00-O99' THEN 'pregnancy' END,
+        CASE WHEN race_code NOT IN ('R1', 'R2', 'R3', 'R4') THEN 'race' END,
+        CASE WHEN sex NOT IN ('F', 'M', 'U') THEN 'sex' END,
+        CASE WHEN version < 1 OR (version > 1 AND (record_id, version - 1) NOT IN (SELECT (record_id, version) FROM v)) THEN 'version' END
+    ], lambda x: x IS NOT NULL) AS problems
+    FROM v LEFT JOIN cause_chapters c ON substr(underlying_code, 1, 3) BETWEEN c.first_code AND c.last_code
+)
+SELECT record_id, version, problems FROM p WHERE len(problems) > 0
+"""

@@ -88,6 +88,8 @@ CASES = [
     (records.death_record_history, records_sql.DEATH_RECORD_HISTORY_SQL),
     (landing.export_revision_changes, landing_sql.EXPORT_REVISION_CHANGES_SQL),
     (landing.publishable_cause_counts, landing_sql.PUBLISHABLE_CAUSE_COUNTS_SQL),
+    (records.proportionate_mortality_ratios, records_sql.PROPORTIONATE_MORTALITY_RATIOS_SQL),
+    (records.death_record_validation, records_sql.DEATH_RECORD_VALIDATION_SQL),
     (streams.daily_filing_counts_stream, streams_sql.DAILY_FILING_COUNTS_STREAM_SQL),
     (streams.weekly_death_counts_stream, streams_sql.WEEKLY_DEATH_COUNTS_STREAM_SQL),
     (streams.uncoded_backlog_by_week, streams_sql.UNCODED_BACKLOG_BY_WEEK_SQL),

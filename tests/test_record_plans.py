@@ -12,7 +12,7 @@ from collections import defaultdict
 import pytest
 
 from ratekit.jobs import records as jobs
-from ratekit.plans import duplicates, nowcast, record_history
+from ratekit.plans import duplicates, nowcast, proportions, record_checks, record_history
 from ratekit.plans.record_store import RECORD_SCHEMA
 
 UTC = dt.timezone.utc
@@ -128,3 +128,34 @@ def test_history_gives_back_any_past_instant(spark):
                 standing[r[0]] = max(standing.get(r[0], 0), r[1])
         found = record_history.records_as_of(spark, path, instant).collect()
         assert sorted((r.record_id, r.version) for r in found) == sorted(standing.items()), instant
+
+
+def test_checks_name_every_problem(spark):
+    at = dt.datetime(2023, 1, 5, 12, tzinfo=UTC)
+    day = dt.date(2023, 1, 5)
+    rows = [
+        filing(1, 1, at), filing(1, 3, at),  # version 2 is lost
+        filing(2, 1, at, area="X", age=-1, sex="Q", code="Q99"),
+        filing(3, 1, at, sex="M", code="O10.1"), filing(4, 1, at, died_on=dt.date(2023, 1, 6)),
+        (5, 0, day, at, "A", "F", "h1", "R5", None, None, None),
+    ]
+    areas = spark.createDataFrame([("A",)], "area_code string")
+    schema = "chapter_code string, chapter_no int, first_code string, last_code string"
+    chapters = spark.createDataFrame([("I00-I99", 9, "I00", "I99"), ("O00-O99", 15, "O00", "O99")], schema)
+    found = record_checks.checked_versions(spark.createDataFrame([*rows, rows[0]], RECORD_SCHEMA), areas, chapters).collect()
+    assert {(r.record_id, r.version): r.problems for r in found} == {
+        (1, 1): [], (1, 3): ["version"], (2, 1): ["age", "area", "cause", "sex"], (3, 1): ["pregnancy"],
+        (4, 1): ["date"], (5, 0): ["origin", "race", "version"],
+    }
+
+
+def test_proportionate_mortality_by_hand(spark):
+    rows = [("H1", "R1", 70, "I21.4")] * 3 + [("H1", "R1", 70, "V01")] + [("H2", "R1", 75, "I21")] + [("H2", "R1", 79, "V01")] * 3
+    rows += [(None, "R1", 95, "I21"), ("H2", "R1", None, "I21"), ("H2", "R1", 70, None)]
+    schema = "hispanic_origin_code string, race_code string, age_years int, underlying_code string, sex string"
+    found = proportions.proportionate_mortality(spark.createDataFrame([(*r, "F") for r in rows], schema)).collect()
+    # Half of the eight deaths in the band are I21, so each group of four expects two.
+    assert {(r.ethnicity, r.cause): (r.observed, r.expected, r.pmr) for r in found} == {
+        ("hispanic", "I21"): (3, 2, 1.5), ("hispanic", "V01"): (1, 2, 0.5),
+        ("white_nh", "I21"): (1, 2, 0.5), ("white_nh", "V01"): (3, 2, 1.5), ("other", "I21"): (1, 1, 1),
+    }
