@@ -41,6 +41,11 @@ def to_int(c: ColumnOrName) -> Column:
     return F.trim(col(c)).try_cast("int")
 
 
+def age_band(age: ColumnOrName) -> Column:
+    """Ten-year age band from 0 to 9; ages of 90 and over share the last one."""
+    return F.least(F.floor(col(age) / 10), F.lit(9)).cast("int")
+
+
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float | None = None) -> Column:
     """``scale * a / b``; null when either side is null or ``b`` is 0."""
     a = col(numerator).cast("double")

@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.jobs.common import load_tidy
+from ratekit.jobs.common import current_lines, load_tidy
 from ratekit.operators.groups import nest_groups, write_by_group
-from ratekit.plans import composition, rates, risks
+from ratekit.plans import composition, rates, recovery, risks
 from ratekit.plans.quality import cause_lookup
 from ratekit.plans.exports import current_slices
+from ratekit.plans.tidy import SOURCE_COLUMNS
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
 
@@ -33,6 +34,11 @@ def tidy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def recovered_tidy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tidy table with deaths of unstated origin or age shared out over its rows."""
+    return recovery.recovered_tidy_counts(current_lines(spark, tables_dir, SOURCE_COLUMNS))
+
+
 def crude_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rates(load_tidy(spark, tables_dir))
 

@@ -42,6 +42,7 @@ typed AS (
                  AND nullif(trim(race), '') = 'Black or African American' THEN 'black_nh'
             ELSE 'other'
         END AS ethnicity,
+        coalesce(trim(hispanic_origin) = 'Not Stated', false) AS unstated_origin,
         nullif(trim(gender), '') AS gender,
         try_cast(trim(single_year_ages_code) AS INTEGER) AS age,
         nullif(trim(icd_chapter_code), '') AS icd_code,
@@ -64,6 +65,26 @@ TIDY_COUNTS_SQL = "WITH " + TIDY_CTE + """
 SELECT ethnicity, gender, age, icd_code, deaths, population FROM tidy
 """
 
+RECOVERED_TIDY_COUNTS_SQL = "WITH " + TIDY_CTE + """,
+lost AS (
+    SELECT row_number() OVER () AS id, ethnicity, gender, age, icd_code, unstated_origin, deaths
+    FROM typed WHERE population IS NULL AND deaths > 0
+),
+shares AS (
+    SELECT t.ethnicity, t.gender, t.age, t.icd_code,
+           l.deaths * t.deaths / sum(t.deaths) OVER (PARTITION BY l.id) AS share
+    FROM lost l JOIN tidy t
+      ON t.deaths > 0
+     AND t.gender IS NOT DISTINCT FROM l.gender AND t.icd_code IS NOT DISTINCT FROM l.icd_code
+     AND (l.age IS NULL OR t.age = l.age) AND (l.unstated_origin OR t.ethnicity = l.ethnicity)
+),
+gains AS (SELECT ethnicity, gender, age, icd_code, sum(share) AS gain FROM shares GROUP BY ALL)
+SELECT t.*, t.deaths + coalesce(g.gain, 0) AS adjusted_deaths
+FROM tidy t LEFT JOIN gains g
+  ON t.ethnicity = g.ethnicity AND t.gender IS NOT DISTINCT FROM g.gender
+ AND t.age IS NOT DISTINCT FROM g.age AND t.icd_code IS NOT DISTINCT FROM g.icd_code
+"""
+
 # Strict sums per (ethnicity, gender).
 GROUP_SUMS_CTE = TIDY_CTE + """,
 grp AS (

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratekit.jobs.common import load_area_tidy, load_tidy
-from ratekit.plans import geography, life_tables as lt, models, standardize, trends
+from ratekit.plans import cube, forecast, geography, life_tables as lt, models, significance, standardize, trends
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
 
@@ -126,3 +126,19 @@ def life_expectancy_gap_by_cause(spark: SparkSession, tables_dir: str) -> DataFr
 def crude_rate_gap_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parts of each group's crude rate gap due to age structure and to death rates."""
     return lt.crude_rate_gap(life_tables(spark, tables_dir))
+
+
+def mortality_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths, population and death rate for every subtotal a dashboard may ask for."""
+    area_tidy = area_tidy_counts(spark, tables_dir)  # stored, as deaths and people are summed apart
+    return cube.mortality_cube(area_tidy, tables.areas(spark, tables_dir))
+
+
+def significant_area_disparities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas and causes in which a group's death rate differs from the baseline's by more than chance."""
+    return significance.area_disparities(load_area_tidy(spark, tables_dir))
+
+
+def mortality_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's death rates by age band in the ten years after the data end."""
+    return forecast.mortality_forecast(load_area_tidy(spark, tables_dir))

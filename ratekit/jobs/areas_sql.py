@@ -315,3 +315,29 @@ SELECT ethnicity, gender, 1e5 * sum(s * r) AS crude_rate, 1e5 * sum(s * r) - 1e5
        1e5 * sum((s - s0) * (r + r0) / 2) AS structure_part, 1e5 * sum((r - r0) * (s + s0) / 2) AS rate_part
 FROM j GROUP BY ethnicity, gender
 """
+
+_PEOPLE = ["year", "state_code", "ethnicity", "gender", "age_band"]
+_NAMES = "concat_ws(',', " + ", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in _PEOPLE)
+
+MORTALITY_CUBE_SQL = "WITH " + AREA_TIDY_CTE + f""",
+placed AS (
+    SELECT t.*, a.state_code, least(floor(age / 10), 9)::INTEGER AS age_band
+    FROM area_tidy t LEFT JOIN areas a ON t.area_code = a.area_code
+),
+d AS (
+    SELECT {_NAMES}) AS people_by, {_NAMES}, CASE WHEN grouping(icd_code) = 0 THEN 'icd_code' END) AS grouped_by,
+           {", ".join(_PEOPLE)}, icd_code, {STRICT_D} AS deaths
+    FROM placed GROUP BY CUBE ({", ".join(_PEOPLE)}, icd_code)
+),
+strata AS (
+    SELECT area_code, age, {", ".join(_PEOPLE)}, max(population) AS population FROM placed GROUP BY ALL
+),
+p AS (
+    SELECT {_NAMES}) AS people_by, {", ".join(_PEOPLE)}, sum(population) AS population
+    FROM strata GROUP BY CUBE ({", ".join(_PEOPLE)})
+)
+SELECT grouped_by, {", ".join("d." + c for c in _PEOPLE)}, icd_code, deaths, population,
+       1e5 * deaths / nullif(population, 0) AS death_rate
+FROM d LEFT JOIN p ON d.people_by = p.people_by
+ AND {" AND ".join(f"d.{c} IS NOT DISTINCT FROM p.{c}" for c in _PEOPLE)}
+"""

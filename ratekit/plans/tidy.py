@@ -48,20 +48,23 @@ def ethnicity_rule(origin: Column, race: Column) -> Column:
 
 
 def typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Trim, recode and cast export data lines; drop lines with no population.
+    """Trim, recode and cast export data lines; drop lines with no population."""
+    return all_typed_lines(lines, keep).where(F.col("population").isNotNull())
 
-    ``keep`` lists extra key columns to carry: ``area_code`` (trimmed text)
-    and ``year`` (integer year from ``year_code``).
+
+def all_typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim, recode and cast export data lines, those without a population included.
+
+    ``keep`` lists extra columns to carry: ``year`` (integer year from
+    ``year_code``), or any text column, trimmed.
     """
     extra = []
     for k in keep:
         if k == "year":
             extra.append(to_int("year_code").alias("year"))
-        elif k == "area_code":
-            extra.append(clean_text("area_code").alias("area_code"))
         else:
             extra.append(clean_text(k).alias(k))
-    typed = lines.select(
+    return lines.select(
         *extra,
         ethnicity_rule(clean_text("hispanic_origin"), clean_text("race")).alias("ethnicity"),
         clean_text("gender").alias("gender"),
@@ -70,7 +73,6 @@ def typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         to_number("deaths").alias("deaths"),
         to_number("population").alias("population"),
     )
-    return typed.where(F.col("population").isNotNull())
 
 
 def tidy_counts(current_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
