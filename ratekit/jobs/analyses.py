@@ -7,16 +7,18 @@ returns the result DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.jobs.common import current_lines, load_tidy
 from ratekit.operators.groups import nest_groups, write_by_group
-from ratekit.plans import composition, rates, recovery, risks
+from ratekit.operators.storage import stored
+from ratekit.plans import composition, rates, recovery, release, risks
 from ratekit.plans.quality import cause_lookup
 from ratekit.plans.exports import current_slices
-from ratekit.plans.tidy import SOURCE_COLUMNS
+from ratekit.plans.tidy import SOURCE_COLUMNS, tidy_counts as tidy_of_lines
 from ratekit.session import new_work_dir
 from ratekit.sources import tables
 
@@ -169,3 +171,23 @@ def pooled_population_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leading_causes_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return composition.leading_causes(load_tidy(spark, tables_dir))
+
+
+def disparity_release(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the tidy table and the disparity results made from it; return the account of all lines.
+
+    Pass the ``root`` folder of earlier releases to add one there. ``release.read_released``
+    reads the latest.
+    """
+    root = root or new_work_dir(spark, "disparity_releases")
+    fates = stored(release.line_fates(tables.mortality_export(spark, tables_dir)), "line-fates")
+    tidy = stored(tidy_of_lines(fates.where(F.col("fate") == "released")).select(*TIDY_COLUMNS), "released-tidy")
+    results = {
+        "tidy_counts": tidy,
+        "crude_rate_ratios": rates.crude_rate_ratios(rates.rates(tidy)),
+        "age_matched_ratios": rates.age_matched_ratios(tidy),
+        "disparity_summary": risks.disparity_summary(tidy),
+        "account": release.account(fates),
+    }
+    release.publish(spark, root, f"release-{uuid.uuid4().hex}", results)
+    return release.read_released(spark, root, "account")

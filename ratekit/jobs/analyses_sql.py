@@ -85,6 +85,24 @@ FROM tidy t LEFT JOIN gains g
  AND t.age IS NOT DISTINCT FROM g.age AND t.icd_code IS NOT DISTINCT FROM g.icd_code
 """
 
+LINE_ACCOUNT_SQL = "WITH " + CURRENT_LINES_CTE + """,
+counted AS (
+    SELECT m.*, row_number() OVER (PARTITION BY source_file, line_no) AS copy,
+           coalesce(trim(notes) IN ('', 'NA'), true) AS is_data
+    FROM mortality_export m
+),
+fates AS (
+    SELECT source_file, coalesce(try_cast(trim(deaths) AS DOUBLE), 0) AS deaths,
+           CASE WHEN copy > 1 THEN 'repeated'
+                WHEN NOT is_data THEN 'footer'
+                WHEN (source_file, line_no) NOT IN (SELECT (source_file, line_no) FROM current_lines) THEN 'superseded'
+                WHEN try_cast(trim(population) AS DOUBLE) IS NULL THEN 'no_population'
+                ELSE 'released' END AS fate
+    FROM counted
+)
+SELECT source_file, fate, count(*) AS n_lines, sum(deaths) AS deaths FROM fates GROUP BY ALL
+"""
+
 # Strict sums per (ethnicity, gender).
 GROUP_SUMS_CTE = TIDY_CTE + """,
 grp AS (

@@ -8,11 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.functions.expressions import clean_text, strict_sum, to_int, to_number
+from ratekit.functions.expressions import clean_text, safe_ratio, strict_sum, to_int, to_number
 from ratekit.jobs.common import current_lines
 from ratekit.operators.joins import null_safe_join
 from ratekit.operators.storage import stored
-from ratekit.plans import duplicates, nowcast, proportions, record_checks, record_history, record_store
+from ratekit.plans import duplicates, nowcast, proportions, record_checks, record_history, record_store, surges
 from ratekit.plans import records as rec
 from ratekit.plans import text
 from ratekit.session import new_work_dir
@@ -140,6 +140,12 @@ def death_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_history.read_history(spark, out).drop("ended")
 
 
+def cause_surge_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weeks in which each area's deaths from a cause stood out most."""
+    current = _current(spark, tables_dir, "area_code", "died_on", "underlying_code")
+    return surges.cause_surges(rec.assign_chapters(current, "underlying_code", tables.cause_chapters(spark, tables_dir)))
+
+
 def proportionate_mortality_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Causes over-represented among each ethnicity's deaths, given sex and age."""
     columns = ["hispanic_origin_code", "race_code", "sex", "age_years", "underlying_code"]
@@ -172,7 +178,8 @@ def train_chapter_classifier(spark: SparkSession, tables_dir: str, model_dir: st
 
     Returns ``(model, holdout_accuracy, model_path)``. The fitted pipeline is
     saved in ``model_dir`` (a new folder; by default under the shared one) so that
-    new records can be scored later, with its accuracy in ``holdout_accuracy``.
+    new records can be scored later, with its accuracy in ``holdout_accuracy`` and
+    its results by chapter in ``holdout_report``.
     """
     labelled = _labelled_records(spark, tables_dir).where(
         F.col("cause_text").isNotNull() & F.col("chapter_code").isNotNull()
@@ -181,9 +188,12 @@ def train_chapter_classifier(spark: SparkSession, tables_dir: str, model_dir: st
     train = text.with_terms(labelled.where(~is_holdout))
     model = text.chapter_classifier_pipeline().fit(train)
     held = text.predicted_chapters(model, labelled.where(is_holdout))
-    acc = held.agg(F.avg((F.col("predicted_chapter") == F.col("chapter_code")).cast("double"))).first()[0]
     path = model_dir or os.path.join(new_work_dir(spark, "chapter_classifier"), "model")
     model.write().save(path)
+    report_path = os.path.join(path, "holdout_report")
+    text.holdout_report(held, tables.cause_chapters(spark, tables_dir)).write.parquet(report_path)
+    totals = spark.read.parquet(report_path).agg(safe_ratio(F.sum("n_correct"), F.sum("n_heldout")))
+    acc = totals.first()[0]
     spark.createDataFrame([(acc,)], "accuracy double").write.json(os.path.join(path, "holdout_accuracy"))
     return model, acc, path
 
@@ -196,3 +206,9 @@ def cause_text_chapter_classifier(spark: SparkSession, tables_dir: str) -> DataF
         "record_id", "cause_text"
     )
     return text.predicted_chapters(model, pending).select("record_id", "predicted_chapter")
+
+
+def cause_classifier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the chapter classifier does on held-out records, by chapter; kept with the fitted model."""
+    _model, _acc, path = train_chapter_classifier(spark, tables_dir)
+    return spark.read.parquet(os.path.join(path, "holdout_report"))

@@ -191,3 +191,33 @@ p AS (
 )
 SELECT record_id, version, problems FROM p WHERE len(problems) > 0
 """
+
+CAUSE_SURGE_SCAN_SQL = "WITH " + CURRENT_CTE + """,
+weekly AS (
+    SELECT area_code, chapter_code, date_trunc('week', died_on)::DATE AS week, count(*) AS n
+    FROM cur_ch WHERE chapter_code IS NOT NULL GROUP BY ALL
+),
+-- Every week of the data, with or without deaths, may start a window.
+starts AS (SELECT DISTINCT week AS first_week FROM weekly),
+spans AS (SELECT first_week, n_weeks::INTEGER AS n_weeks FROM starts, range(1, 9) r(n_weeks)),
+cause AS (
+    SELECT area_code, chapter_code, first_week, n_weeks, sum(n) AS deaths
+    FROM weekly JOIN spans ON week BETWEEN first_week AND first_week + 7 * (n_weeks - 1) GROUP BY ALL
+),
+area AS (SELECT area_code, first_week, n_weeks, sum(deaths) AS deaths FROM cause GROUP BY ALL),
+totals AS (
+    SELECT area_code, chapter_code, sum(n) AS total, sum(sum(n)) OVER (PARTITION BY area_code) AS area_total
+    FROM weekly GROUP BY area_code, chapter_code
+),
+compared AS (
+    SELECT c.*, t.total, t.total * a.deaths / t.area_total AS expected
+    FROM cause c JOIN area a USING (area_code, first_week, n_weeks) JOIN totals t USING (area_code, chapter_code)
+),
+scored AS (
+    SELECT *, deaths * ln(deaths / expected)
+              + CASE WHEN total > deaths THEN (total - deaths) * ln((total - deaths) / (total - expected)) ELSE 0 END AS score
+    FROM compared WHERE deaths > expected
+)
+SELECT area_code, chapter_code, first_week, n_weeks, deaths::BIGINT AS deaths, expected, score FROM scored
+QUALIFY row_number() OVER (PARTITION BY area_code, chapter_code ORDER BY round(score, 9) DESC, n_weeks, first_week) = 1
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ratekit.functions.expressions import safe_ratio
 from ratekit.session import ship_library_code
 
 ship_library_code()
@@ -91,3 +92,27 @@ def predicted_chapters(model, df: DataFrame) -> DataFrame:
     scorer = PipelineModel(model.stages[1:])
     scored = scorer.transform(with_terms(df))
     return scored.withColumn("predicted_chapter", mapping[F.col("prediction").cast("int")])
+
+
+def holdout_report(held: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Recall and precision of each of ``chapters``.
+
+    ``held`` has one row per held-out record with its ``chapter_code`` and
+    ``predicted_chapter``. A ratio without records to divide by is null.
+    """
+    pairs = held.groupBy("chapter_code", "predicted_chapter").agg(F.count("*").alias("n"))
+    correct = F.when(F.col("chapter_code") == F.col("predicted_chapter"), F.col("n")).otherwise(0)
+    side = lambda code, own, predicted, hits: F.struct(
+        F.col(code).alias("code"), own.alias("own"), predicted.alias("predicted"), hits.alias("hits")
+    )
+    none = F.lit(0).cast("bigint")
+    sides = F.array(side("chapter_code", F.col("n"), none, correct), side("predicted_chapter", none, F.col("n"), none))
+    counts = pairs.select(F.explode(sides).alias("side")).select("side.*")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return (
+        chapters.select(F.col("chapter_code").alias("code"))
+        .join(counts, "code", "left")
+        .groupBy(F.col("code").alias("chapter_code"))
+        .agg(total("own").alias("n_heldout"), total("predicted").alias("n_predicted"), total("hits").alias("n_correct"))
+        .withColumns({"recall": safe_ratio("n_correct", "n_heldout"), "precision": safe_ratio("n_correct", "n_predicted")})
+    )

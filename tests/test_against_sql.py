@@ -23,6 +23,8 @@ from tests.support import assert_same_rows
 CASES = [
     (analyses.tidy_counts, analyses_sql.TIDY_COUNTS_SQL),
     (analyses.recovered_tidy_counts, analyses_sql.RECOVERED_TIDY_COUNTS_SQL),
+    (analyses.disparity_release, analyses_sql.LINE_ACCOUNT_SQL),
+    (records.cause_surge_scan, records_sql.CAUSE_SURGE_SCAN_SQL),
     (analyses.crude_rates, analyses_sql.CRUDE_RATES_SQL),
     (analyses.crude_rates_once, analyses_sql.CRUDE_RATES_ONCE_SQL),
     (analyses.crude_rate_ratios, analyses_sql.CRUDE_RATE_RATIOS_SQL),
