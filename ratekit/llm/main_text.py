@@ -3,7 +3,8 @@
 A page becomes lines of text, one per block element. Markup that names its purpose
 (menus, footers, adverts, forms, comments) is left out. What is left is compared
 with the page of the same host whose URL path is nearest: the longest common
-subsequence of the two pages' lines is the site's template, and is deleted.
+subsequence of the two pages' lines is the site's template, and is deleted. Pages with
+the same lines count as one place among the URLs, so a page is not compared with its copy.
 Paragraphs and headings inside a declared article stay even if the neighbour has
 them, since sites carry copies of articles and articles quote each other.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ratekit.llm.lines import longest_increasing
 from ratekit.llm.neighbours import with_neighbours
+from ratekit.operators.storage import stored
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -204,20 +206,24 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return {i for i, _ in longest_increasing(pairs)}
 
 
-def without_template(lines: list[tuple[str, bool]], other: list[int] | None) -> str:
-    """Main text of a page given the line hashes of its nearest neighbour."""
-    shared = shared_lines(_hashes(lines), other) if other else set()
+def without_template(lines: list[tuple[str, bool]], others: list[list[int]]) -> str:
+    """Main text of a page given the line hashes of its neighbours; the first that is no copy shows the template."""
+    own = _hashes(lines)
     size = sum(len(line) for line, _ in lines)
-    if sum(len(lines[i][0]) for i in shared) >= COPY_SHARE * size:
-        shared = set()
-    return " ".join(line for i, (line, protected) in enumerate(lines) if protected or i not in shared)
-
-
-def _nearest(page: dict, previous: dict | None, following: dict | None) -> list[int] | None:
-    """Line hashes of the neighbour on the same host with the longest common path."""
-    beside = [n for n in (previous, following) if n and n["host"] == page["host"] and n["page"] != page["page"]]
+    template: set[int] = set()
+    for other in others:
+        shared = shared_lines(own, other)
+        if sum(len(lines[i][0]) for i in shared) < COPY_SHARE * size:
+            template = shared
+            break
+    return " ".join(line for i, (line, protected) in enumerate(lines) if protected or i not in template)
+
+
+def _by_nearness(page: dict) -> list[list[int]]:
+    """Line hashes of the neighbours on the same host, the one with the longest common path first."""
+    beside = [n for n in (page["previous"], page["next"]) if n and n["host"] == page["host"] and n["outline"] != page["outline"]]
     common = lambda n: len(os.path.commonprefix([n["path"], page["path"]]))
-    return list(max(beside, key=common)["hashes"]) if beside else None
+    return [list(n["hashes"]) for n in sorted(beside, key=common, reverse=True)]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -225,7 +231,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html. A null or empty html gives an empty text.
     Pages without a URL form a host of their own. Rows that repeat page, URL and
-    html are one page for the comparison and all returned.
+    html are one page for the comparison and all returned. The lines' hashes are stored,
+    so that each page is parsed twice: to find its neighbours and to take its text.
     """
     keyed = pages.select(
         "page_id", "url", "html", F.struct(F.coalesce("page_id", F.lit(-1)).alias("id"), F.xxhash64("url", "html").alias("version")).alias("page")
@@ -237,26 +244,29 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch[["page", "host", "path"]].assign(hashes=[_hashes(page_lines(h)) for h in batch["html"]])
 
-    outlines = keyed.select(
+    hashed = keyed.select(
         "page", F.lower(F.regexp_extract(url, pattern, 1)).alias("host"), F.regexp_extract(url, pattern, 2).alias("path"), "html"
     ).mapInPandas(hash_lines, "page long, host string, path string, hashes array<long>")
-    placed = with_neighbours(outlines, ["host", "path", "page"], ["page", "host", "path", "hashes"])
+    outlines = stored(hashed.withColumn("outline", F.xxhash64("hashes")), "page-outlines")
+    distinct = outlines.where(F.size("hashes") > 0).groupBy("host", "outline").agg(F.min(F.struct("path", "hashes")).alias("first"))
+    columns = ["host", "path", "outline", "hashes"]
+    placed = with_neighbours(distinct.select("host", "outline", "first.*").select(*columns), columns[:3], columns)
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = batch.to_dict("records")
-            yield batch[["page"]].assign(other=[_nearest(r, r["previous"], r["next"]) for r in rows])
+            yield batch[["host", "outline"]].assign(others=[_by_nearness(r) for r in batch.to_dict("records")])
 
-    others = placed.mapInPandas(nearest, "page long, other array<long>")
+    beside = placed.mapInPandas(nearest, "host string, outline long, others array<array<long>>")
+    others = outlines.select("page", "host", "outline").distinct().join(beside, ["host", "outline"]).select("page", "others")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [
-                without_template(page_lines(html), None if other is None else list(other))
-                for html, other in zip(batch["html"], batch["other"])
+                without_template(page_lines(html), [] if others is None else [list(other) for other in others])
+                for html, others in zip(batch["html"], batch["others"])
             ]
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
-    return keyed.join(others, "page").select("page_id", "url", "html", "other").mapInPandas(
+    return keyed.join(others, "page", "left").select("page_id", "url", "html", "others").mapInPandas(
         extract, "page_id long, url string, text string"
     )
