@@ -206,24 +206,19 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return {i for i, _ in longest_increasing(pairs)}
 
 
-def without_template(lines: list[tuple[str, bool]], others: list[list[int]]) -> str:
-    """Main text of a page given the line hashes of its neighbours; the first that is no copy shows the template."""
-    own = _hashes(lines)
+def without_template(lines: list[tuple[str, bool]], shared: list[list[int]]) -> str:
+    """Main text of a page given the lines that each neighbour shares; the first that is no copy shows the template."""
     size = sum(len(line) for line, _ in lines)
-    template: set[int] = set()
-    for other in others:
-        shared = shared_lines(own, other)
-        if sum(len(lines[i][0]) for i in shared) < COPY_SHARE * size:
-            template = shared
-            break
+    template = next((set(s) for s in shared if sum(len(lines[i][0]) for i in s) < COPY_SHARE * size), set())
     return " ".join(line for i, (line, protected) in enumerate(lines) if protected or i not in template)
 
 
-def _by_nearness(page: dict) -> list[list[int]]:
-    """Line hashes of the neighbours on the same host, the one with the longest common path first."""
+def _shared_by_nearness(page: dict) -> list[list[int]]:
+    """Lines shared with each neighbour on the same host, the one with the longest common path first."""
     beside = [n for n in (page["previous"], page["next"]) if n and n["host"] == page["host"] and n["outline"] != page["outline"]]
     common = lambda n: len(os.path.commonprefix([n["path"], page["path"]]))
-    return [list(n["hashes"]) for n in sorted(beside, key=common, reverse=True)]
+    own = list(page["hashes"])
+    return [sorted(shared_lines(own, list(n["hashes"]))) for n in sorted(beside, key=common, reverse=True)]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -247,26 +242,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     hashed = keyed.select(
         "page", F.lower(F.regexp_extract(url, pattern, 1)).alias("host"), F.regexp_extract(url, pattern, 2).alias("path"), "html"
     ).mapInPandas(hash_lines, "page long, host string, path string, hashes array<long>")
-    outlines = stored(hashed.withColumn("outline", F.xxhash64("hashes")), "page-outlines")
-    distinct = outlines.where(F.size("hashes") > 0).groupBy("host", "outline").agg(F.min(F.struct("path", "hashes")).alias("first"))
+    outlines = stored(hashed.withColumn("outline", F.xxhash64("host", "hashes")), "page-outlines")
+    distinct = outlines.where(F.size("hashes") > 0).groupBy("outline").agg(F.min(F.struct("host", "path", "hashes")).alias("first"))
     columns = ["host", "path", "outline", "hashes"]
-    placed = with_neighbours(distinct.select("host", "outline", "first.*").select(*columns), columns[:3], columns)
+    placed = with_neighbours(distinct.select("outline", "first.*").select(*columns), columns[:3], columns)
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["host", "outline"]].assign(others=[_by_nearness(r) for r in batch.to_dict("records")])
+            yield batch[["outline"]].assign(shared=[_shared_by_nearness(r) for r in batch.to_dict("records")])
 
-    beside = placed.mapInPandas(nearest, "host string, outline long, others array<array<long>>")
-    others = outlines.select("page", "host", "outline").distinct().join(beside, ["host", "outline"]).select("page", "others")
+    beside = placed.mapInPandas(nearest, "outline long, shared array<array<int>>")
+    # Repeated rows fall together where the last join needs them, so dropping them takes no shuffle of its own.
+    shared = outlines.select("page", "outline").join(beside, "outline").select("page", "shared").dropDuplicates(["page"])
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [
-                without_template(page_lines(html), [] if others is None else [list(other) for other in others])
-                for html, others in zip(batch["html"], batch["others"])
+                without_template(page_lines(html), [] if shared is None else list(shared))
+                for html, shared in zip(batch["html"], batch["shared"])
             ]
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
-    return keyed.join(others, "page", "left").select("page_id", "url", "html", "others").mapInPandas(
+    return keyed.join(shared, "page", "left").select("page_id", "url", "html", "shared").mapInPandas(
         extract, "page_id long, url string, text string"
     )
