@@ -121,7 +121,11 @@ def _tiles(rows: DataFrame, count: int, size: int, width: int, slots: int = 0) -
 
 
 def _meet(anchors: DataFrame, candidates: DataFrame, groups: int) -> DataFrame:
-    """Every anchor tile beside every candidate tile, columns a_... and c_..."""
+    """Every anchor tile beside every candidate tile, columns a_... and c_...
+
+    Both sides are shuffled: the repeated anchors are far larger than the table they
+    come from, whose size would else have them gathered and broadcast.
+    """
     repeated = anchors.select(
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
         F.xxhash64("ids").alias("anchor_tile"),
@@ -131,7 +135,7 @@ def _meet(anchors: DataFrame, candidates: DataFrame, groups: int) -> DataFrame:
         F.floor(F.col("tile") / TILES_PER_GROUP).cast("int").alias("group"),
         *(F.col(c).alias(f"c_{c}") for c in candidates.columns if c != "tile"),
     )
-    return repeated.join(dealt, "group").drop("group")
+    return repeated.hint("merge").join(dealt.hint("merge"), "group").drop("group")
 
 
 def _search(pairs: DataFrame, width: int, depth: int, slots: int, window: tuple[int, int]) -> DataFrame:

@@ -72,6 +72,14 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+def test_repeated_anchor_tiles_are_not_broadcast(spark):
+    tile = spark.createDataFrame([(0, b"made up", b"made up", b"made up")], "tile int, ids binary, labels binary, components binary")
+    met = hard_negatives._meet(tile, tile, 1000)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert met.count() == 1
+
+
 def test_hard_negatives_of_nothing(spark):
     assert hard_negatives.mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
