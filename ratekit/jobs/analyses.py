@@ -110,12 +110,10 @@ def disparity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relative risks with cause names attached (one row per risk row and label)."""
-    landing = tables.mortality_export(spark, tables_dir)
-    current = current_slices(landing)
-    from ratekit.plans.tidy import tidy_counts as build_tidy
-
-    risk = risks.relative_risk(build_tidy(current))
-    lookup = cause_lookup(current)
+    risk = risks.relative_risk(load_tidy(spark, tables_dir))
+    # Repeated lines cannot add a name, so they need no de-duplication here.
+    names = ["icd_chapter", "icd_chapter_code"]
+    lookup = cause_lookup(current_slices(tables.mortality_export(spark, tables_dir), names, dedupe=False))
     joined = risk.join(lookup, risk["icd_code"] == lookup["icd_chapter_code"], "inner")
     return joined.select(
         F.col("icd_chapter").alias("icd_name"),
