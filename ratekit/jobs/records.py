@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratekit.functions.expressions import clean_text, safe_ratio, strict_sum, to_int, to_number
 from ratekit.jobs.common import current_lines
+from ratekit.operators.copies import tasks_for
 from ratekit.operators.joins import null_safe_join
 from ratekit.operators.storage import stored
 from ratekit.plans import duplicates, nowcast, proportions, record_checks, record_history, record_store, surges
@@ -136,7 +137,8 @@ def death_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``record_history.records_as_of`` reads the records of any past instant from such a store.
     """
     out = os.path.join(new_work_dir(spark, "record_history"), "history")
-    record_history.store_history(record_history.record_history(tables.death_records(spark, tables_dir)), out)
+    records = tables.death_records(spark, tables_dir)
+    record_history.store_history(record_history.record_history(records), out, tasks_for(records.count(), 16))
     return record_history.read_history(spark, out).drop("ended")
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratekit.operators.copies import distinct_rows
 from ratekit.plans.records import utc_date
 from ratekit.sources.tables import DEATH_RECORD_COLUMNS
 
@@ -31,7 +32,7 @@ def record_history(records: DataFrame) -> DataFrame:
     messages count once. The order in which rows arrive doesn't matter.
     """
     higher = Window.partitionBy("record_id").orderBy("version").rowsBetween(1, Window.unboundedFollowing)
-    versions = records.select(*DEATH_RECORD_COLUMNS).distinct().withColumn("valid_to", F.min("filed_at").over(higher))
+    versions = distinct_rows(records.select(*DEATH_RECORD_COLUMNS), "record_id").withColumn("valid_to", F.min("filed_at").over(higher))
     in_force = F.col("valid_to").isNull() | (F.col("filed_at") < F.col("valid_to"))
     return versions.where(in_force).withColumnRenamed("filed_at", "valid_from").select(*HISTORY_COLUMNS)
 
@@ -40,7 +41,7 @@ def store_history(history: DataFrame, path: str, files: int = 16) -> None:
     """Write ``history`` to the new folder ``path``, up to ``files`` files for each month in which versions ended."""
     month = F.date_format(utc_date(history.sparkSession, F.col("valid_to")), "yyyy-MM")
     rows = history.select(*HISTORY_COLUMNS, F.coalesce(month, F.lit(OPEN)).alias("ended"))
-    rows.repartition("ended", F.pmod("record_id", F.lit(files))).write.partitionBy("ended").parquet(path)
+    rows.repartition(files, "ended", F.pmod("record_id", F.lit(files))).write.partitionBy("ended").parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
