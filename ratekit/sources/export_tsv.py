@@ -31,7 +31,7 @@ MAX_BROADCAST_SPLITS = 200_000
 
 def clean_field(c):
     """Trim surrounding white space; empty text and ``NA`` become null."""
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.btrim(c, F.lit(" \t\n\x0b\f\r"))
     return F.when(~trimmed.isin(*NULL_TOKENS), trimmed)
 
 
@@ -82,10 +82,11 @@ def read_export_tsv(spark: SparkSession, path: str, columns=EXPORT_TEXT_COLUMNS,
         .join(broadcast_if_small(places, MAX_BROADCAST_SPLITS), "file_path")
         .withColumn("fields", split_fields(F.col("value"), width, quote))
     )
-    field = lambda i: F.get("fields", F.get("places", F.lit(i)) - 1)
+    # Cleaned as one array: an expression per column makes code too long for the JVM to compile.
+    data = data.withColumn("cleaned", F.transform("places", lambda place: clean_field(F.get("fields", place - 1))))
     return data.select(
         *extra,
         "file_path",
         F.col("position").alias("line_no"),
-        *(clean_field(field(i)).alias(name) for i, name in enumerate(columns)),
+        *(F.get("cleaned", F.lit(i)).alias(name) for i, name in enumerate(columns)),
     )

@@ -79,3 +79,11 @@ def test_lines_are_not_shuffled(spark):
     _write(folder, "a.txt", ["note"])
     plan = read_export_tsv(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_fields_are_cleaned_in_one_expression(spark, tmp_path):
+    made_up = "\t".join(EXPORT_TEXT_COLUMNS) + "\n" + "\t".join(["\x0b x "] * len(EXPORT_TEXT_COLUMNS)) + "\n"
+    (tmp_path / "made_up.txt").write_text(made_up)
+    rows = read_export_tsv(spark, str(tmp_path))
+    assert [rows.first()[c] for c in EXPORT_TEXT_COLUMNS] == ["x"] * len(EXPORT_TEXT_COLUMNS)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count(",NA)") == 1
