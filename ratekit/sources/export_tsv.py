@@ -29,10 +29,12 @@ NULL_TOKENS = ("", "NA")
 MAX_BROADCAST_SPLITS = 200_000
 
 
-def clean_field(c):
-    """Trim surrounding white space; empty text and ``NA`` become null."""
-    trimmed = F.btrim(c, F.lit(" \t\n\x0b\f\r"))
-    return F.when(~trimmed.isin(*NULL_TOKENS), trimmed)
+def cleaned_fields(fields: Column, places: Column) -> Column:
+    """The fields at ``places`` (from 1), trimmed of white space; empty text and ``NA`` become null."""
+    # Fields are handed to the lambda as a value. Named inside it, they would be split anew for each place.
+    trimmed = lambda line: F.transform(places, lambda place: F.btrim(F.get(line, place - 1), F.lit(" \t\n\x0b\f\r")))
+    taken = F.get(F.transform(F.array(fields), trimmed), F.lit(0))
+    return F.transform(taken, lambda c: F.when(~c.isin(*NULL_TOKENS), c))
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +63,9 @@ def split_fields(line: Column, width: int, quote: str | None) -> Column:
     names = [f"c{i}" for i in range(width)]
     options = {"sep": "\t", "quote": quote, "escape": quote, "maxCharsPerColumn": "-1"}
     parsed = F.from_csv(line, ", ".join(f"{n} STRING" for n in names), options)
-    return F.array(*(parsed[n] for n in names))
+    # Taken out in a lambda, as Spark would parse the line anew for each field taken directly.
+    quoted = F.get(F.transform(F.array(parsed), lambda row: F.array(*(row[n] for n in names))), F.lit(0))
+    return F.when(F.contains(line, F.lit(quote)), quoted).otherwise(F.split(line, "\t", -1))
 
 
 def read_export_tsv(spark: SparkSession, path: str, columns=EXPORT_TEXT_COLUMNS, quote: str | None = None) -> DataFrame:
@@ -83,7 +87,7 @@ def read_export_tsv(spark: SparkSession, path: str, columns=EXPORT_TEXT_COLUMNS,
         .withColumn("fields", split_fields(F.col("value"), width, quote))
     )
     # Cleaned as one array: an expression per column makes code too long for the JVM to compile.
-    data = data.withColumn("cleaned", F.transform("places", lambda place: clean_field(F.get("fields", place - 1))))
+    data = data.withColumn("cleaned", cleaned_fields(F.col("fields"), F.col("places")))
     return data.select(
         *extra,
         "file_path",

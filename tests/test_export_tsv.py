@@ -87,3 +87,13 @@ def test_fields_are_cleaned_in_one_expression(spark, tmp_path):
     rows = read_export_tsv(spark, str(tmp_path))
     assert [rows.first()[c] for c in EXPORT_TEXT_COLUMNS] == ["x"] * len(EXPORT_TEXT_COLUMNS)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count(",NA)") == 1
+
+
+def test_each_line_is_split_once(spark, tmp_path):
+    (tmp_path / "made_up.txt").write_text("\t".join(EXPORT_TEXT_COLUMNS) + '\n"made up"\n')
+    rows = read_export_tsv(spark, str(tmp_path), quote='"')
+    assert rows.first()["notes"] == "made up"
+    lines_part = rows._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert lines_part.count("from_csv(") == 1
+    # Splitting inside the lambda over places would repeat it for every place.
+    assert "transform(array(CASE WHEN" in lines_part
