@@ -4,10 +4,13 @@
    buckets over all documents; the table of weights has that fixed size.
 2. Improved consistent weighted sampling draws SAMPLES samples from each text's
    weighted shingles; two texts agree in a sample with the probability of their
-   weighted Jaccard similarity. BANDS bands of three samples give bucket keys.
+   weighted Jaccard similarity. Each sample and the next one give a bucket key, so
+   that texts with 40% of their shingles in common still meet.
 3. In each bucket all members are paired with the most central one, the text
-   whose buckets are the fullest, so n members give n - 1 pairs. Pairs are
-   verified by their exact weighted Jaccard similarity.
+   whose buckets are the fullest, so n members give n - 1 pairs. Pairs are verified
+   by their exact weighted Jaccard similarity, or else by the words that they have
+   in common: a changed word changes five shingles, so texts that are 95% equal
+   word by word can have little more than half of their shingles in common.
    A bucket with members unlike its centre may hold other pairs. Its members, those
    alike to the centre too, are looked up by their rarest shingles: similar texts
    share one of them, while a template that many texts have is not among them. Each
@@ -28,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratekit.llm.shingles import shingles
+from ratekit.llm.shingles import SHINGLE_WORDS, shingles, word_hashes, words_in_place
 from ratekit.operators.components import connected_groups
 from ratekit.operators.storage import stored
 
@@ -38,8 +41,6 @@ IDF_BITS = 18
 # low, as the text that a large group of copies shares is frequent by itself.
 IDF_SPREAD = 0.2
 SAMPLES = 30
-BANDS = 10
-_ROWS = SAMPLES // BANDS
 # Orders in which a shingle's holders are ranked to find the one that the others are paired with.
 ORDERS = 8
 
@@ -94,6 +95,14 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / total) if total else 0.0
 
 
+def common_words(a: np.ndarray, b: np.ndarray, threshold: float = 0.0) -> float:
+    """Share of the words of two texts, given as word hashes, that both have; 0 if it can't reach ``threshold``."""
+    if min(len(a), len(b)) < threshold * max(len(a), len(b), 1):
+        return 0.0
+    shared = min(words_in_place(a, b), words_in_place(b, a))
+    return shared / max(len(a) + len(b) - shared, 1)
+
+
 def weighted_samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """SAMPLES consistent samples (32-bit hashes of shingle and weight level)."""
     best = np.full(SAMPLES, np.inf)
@@ -121,6 +130,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     null text counts as empty. Texts without words are alike only if equal; texts
     of one to four words are compared as a whole. Null or repeated ids are
     no matter, as only texts are compared. An empty table gives an empty result.
+    Texts are linked if ``threshold`` of their weighted shingles or of their words
+    are common to both.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
@@ -171,9 +182,9 @@ def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one."""
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-    drawn = F.slice("samples", F.col("band") * _ROWS + 1, F.lit(_ROWS))
-    members = banded.select("node", "band", F.xxhash64("band", drawn).alias("key"))
+    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))))
+    drawn = [F.get("samples", (F.col("band") + i) % SAMPLES) for i in range(2)]
+    members = banded.select("node", "band", F.xxhash64("band", *drawn).alias("key"))
     full = members.groupBy("key").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
     return members.join(full, "key")
 
@@ -197,10 +208,12 @@ def _unsettled(paired: DataFrame, checked: DataFrame) -> DataFrame:
 
 def _pair_by_rare_shingles(unsettled: DataFrame, bodies: DataFrame, shared, threshold: float) -> DataFrame:
     """Pairs (a, b) of texts that share a rare shingle, at least one of them unlike a centre."""
+    # Of two texts of equal length, (1 - threshold) / (1 + threshold) of the words may differ, each in up to five shingles.
+    least_shared = max(0.0, 1 - SHINGLE_WORDS * (1 - threshold) / (1 + threshold))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rare = [rarest_shingles(*weighted_shingles(t, shared.value), shared.value, threshold) for t in batch["text"]]
+            rare = [rarest_shingles(*weighted_shingles(t, shared.value), shared.value, least_shared) for t in batch["text"]]
             counts = [len(r) for r in rare]
             yield pd.DataFrame(
                 {c: np.repeat(batch[c].to_numpy(), counts) for c in ("node", "unlike")}
@@ -223,13 +236,16 @@ def _verify(paired: DataFrame, bodies: DataFrame, shared, threshold: float) -> D
     """Distinct pairs (a, b) with their exact similarity test."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, features = None, None
+        last, features, words = None, None, None
         for batch in batches:
             alike = []
             for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
                 if a != last:  # rows come sorted by a
-                    last, features = a, weighted_shingles(text_a, shared.value)
-                alike.append(weighted_jaccard(features, weighted_shingles(text_b, shared.value)) >= threshold)
+                    last, features, words = a, weighted_shingles(text_a, shared.value), word_hashes(text_a)
+                alike.append(
+                    weighted_jaccard(features, weighted_shingles(text_b, shared.value)) >= threshold
+                    or common_words(words, word_hashes(text_b), threshold) >= threshold
+                )
             yield batch[["a", "b"]].assign(alike=alike)
 
     pairs = paired.select("a", "b").distinct()

@@ -47,7 +47,11 @@ def shingles(text: str | None) -> np.ndarray:
     A text of one to four words has one shingle of all its words; a text without
     words has none.
     """
-    words = word_hashes(text or "")
+    return word_runs(word_hashes(text or ""))
+
+
+def word_runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of five words, or of all words if there are fewer."""
     size = min(SHINGLE_WORDS, len(words))
     if not size:
         return words
@@ -55,3 +59,27 @@ def shingles(text: str | None) -> np.ndarray:
     for i in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : len(words) - size + 1 + i]
     return _mix(total)
+
+
+def words_in_place(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of words of ``one`` that ``other`` has too, both given as word hashes.
+
+    Words count in runs of five that both texts have, wherever these stand, and
+    between such runs if they keep their distance from the run before or after.
+    """
+    runs, found = word_runs(one), word_runs(other)
+    if not len(runs) or not len(found):
+        return 0
+    order = np.argsort(found, kind="stable")
+    place = order[np.minimum(np.searchsorted(found, runs, sorter=order), len(found) - 1)]
+    starts = np.flatnonzero(found[place] == runs)
+    if not len(starts):
+        return 0
+    shift = place[starts] - starts
+    at = np.arange(len(one))
+    after = np.searchsorted(starts, at, side="right")
+    same = np.zeros(len(one), dtype=bool)
+    for near in (np.maximum(after - 1, 0), np.minimum(after, len(starts) - 1)):
+        to = at + shift[near]
+        same |= (to >= 0) & (to < len(other)) & (other[to.clip(0, len(other) - 1)] == one)
+    return int(same.sum())
